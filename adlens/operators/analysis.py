@@ -104,7 +104,7 @@ def account_monthly_performance(ads: DataFrame, freq: DataFrame) -> DataFrame:
     """Monthly summary per advertiser account, with that account's own frequency and reach."""
     sums = ["spend", "impressions", "clicks", "purchases", "purchase_value"]
     g = _group_performance(ads, ["account_id"], sums)
-    fr = freq.groupBy("month_year", "account_id").agg(F.avg("frequency").cast("double").alias("avg_frequency"),
+    fr = freq.groupBy("month_year", "account_id").agg(F.avg(F.col("frequency").cast("double")).alias("avg_frequency"),
                                                       F.sum("reach").alias("reach"))
     j = g.join(fr, ["month_year", "account_id"], "left")
     return j.select("month_year", "account_id", "spend", "impressions", "clicks",

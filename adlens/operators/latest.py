@@ -26,6 +26,20 @@ def latest_per_key(df: DataFrame, key: list[str], order: list[str] | None = None
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
+def latest_with_first_seen(df: DataFrame, key: list[str], values: list[str]) -> DataFrame:
+    """One row per key with the latest delivery's ``values`` plus first/last delivery times.
+
+    A single hash-partitioned aggregate: ``max_by`` over the delivery order
+    picks the winner and ``min(fetched_at)`` the first write, both combined
+    map-side before the shuffle.
+    """
+    order = F.struct(*[F.col(c) for c in DELIVERY_ORDER])
+    g = df.groupBy(*key).agg(F.max_by(F.struct(*[F.col(c) for c in values]), order).alias("_w"),
+                             F.min("fetched_at").alias("first_fetched_at"),
+                             F.max("fetched_at").alias("last_fetched_at"))
+    return g.select(*key, *[F.col(f"_w.{c}").alias(c) for c in values], "first_fetched_at", "last_fetched_at")
+
+
 def earliest_per_key(df: DataFrame, key: list[str]) -> DataFrame:
     """One row per key: the first in delivery order."""
     w = Window.partitionBy(*key).orderBy(*_order(False))

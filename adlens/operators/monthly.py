@@ -132,7 +132,7 @@ def ads_per_month(ads: DataFrame, ad_months: DataFrame | None = None) -> DataFra
 
 def frequency_per_month(freq: DataFrame) -> DataFrame:
     """Unweighted mean of stored daily frequency and summed reach (named avg_reach) per month."""
-    return freq.groupBy("month_year").agg(F.avg("frequency").cast("double").alias("avg_frequency"),
+    return freq.groupBy("month_year").agg(F.avg(F.col("frequency").cast("double")).alias("avg_frequency"),
                                           F.sum("reach").alias("avg_reach"))
 
 

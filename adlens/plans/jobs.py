@@ -18,7 +18,7 @@ from adlens import schemas as S
 from adlens.functions.creators import roster_pairs
 from adlens.functions.numbers import month_key, stable_id
 from adlens.operators.daily import normalized_account_rows, stored_ad_metrics
-from adlens.operators.latest import latest_per_key
+from adlens.operators.latest import latest_with_first_seen
 from adlens.operators.monthly import summary_rows
 from adlens.plans.store import (ACCOUNT_FREQUENCY, AD_INSIGHTS, MONTHLY_SUMMARY,
                                 TableStore)
@@ -41,12 +41,16 @@ def ad_batch(rows: DataFrame, roster: list[tuple[str, str]]) -> DataFrame:
     """One row per ad key from accepted rows: the latest delivery's stored values.
 
     Metrics are computed before the key shuffle so only narrow typed rows,
-    not the action lists, cross the network.
+    not the action lists, cross the network. A row's write time is its
+    delivery time: ``created_at`` is the key's first accepted delivery in
+    the batch and ``updated_at`` the winning one.
     """
-    latest = latest_per_key(ad_day_values(rows, roster), S.AD_KEY)
+    values = [c for c in AD_VALUE_COLUMNS if c not in S.AD_KEY]
+    latest = latest_with_first_seen(ad_day_values(rows, roster), S.AD_KEY, values)
     return latest.select(
         stable_id("ad_id", "date_start", "date_stop").alias("id"),
-        *AD_VALUE_COLUMNS[:9], month_key("date_start").alias("month_year"), *AD_VALUE_COLUMNS[9:])
+        *AD_VALUE_COLUMNS[:9], month_key("date_start").alias("month_year"), *AD_VALUE_COLUMNS[9:],
+        F.col("first_fetched_at").alias("created_at"), F.col("last_fetched_at").alias("updated_at"))
 
 
 def account_values(rows: DataFrame) -> DataFrame:
@@ -57,25 +61,31 @@ def account_values(rows: DataFrame) -> DataFrame:
 
 def account_batch(rows: DataFrame) -> DataFrame:
     """One row per (account_id, date_start): the latest delivery; date_stop is overwritten."""
-    latest = latest_per_key(account_values(rows), S.ACCOUNT_KEY)
+    latest = latest_with_first_seen(account_values(rows), S.ACCOUNT_KEY,
+                                    ["date_stop", "frequency", "impressions", "reach"])
     return latest.select(
         stable_id("account_id", "date_start").alias("id"), "account_id", "date_start", "date_stop",
-        month_key("date_start").alias("month_year"), "frequency", "impressions", "reach")
+        month_key("date_start").alias("month_year"), "frequency", "impressions", "reach",
+        F.col("last_fetched_at").alias("updated_at"))
 
 
-def ad_table(landed: Landed, rows: DataFrame | None = None, now: dt.datetime | None = None) -> DataFrame:
+def ad_table(landed: Landed, rows: DataFrame | None = None) -> DataFrame:
     """The daily ad table a fresh load would store, as a lazy DataFrame."""
     rows = accepted_ad_rows(landed, dedupe=False) if rows is None else rows
-    t = F.lit(now or utc_now()).cast("timestamp")
-    return ad_batch(rows, roster_pairs(landed.creator_roster)).withColumns(
-        {"created_at": t, "updated_at": t}).select(*S.names(S.AD_INSIGHTS))
+    return ad_batch(rows, roster_pairs(landed.creator_roster)).select(*S.names(S.AD_INSIGHTS))
 
 
-def account_table(landed: Landed, rows: DataFrame | None = None, now: dt.datetime | None = None) -> DataFrame:
+def account_table(landed: Landed, rows: DataFrame | None = None) -> DataFrame:
     """The account frequency table a fresh load would store, as a lazy DataFrame."""
     rows = accepted_account_rows(landed, dedupe=False) if rows is None else rows
-    t = F.lit(now or utc_now()).cast("timestamp")
-    return account_batch(rows).withColumn("updated_at", t).select(*S.names(S.ACCOUNT_FREQUENCY))
+    return account_batch(rows).select(*S.names(S.ACCOUNT_FREQUENCY))
+
+
+def landing_clock(landed: Landed) -> dt.datetime:
+    """Latest delivery time among accepted rows: the clock of a replay of the landing."""
+    a = accepted_ad_rows(landed, dedupe=False).agg(F.max("fetched_at")).first()[0]
+    b = accepted_account_rows(landed, dedupe=False).agg(F.max("fetched_at")).first()[0]
+    return max([t for t in (a, b) if t is not None], default=utc_now())
 
 
 def load_ad_insights(landed: Landed, store: TableStore, now: dt.datetime | None = None,

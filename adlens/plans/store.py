@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adlens import schemas as S
-from adlens.functions.numbers import stable_id
 
 
 @dataclass(frozen=True)
@@ -30,7 +29,7 @@ class TableSpec:
     key: list[str]
     #: Columns kept from the stored row on update (set on insert only).
     insert_only: list[str] = field(default_factory=list)
-    #: Maximum rows per output file, so a hot month is written by many tasks.
+    #: Columns that order rows inside a month (range partitioning and file sort).
     sort_within: list[str] = field(default_factory=list)
 
 
@@ -91,7 +90,8 @@ class TableStore:
 
         Matched keys take every batch column, nulls included, keeping the
         insert-only columns of the stored row; new keys are inserted; stored
-        keys absent from the batch stay. ``updated_at`` becomes ``now``.
+        keys absent from the batch stay. ``updated_at`` comes from the batch
+        (its delivery time) or else is ``now``.
         An empty batch writes nothing.
         """
         cols = S.names(spec.schema)
@@ -99,9 +99,9 @@ class TableStore:
         if not months:
             return []
         now_col = now if isinstance(now, Column) else F.lit(now).cast("timestamp")
-        new = batch.withColumn("updated_at", now_col)
-        if "created_at" in cols:
-            new = new.withColumn("created_at", now_col)
+        new = batch if "updated_at" in batch.columns else batch.withColumn("updated_at", now_col)
+        if "created_at" in cols and "created_at" not in batch.columns:
+            new = new.withColumn("created_at", F.col("updated_at"))
         new = new.select(*cols).withColumn("_new", F.lit(True))
         old = self.read(spec, months).withColumn("_old", F.lit(True))
         j = old.alias("o").join(new.alias("n"), spec.key, "full_outer")
@@ -130,10 +130,3 @@ class TableStore:
         out = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month_year").parquet(self.path(spec)))
-
-
-def with_audit(batch: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add month_year and the stable id of a batch keyed by ``spec.key``."""
-    b = batch.withColumn("month_year", F.date_format("date_start", "yyyy-MM")) \
-        if "month_year" not in batch.columns else batch
-    return b.withColumn("id", stable_id(*[F.col(k) for k in spec.key]))

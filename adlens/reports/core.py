@@ -55,17 +55,20 @@ def load_account_frequency(spark: SparkSession, root: str) -> DataFrame:
 
 def _loaded_store(spark: SparkSession, landed: Landed, purpose: str) -> TableStore:
     store = _store(spark, purpose)
-    now = jobs.utc_now()
-    jobs.load_ad_insights(landed, store, now)
-    jobs.load_account_frequency(landed, store, now)
+    jobs.load_ad_insights(landed, store)
+    jobs.load_account_frequency(landed, store)
     return store
 
 
 def refresh_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Load both daily tables, refresh the summary over all months, read it back."""
+    """Load both daily tables, refresh the summary over all months, read it back.
+
+    The refresh clock is the landing's last delivery time, so a replay of the
+    same landing gives the same rows.
+    """
     landed = _open(spark, root)
     store = _loaded_store(spark, landed, "summary")
-    jobs.refresh_monthly_summary(store)
+    jobs.refresh_monthly_summary(store, jobs.landing_clock(landed))
     return store.read(MONTHLY_SUMMARY)
 
 
@@ -74,10 +77,9 @@ def table_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     landed = _open(spark, root)
     store = _store(spark, "roundtrip")
     store.create_missing()
-    now = jobs.utc_now()
-    jobs.load_ad_insights(landed, store, now)
-    jobs.load_account_frequency(landed, store, now)
-    jobs.refresh_monthly_summary(store, now)
+    jobs.load_ad_insights(landed, store)
+    jobs.load_account_frequency(landed, store)
+    jobs.refresh_monthly_summary(store, jobs.landing_clock(landed))
     parts = [store.read(spec).groupBy("month_year").agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(spec.name).alias("table_name"), "month_year", "row_count")
              for spec in (AD_INSIGHTS, ACCOUNT_FREQUENCY, MONTHLY_SUMMARY)]
@@ -88,7 +90,7 @@ def daily_run(spark: SparkSession, root: str) -> DataFrame:
     """Scheduled run as of the latest run date, 7-day lookback, into a fresh store."""
     landed = _open(spark, root)
     store = _store(spark, "daily_run")
-    return jobs.daily_run(landed, store, latest_until(landed), 7)
+    return jobs.daily_run(landed, store, latest_until(landed), 7, now=jobs.landing_clock(landed))
 
 
 # -- monthly views -----------------------------------------------------------
@@ -143,7 +145,7 @@ def summary_for_month(spark: SparkSession, root: str, as_of: dt.date | None = No
     landed = _open(spark, root)
     as_of = as_of or latest_report_date(landed)
     store = _loaded_store(spark, landed, "summary_for_month")
-    jobs.refresh_monthly_summary(store, months=[as_of.strftime("%Y-%m")])
+    jobs.refresh_monthly_summary(store, jobs.landing_clock(landed), months=[as_of.strftime("%Y-%m")])
     return store.read(MONTHLY_SUMMARY).filter(F.col("month_year") == as_of.strftime("%Y-%m"))
 
 

@@ -1,9 +1,321 @@
 """DuckDB reference SQL for reports whose result SQL can state exactly.
 
-Each query reads the landed tables as views named after them. These are
-the independent statements the tests compare the Spark reports with.
+Each statement reads the landed tables as views named after them
+(``fetch_runs``, ``ad_reports``, ``account_reports``, ``creator_roster``)
+and is written independently of the Spark code, as a cross-check: row
+winners by window ranking instead of aggregates, decimal rounding on
+scaled integers instead of decimal division, and so on.
 """
 
 from __future__ import annotations
 
-QUERIES: dict[str, str] = {}
+
+def _r(q: str, places: int) -> str:
+    """Round double ``q`` to ``places`` decimals by its exact binary value, ties to even."""
+    k = f"{10 ** places}.0"
+    p = f"(({q}) * {k})"
+    hi = f"((134217729.0 * ({q})) - ((134217729.0 * ({q})) - ({q})))"
+    err = f"(({hi} * {k} - {p}) + (({q}) - {hi}) * {k})"
+    return (f"(CASE WHEN {p} - floor({p}) = 0.5 AND {err} > 0 THEN floor({p}) + 1 "
+            f"WHEN {p} - floor({p}) = 0.5 AND {err} < 0 THEN floor({p}) "
+            f"ELSE round_even({p}, 0) END / {k})")
+
+
+def _store(x: str, t: str) -> str:
+    """Double to a stored decimal through its shortest text, half away from zero."""
+    return f"CAST(CAST({x} AS VARCHAR) AS {t})"
+
+
+def _first(lst: str, t: str) -> str:
+    return f"COALESCE(CAST(list_filter({lst}, lambda x: x.action_type = '{t}')[1].value AS DOUBLE), 0)"
+
+
+def _half_up(n: str, d: str, t: str, scale: int) -> str:
+    """Exact n / d rounded half away from zero to ``scale`` places (n, d integers); null when d = 0."""
+    s = 10 ** scale
+    return (f"CASE WHEN ({d}) = 0 THEN NULL ELSE CAST(sign({n}) * sign({d}) * "
+            f"((2 * abs(CAST({n} AS HUGEINT)) * {s} + abs(CAST({d} AS HUGEINT))) // (2 * abs(CAST({d} AS HUGEINT))))"
+            f" AS DECIMAL(38,0)) / {s} END")
+
+
+def _uuid(expr: str) -> str:
+    h = f"md5({expr})"
+    return (f"concat_ws('-', substr({h}, 1, 8), substr({h}, 9, 4), substr({h}, 13, 4), "
+            f"substr({h}, 17, 4), substr({h}, 21, 12))")
+
+
+def _key_text(*cols: str) -> str:
+    parts = []
+    for c in cols:
+        s = f"CAST({c} AS VARCHAR)"
+        parts.append(f"CAST(COALESCE(length({s}), -1) AS VARCHAR) || ':' || COALESCE({s}, '') || '|'")
+    return " || ".join(parts)
+
+
+#: Accepted rows (committed fetches, re-sent copies once) and their stored daily values.
+BASE = f"""
+ok AS (SELECT * FROM fetch_runs WHERE status = 'succeeded'),
+ad_acc AS (
+  SELECT * EXCLUDE (_c) FROM (
+    SELECT r.*, row_number() OVER (PARTITION BY r.fetch_id, r.page, r.pos) AS _c
+    FROM ad_reports r WHERE r.fetch_id IN (SELECT fetch_id FROM ok)) WHERE _c = 1),
+ad_m0 AS (
+  SELECT r.fetch_id, r.page, r.pos, r.fetched_at, r.ad_id, r.ad_name, r.adset_id, r.adset_name, r.campaign_id,
+         r.campaign_name, r.account_id, CAST(r.date_start AS DATE) AS date_start,
+         CAST(r.date_stop AS DATE) AS date_stop,
+         CAST(COALESCE(NULLIF(r.impressions, ''), '0') AS BIGINT) AS impressions,
+         CAST(COALESCE(NULLIF(r.clicks, ''), '0') AS BIGINT) AS clicks,
+         CAST(COALESCE(NULLIF(r.spend, ''), '0') AS DOUBLE) AS spend_d,
+         CAST(trunc({_first('r.actions', 'purchase')}) AS INTEGER) AS purchases,
+         {_first('r.action_values', 'purchase')} AS pv_d,
+         CAST(trunc({_first('r.actions', 'video_view')}) AS BIGINT) AS views,
+         CAST(trunc({_first('r.video_thruplay_watched_actions', 'video_view')}) AS BIGINT) AS thru,
+         CASE WHEN len(r.outbound_clicks_ctr) > 0
+              THEN COALESCE(CAST(r.outbound_clicks_ctr[1].value AS DOUBLE), 0) END AS ctr_d,
+         (SELECT list(creator ORDER BY p) FROM (
+            SELECT creator, min(roster_pos) AS p FROM creator_roster
+            WHERE contains(upper(r.adset_name), upper(token)) GROUP BY creator)) AS creators,
+         CAST(left(NULLIF(r.created_time, ''), 10) AS DATE) AS ad_created_time
+  FROM ad_acc r),
+ad_m AS (
+  SELECT fetch_id, page, pos, fetched_at, ad_id, ad_name, adset_id, adset_name, campaign_id, campaign_name,
+         account_id, date_start, date_stop, strftime(date_start, '%Y-%m') AS month_year,
+         impressions, {_store('spend_d', 'DECIMAL(12,2)')} AS spend, clicks, purchases,
+         {_store('pv_d', 'DECIMAL(12,2)')} AS purchase_value,
+         thru AS video_thruplay_watched_actions, views AS video_watched_actions, views AS video_view,
+         {_store(f"CASE WHEN impressions > 0 THEN {_r('clicks / impressions', 6)} * 100 END", 'DECIMAL(8,4)')} AS cvr,
+         {_store(f"CASE WHEN purchases > 0 THEN {_r('spend_d / purchases', 6)} END", 'DECIMAL(12,2)')} AS cpa,
+         {_store(f"CASE WHEN spend_d > 0 THEN {_r('pv_d / spend_d', 6)} END", 'DECIMAL(8,4)')} AS roas,
+         {_store(f"CASE WHEN impressions > 0 THEN {_r('views / impressions', 6)} * 100 END", 'DECIMAL(8,4)')}
+           AS hook_rate,
+         {_store(f"CASE WHEN impressions > 0 THEN {_r('thru / impressions', 6)} * 100 END", 'DECIMAL(8,4)')}
+           AS hold_rate,
+         {_store(f"CASE WHEN views > 0 THEN {_r('spend_d / views', 2)} END", 'DECIMAL(12,2)')} AS cost_per_hook,
+         {_store('ctr_d', 'DECIMAL(8,4)')} AS outbound_ctr,
+         creators[1] AS creator_1, creators[2] AS creator_2, ad_created_time
+  FROM ad_m0),
+ad_tbl AS (
+  SELECT * EXCLUDE (_r) FROM (
+    SELECT m.*, min(fetched_at) OVER (PARTITION BY ad_id, date_start, date_stop) AS created_at,
+           row_number() OVER (PARTITION BY ad_id, date_start, date_stop
+                              ORDER BY fetched_at DESC, fetch_id DESC, page DESC, pos DESC) AS _r
+    FROM ad_m m) WHERE _r = 1),
+acc_acc AS (
+  SELECT * EXCLUDE (_c) FROM (
+    SELECT r.*, o.account_id AS configured_account,
+           row_number() OVER (PARTITION BY r.fetch_id, r.page, r.pos) AS _c
+    FROM account_reports r JOIN ok o USING (fetch_id)) WHERE _c = 1),
+acc_m AS (
+  SELECT fetch_id, page, pos, fetched_at, COALESCE(account_id, configured_account) AS account_id,
+         CAST(date_start AS DATE) AS date_start, CAST(date_stop AS DATE) AS date_stop,
+         CAST(COALESCE(NULLIF(frequency, ''), '0') AS DOUBLE) AS frequency_d,
+         CAST(COALESCE(NULLIF(impressions, ''), '0') AS BIGINT) AS impressions,
+         CAST(COALESCE(NULLIF(reach, ''), '0') AS BIGINT) AS reach
+  FROM acc_acc),
+acc_tbl AS (
+  SELECT * EXCLUDE (_r) FROM (
+    SELECT m.*, {_store('frequency_d', 'DECIMAL(8,4)')} AS frequency,
+           strftime(date_start, '%Y-%m') AS month_year,
+           row_number() OVER (PARTITION BY account_id, date_start
+                              ORDER BY fetched_at DESC, fetch_id DESC, page DESC, pos DESC) AS _r
+    FROM acc_m m) WHERE _r = 1),
+am AS (
+  SELECT month_year, ad_id, sum(spend) AS spend, sum(purchase_value) AS purchase_value
+  FROM ad_tbl GROUP BY month_year, ad_id),
+champ AS (SELECT month_year, ad_id FROM am WHERE spend > 1000 AND purchase_value > 5.5 * spend)
+"""
+
+AD_COLUMNS = """ad_id, ad_name, adset_id, adset_name, campaign_id, campaign_name, account_id, date_start, date_stop,
+  month_year, impressions, spend, clicks, purchases, purchase_value, video_thruplay_watched_actions,
+  video_watched_actions, video_view, cvr, cpa, roas, hook_rate, hold_rate, cost_per_hook, outbound_ctr,
+  creator_1, creator_2, ad_created_time"""
+
+GROUP = "month_year, ad_id, ad_name, adset_id, adset_name, campaign_id, campaign_name, account_id"
+
+
+def _with(body: str) -> str:
+    return f"WITH {BASE.strip()}\n{body.strip()}"
+
+
+def _monthly_by_ad() -> str:
+    return f"""
+SELECT {GROUP},
+  CAST(sum(impressions) AS BIGINT) AS impressions, CAST(sum(spend) AS DECIMAL(22,2)) AS spend,
+  CAST(sum(clicks) AS BIGINT) AS clicks, CAST(sum(purchases) AS BIGINT) AS purchases,
+  CAST(sum(purchase_value) AS DECIMAL(22,2)) AS purchase_value,
+  CAST(sum(video_thruplay_watched_actions) AS BIGINT) AS video_thruplay_watched_actions,
+  CAST(sum(video_watched_actions) AS BIGINT) AS video_watched_actions,
+  CAST(sum(clicks) AS DOUBLE) / NULLIF(sum(impressions), 0) * 100 AS cvr,
+  CAST(sum(spend) AS DOUBLE) / NULLIF(sum(purchases), 0) AS cpa,
+  CAST(sum(purchase_value) AS DOUBLE) / NULLIF(CAST(sum(spend) AS DOUBLE), 0) AS roas,
+  CAST(sum(video_thruplay_watched_actions) AS DOUBLE) / NULLIF(sum(impressions), 0) * 100 AS hook_rate,
+  CAST(sum(video_watched_actions) AS DOUBLE) / NULLIF(sum(impressions), 0) * 100 AS hold_rate,
+  CAST(sum(spend) AS DOUBLE) / NULLIF(sum(video_thruplay_watched_actions), 0) AS cost_per_hook,
+  CAST(sum(outbound_ctr * impressions) AS DOUBLE) / NULLIF(sum(impressions), 0) AS outbound_ctr
+FROM ad_tbl GROUP BY {GROUP}"""
+
+
+def _summary(clock: str) -> str:
+    """Monthly summary rows with their refresh clock expression."""
+    return f"""
+m AS (
+  SELECT month_year, sum(spend) AS spend, sum(impressions) AS impressions, sum(purchases) AS purchases,
+         sum(purchase_value) AS pv, sum(clicks) AS clicks, sum(video_thruplay_watched_actions) AS thru,
+         sum(video_watched_actions) AS views, sum(CAST(outbound_ctr * 10000 AS BIGINT) * impressions) AS ctr_w
+  FROM ad_tbl GROUP BY month_year),
+f AS (SELECT month_year, sum(CAST(frequency * 10000 AS BIGINT)) AS fq, count(*) AS n, sum(reach) AS reach
+      FROM acc_tbl GROUP BY month_year),
+c AS (SELECT month_year, count(*) AS champion_count FROM champ GROUP BY month_year)
+SELECT {_uuid(_key_text('m.month_year'))} AS id, m.month_year,
+  CAST(m.spend AS DECIMAL(12,2)) AS total_spend, CAST(m.impressions AS BIGINT) AS total_impressions,
+  CAST(m.purchases AS INTEGER) AS total_purchases, CAST(m.pv AS DECIMAL(12,2)) AS total_purchase_value,
+  CAST(m.clicks AS BIGINT) AS total_clicks, CAST(COALESCE(f.reach, 0) AS BIGINT) AS avg_reach,
+  CAST({_half_up('m.pv * 100', 'm.spend * 100', 'x', 4)} AS DECIMAL(8,4)) AS avg_roas,
+  CAST({_half_up('m.spend * 100', 'm.purchases * 100', 'x', 2)} AS DECIMAL(12,2)) AS avg_cpa,
+  CAST({_half_up('m.clicks * 100', 'm.impressions', 'x', 4)} AS DECIMAL(8,4)) AS avg_cvr,
+  CAST({_half_up('m.thru * 100', 'm.impressions', 'x', 4)} AS DECIMAL(8,4)) AS avg_hook_rate,
+  CAST({_half_up('m.views * 100', 'm.impressions', 'x', 4)} AS DECIMAL(8,4)) AS avg_hold_rate,
+  CAST({_half_up('m.spend * 100', 'm.thru * 100', 'x', 2)} AS DECIMAL(12,2)) AS avg_cost_per_hook,
+  CAST({_half_up('m.ctr_w', 'm.impressions * 10000', 'x', 4)} AS DECIMAL(8,4)) AS avg_outbound_ctr,
+  CAST(COALESCE({_half_up('f.fq', 'f.n * 10000', 'x', 4)}, 0) AS DECIMAL(8,4)) AS avg_frequency,
+  CAST(COALESCE(c.champion_count, 0) AS INTEGER) AS champion_ads_count,
+  {clock} AS updated_at
+FROM m LEFT JOIN f USING (month_year) LEFT JOIN c USING (month_year)"""
+
+
+_CLOCK = ("(SELECT max(t) FROM (SELECT max(fetched_at) AS t FROM ad_acc "
+          "UNION ALL SELECT max(fetched_at) FROM acc_acc))")
+
+QUERIES: dict[str, str] = {
+    "daily_ad_metrics": _with("""
+SELECT fetch_id, page, pos, ad_id, date_start, impressions, spend, clicks, purchases, purchase_value,
+  video_thruplay_watched_actions, video_watched_actions, video_view, cvr, cpa, roas, hook_rate, hold_rate,
+  cost_per_hook, outbound_ctr, creator_1, creator_2, ad_created_time FROM ad_m"""),
+    "action_measures": _with("""
+SELECT fetch_id, page, pos, purchases, purchase_value, video_view, video_watched_actions,
+  video_thruplay_watched_actions FROM ad_m"""),
+    "outbound_ctr_daily": _with("SELECT fetch_id, page, pos, outbound_ctr FROM ad_m"),
+    "load_ad_insights": _with(f"""
+SELECT {_uuid(_key_text('ad_id', 'date_start', 'date_stop'))} AS id, {AD_COLUMNS},
+  created_at, fetched_at AS updated_at FROM ad_tbl"""),
+    "load_account_frequency": _with(f"""
+SELECT {_uuid(_key_text('account_id', 'date_start'))} AS id, account_id, date_start, date_stop, month_year,
+  frequency, impressions, reach, fetched_at AS updated_at FROM acc_tbl"""),
+    "normalize_account_rows": _with("""
+SELECT fetch_id, page, pos, account_id, date_start, date_stop, frequency_d AS frequency, impressions, reach
+FROM acc_m"""),
+    "scan_ad_reports": _with("""
+SELECT a.fetch_id, a.page, a.pos, a.fetched_at, a.ad_id, a.account_id, CAST(a.date_start AS DATE) AS date_start,
+  CAST(a.date_stop AS DATE) AS date_stop, o.level FROM ad_acc a JOIN ok o USING (fetch_id)"""),
+    "scan_account_reports": _with("""
+SELECT fetch_id, page, pos, fetched_at, account_id, configured_account, CAST(date_start AS DATE) AS date_start,
+  CAST(date_stop AS DATE) AS date_stop FROM acc_acc"""),
+    "audit_columns": _with("""
+SELECT ad_id, date_start, date_stop, min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
+  count(*) AS writes FROM ad_m GROUP BY ad_id, date_start, date_stop"""),
+    "creator_tags": """
+SELECT n.adset_name, c[1] AS creator_1, c[2] AS creator_2 FROM (
+  SELECT adset_name, (SELECT list(creator ORDER BY p) FROM (
+      SELECT creator, min(roster_pos) AS p FROM creator_roster
+      WHERE contains(upper(d.adset_name), upper(token)) GROUP BY creator)) AS c
+  FROM (SELECT DISTINCT adset_name FROM ad_reports) d) n""",
+    "ad_created_date": """
+SELECT created_time, CAST(left(NULLIF(created_time, ''), 10) AS DATE) AS ad_created_time
+FROM (SELECT DISTINCT created_time FROM ad_reports WHERE created_time IS NOT NULL)""",
+    "monthly_by_ad": _with(_monthly_by_ad()),
+    "champion_ads": _with(f"""
+SELECT *, CAST(row_number() OVER (ORDER BY month_year DESC, roas DESC, ad_id ASC NULLS FIRST,
+  ad_name ASC NULLS FIRST, adset_id ASC NULLS FIRST, adset_name ASC NULLS FIRST, campaign_id ASC NULLS FIRST,
+  campaign_name ASC NULLS FIRST, account_id ASC NULLS FIRST) AS INTEGER) AS position
+FROM ({_monthly_by_ad()}) g WHERE spend > 1000 AND purchase_value > 5.5 * spend"""),
+    "ad_month_roas": _with("""
+SELECT month_year, ad_id, CAST(spend AS DECIMAL(22,2)) AS spend, CAST(purchase_value AS DECIMAL(22,2))
+  AS purchase_value, CAST(purchase_value AS DOUBLE) / NULLIF(CAST(spend AS DOUBLE), 0) AS roas FROM am"""),
+    "champions_per_month": _with("""
+SELECT month_year, count(*) AS champion_count FROM champ GROUP BY month_year"""),
+    "frequency_per_month": _with("""
+SELECT month_year, avg(CAST(frequency AS DOUBLE)) AS avg_frequency, CAST(sum(reach) AS BIGINT) AS avg_reach
+FROM acc_tbl GROUP BY month_year"""),
+    "ads_per_month": _with("""
+SELECT month_year, CAST(sum(spend) AS DECIMAL(22,2)) AS total_spend,
+  CAST(sum(impressions) AS BIGINT) AS total_impressions, CAST(sum(purchases) AS BIGINT) AS total_purchases,
+  CAST(sum(purchase_value) AS DECIMAL(22,2)) AS total_purchase_value, CAST(sum(clicks) AS BIGINT) AS total_clicks,
+  CAST(sum(video_thruplay_watched_actions) AS BIGINT) AS total_thruplays,
+  CAST(sum(video_watched_actions) AS BIGINT) AS total_views_3s,
+  CAST(sum(purchase_value) AS DOUBLE) / NULLIF(CAST(sum(spend) AS DOUBLE), 0) AS avg_roas,
+  CAST(sum(spend) AS DOUBLE) / NULLIF(sum(purchases), 0) AS avg_cpa,
+  CAST(sum(clicks) AS DOUBLE) / NULLIF(sum(impressions), 0) * 100 AS avg_cvr,
+  CAST(sum(video_thruplay_watched_actions) AS DOUBLE) / NULLIF(sum(impressions), 0) * 100 AS avg_hook_rate,
+  CAST(sum(video_watched_actions) AS DOUBLE) / NULLIF(sum(impressions), 0) * 100 AS avg_hold_rate,
+  CAST(sum(spend) AS DOUBLE) / NULLIF(sum(video_thruplay_watched_actions), 0) AS avg_cost_per_hook,
+  CAST(sum(outbound_ctr * impressions) AS DOUBLE) / NULLIF(sum(impressions), 0) AS avg_outbound_ctr
+FROM ad_tbl GROUP BY month_year"""),
+    "refresh_monthly_summary": f"WITH {BASE.strip()},\n{_summary(_CLOCK).strip()}",
+    "monthly_summary_daily_formulas": _with(f"""
+SELECT month_year,
+  CAST({_half_up('sum(video_watched_actions) * 100', 'sum(impressions)', 'x', 4)} AS DECIMAL(8,4)) AS avg_hook_rate,
+  CAST({_half_up('sum(video_thruplay_watched_actions) * 100', 'sum(impressions)', 'x', 4)} AS DECIMAL(8,4))
+    AS avg_hold_rate,
+  CAST({_half_up('sum(spend) * 100', 'sum(video_watched_actions) * 100', 'x', 2)} AS DECIMAL(12,2))
+    AS avg_cost_per_hook
+FROM ad_tbl GROUP BY month_year"""),
+    "duplicate_deliveries": """
+SELECT fetch_id, page, pos, count(*) AS copies, count(DISTINCT to_json(r) ) = 1 AS identical
+FROM (SELECT fetch_id, page, pos, struct_pack(fetched_at, ad_id, ad_name, adset_id, adset_name, campaign_id,
+        campaign_name, account_id, date_start, date_stop, impressions, spend, clicks, actions, action_values,
+        video_thruplay_watched_actions, video_30_sec_watched_actions, outbound_clicks_ctr, created_time) AS r
+      FROM ad_reports)
+GROUP BY fetch_id, page, pos HAVING count(*) > 1""",
+    "conflicting_rows_in_fetch": _with("""
+SELECT fetch_id, ad_id, CAST(date_start AS DATE) AS date_start, CAST(date_stop AS DATE) AS date_stop,
+  count(*) AS rows, CAST(arg_max(page, page * 1000000 + pos) AS INTEGER) AS winner_page,
+  CAST(arg_max(pos, page * 1000000 + pos) AS INTEGER) AS winner_pos,
+  count(DISTINCT to_json(struct_pack(ad_name, adset_id, adset_name, campaign_id, campaign_name, account_id,
+     impressions, spend, clicks, actions, action_values, video_thruplay_watched_actions,
+     video_30_sec_watched_actions, outbound_clicks_ctr, created_time))) > 1 AS differs
+FROM ad_acc GROUP BY fetch_id, ad_id, date_start, date_stop HAVING count(*) >= 2"""),
+    "late_arrivals": _with("""
+SELECT a.fetch_id, a.page, a.pos, a.ad_id, CAST(a.date_start AS DATE) AS date_start,
+  CAST(CAST(timezone('UTC', a.fetched_at) AS DATE) - CAST(a.date_stop AS DATE) AS INTEGER) AS days_late,
+  o.days_back
+FROM ad_acc a JOIN ok o USING (fetch_id)
+WHERE CAST(timezone('UTC', a.fetched_at) AS DATE) - CAST(a.date_stop AS DATE) > 7"""),
+    "measure_anomalies": _with("""
+SELECT * FROM (SELECT ad_id, date_start, date_stop,
+  CASE WHEN spend < 0 THEN 'negative_spend'
+       WHEN purchases > 0 AND spend = 0 THEN 'purchases_without_spend'
+       WHEN spend > 0 AND impressions = 0 THEN 'spend_without_impressions'
+       WHEN clicks > impressions THEN 'clicks_above_impressions' END AS anomaly,
+  spend, impressions, clicks, purchases FROM ad_tbl) WHERE anomaly IS NOT NULL"""),
+    "ad_lifetime_totals": _with("""
+SELECT t.ad_id, min(date_start) AS first_date, max(date_start) AS last_date,
+  count(DISTINCT CASE WHEN impressions > 0 THEN date_start END) AS active_days,
+  CAST(sum(spend) AS DECIMAL(22,2)) AS spend, CAST(sum(impressions) AS BIGINT) AS impressions,
+  CAST(sum(purchases) AS BIGINT) AS purchases, CAST(sum(purchase_value) AS DECIMAL(22,2)) AS purchase_value,
+  CAST(sum(purchase_value) AS DOUBLE) / NULLIF(CAST(sum(spend) AS DOUBLE), 0) AS roas,
+  CAST(COALESCE(max(c.n), 0) AS BIGINT) AS champion_months
+FROM ad_tbl t LEFT JOIN (SELECT ad_id, count(*) AS n FROM champ GROUP BY ad_id) c USING (ad_id)
+GROUP BY t.ad_id"""),
+    "performance_by_ad_age": _with("""
+SELECT CAST(floor((date_start - ad_created_time) / 7) AS INTEGER) AS age_week, count(*) AS rows,
+  CAST(sum(spend) AS DECIMAL(22,2)) AS spend, CAST(sum(impressions) AS BIGINT) AS impressions,
+  CAST(sum(clicks) AS BIGINT) AS clicks, CAST(sum(purchase_value) AS DECIMAL(22,2)) AS purchase_value,
+  CAST(sum(purchase_value) AS DOUBLE) / NULLIF(CAST(sum(spend) AS DOUBLE), 0) AS roas,
+  CAST(sum(clicks) AS DOUBLE) / NULLIF(sum(impressions), 0) * 100 AS ctr
+FROM ad_tbl WHERE ad_created_time IS NOT NULL GROUP BY 1"""),
+    "fetch_schedule_gaps": """
+WITH ad AS (SELECT * FROM fetch_runs WHERE level = 'ad'),
+span AS (SELECT account_id, min(since) AS lo, max(until) AS hi FROM ad GROUP BY account_id),
+days AS (SELECT account_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM span),
+cov AS (SELECT DISTINCT account_id, CAST(unnest(generate_series(since, until, INTERVAL 1 DAY)) AS DATE) AS date
+        FROM ad WHERE status = 'succeeded')
+SELECT account_id, date FROM days EXCEPT SELECT account_id, date FROM cov""",
+    "rolling_7day_roas": _with("""
+SELECT ad_id, date_start, CAST(spend_7d AS DECIMAL(22,2)) AS spend_7d, CAST(value_7d AS DECIMAL(22,2)) AS value_7d,
+  CAST(value_7d AS DOUBLE) / NULLIF(CAST(spend_7d AS DOUBLE), 0) AS roas_7d FROM (
+  SELECT a.ad_id, a.date_start, sum(b.s) AS spend_7d, sum(b.v) AS value_7d
+  FROM (SELECT ad_id, date_start FROM ad_tbl GROUP BY ALL) a
+  JOIN (SELECT ad_id, date_start, sum(spend) AS s, sum(purchase_value) AS v FROM ad_tbl GROUP BY ALL) b
+    ON a.ad_id = b.ad_id AND b.date_start BETWEEN a.date_start - 6 AND a.date_start
+  GROUP BY a.ad_id, a.date_start)"""),
+}
