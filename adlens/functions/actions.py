@@ -17,7 +17,11 @@ def first_action(actions, action_type: str, tolerant: bool = False) -> Column:
     carries no value. Later entries of the same type are ignored, so a
     repeated ``purchase`` counts once and ``omni_purchase`` never counts.
     """
-    match = F.get(F.filter(_c(actions), lambda a: a["action_type"] == F.lit(action_type)), 0)
+    arr = _c(actions)
+    # 1-based index of the first entry of that type (0 when none): plain
+    # array functions, so the lookup stays inside generated code.
+    idx = F.array_position(arr["action_type"], F.lit(action_type))
+    match = F.get(arr, (idx - F.lit(1)).cast("int"))
     value = match["value"].try_cast("double") if tolerant else match["value"].cast("double")
     return F.coalesce(value, F.lit(0.0))
 

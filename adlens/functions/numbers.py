@@ -54,6 +54,32 @@ def round_exact(x, places: int) -> Column:
     return rounded / F.lit(k)
 
 
+def with_rounded(df, specs: dict[str, tuple[str, int]]):
+    """Add ``name = round_exact(col, places)`` for each spec, in staged projections.
+
+    Same arithmetic as :func:`round_exact`, but each intermediate (scaled
+    value, high part, error, floor) is its own column, so the optimizer
+    keeps them as single evaluations instead of inlining the quotient into
+    every reference; the generated code stays small and compiled.
+    """
+    tmp = []
+    stage1, stage2, final = {}, {}, {}
+    for name, (q, places) in specs.items():
+        k = F.lit(float(10 ** places))
+        x = F.col(q)
+        p, hi, err, fl = (f"_r_{name}_{t}" for t in ("p", "hi", "err", "fl"))
+        tmp += [p, hi, err, fl]
+        stage1[p] = x * k
+        stage1[hi] = (x * F.lit(_SPLITTER)) - ((x * F.lit(_SPLITTER)) - x)
+        stage2[err] = (F.col(hi) * k - F.col(p)) + (x - F.col(hi)) * k
+        stage2[fl] = F.floor(F.col(p)).cast("double")
+        tie = (F.col(p) - F.col(fl)) == F.lit(0.5)
+        final[name] = (F.when(tie & (F.col(err) > 0), F.col(fl) + F.lit(1.0))
+                       .when(tie & (F.col(err) < 0), F.col(fl))
+                       .otherwise(F.rint(F.col(p)))) / k
+    return df.withColumns(stage1).withColumns(stage2).withColumns(final).drop(*tmp)
+
+
 def positive_ratio(num, den, places: int | None = 6) -> Column:
     """num / den as a double, rounded exactly; null unless den is positive."""
     q = _c(num).cast("double") / _c(den).cast("double")

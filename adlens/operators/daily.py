@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.actions import first_action, first_element_value
-from adlens.functions.creators import creator_columns
-from adlens.functions.numbers import count_text, decimal_text, positive_ratio, round_exact
+from adlens.functions.creators import with_creators
+from adlens.functions.numbers import count_text, decimal_text, with_rounded
 
 #: Stored column types of the ad measures.
 AD_MEASURE_TYPES = {
@@ -23,6 +23,11 @@ AD_MEASURE_TYPES = {
 }
 
 
+#: Landed fields consumed by the daily metrics (the thruplay list is replaced
+#: in place by its count, which keeps the name).
+RAW_INPUTS = ["actions", "action_values", "video_30_sec_watched_actions", "outbound_clicks_ctr", "created_time"]
+
+
 def action_measures(tolerant: bool = False) -> dict[str, Column]:
     """Purchases, purchase value, 3-second views and thruplays, before storage casts.
 
@@ -62,20 +67,33 @@ def raw_ad_metrics(df: DataFrame, roster: list[tuple[str, str]], tolerant: bool
         "spend": decimal_text("spend", tolerant),
         **m,
         "outbound_ctr": first_element_value("outbound_clicks_ctr"),
-    })
-    c1, c2 = creator_columns("adset_name", roster)
-    return out.withColumns({
-        "cvr": positive_ratio("clicks", "impressions") * F.lit(100.0),
-        "cpa": positive_ratio("spend", "purchases"),
-        "roas": positive_ratio("purchase_value", "spend"),
-        "hook_rate": positive_ratio("video_view", "impressions") * F.lit(100.0),
-        "hold_rate": positive_ratio("video_thruplay_watched_actions", "impressions") * F.lit(100.0),
-        "cost_per_hook": F.when(F.col("video_view") > 0,
-                                round_exact(F.col("spend") / F.col("video_view").cast("double"), 2)),
-        "creator_1": c1,
-        "creator_2": c2,
         "ad_created_time": created_date("created_time"),
     })
+    # The lists and raw texts are consumed: drop them before the later stages
+    # so each generated function stays small enough to be JIT-compiled.
+    out = out.drop(*[c for c in RAW_INPUTS if c in df.columns])
+    out = with_creators(out, "adset_name", roster)
+
+    def quotient(num: str, den: str) -> Column:
+        return F.when(F.col(den) > 0, F.col(num).cast("double") / F.col(den).cast("double"))
+
+    out = out.withColumns({
+        "_q_cvr": quotient("clicks", "impressions"),
+        "_q_cpa": quotient("spend", "purchases"),
+        "_q_roas": quotient("purchase_value", "spend"),
+        "_q_hook": quotient("video_view", "impressions"),
+        "_q_hold": quotient("video_thruplay_watched_actions", "impressions"),
+        "_q_cph": quotient("spend", "video_view"),
+    })
+    out = with_rounded(out, {"_r_cvr": ("_q_cvr", 6), "cpa": ("_q_cpa", 6), "roas": ("_q_roas", 6),
+                             "_r_hook": ("_q_hook", 6), "_r_hold": ("_q_hold", 6),
+                             "cost_per_hook": ("_q_cph", 2)})
+    out = out.withColumns({
+        "cvr": F.col("_r_cvr") * F.lit(100.0),
+        "hook_rate": F.col("_r_hook") * F.lit(100.0),
+        "hold_rate": F.col("_r_hold") * F.lit(100.0),
+    })
+    return out.drop("_q_cvr", "_q_cpa", "_q_roas", "_q_hook", "_q_hold", "_q_cph", "_r_cvr", "_r_hook", "_r_hold")
 
 
 def stored_ad_metrics(df: DataFrame, roster: list[tuple[str, str]]) -> DataFrame:

@@ -46,10 +46,10 @@ def succeeded_fetches(fetch_runs: DataFrame, level: str | None = None) -> DataFr
 
 
 def typed_dates(df: DataFrame) -> DataFrame:
-    """Parse the report's 'YYYY-MM-DD' dates; bad text fails the job (ANSI)."""
+    """Parse the report's 'YYYY-MM-DD' dates; bad text fails the job (ANSI cast)."""
     return df.withColumns({
-        "date_start": F.to_date("date_start", "yyyy-MM-dd"),
-        "date_stop": F.to_date("date_stop", "yyyy-MM-dd"),
+        "date_start": F.col("date_start").cast("date"),
+        "date_stop": F.col("date_stop").cast("date"),
     })
 
 
