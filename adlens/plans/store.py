@@ -109,6 +109,9 @@ class TableStore:
         for c in cols:
             if c in spec.key:
                 out.append(F.col(c))
+            elif c == "created_at":
+                # First write wins; with out-of-order arrival the earlier delivery is the first.
+                out.append(F.least(F.col(f"o.{c}"), F.col(f"n.{c}")).alias(c))
             elif c in spec.insert_only:
                 out.append(F.coalesce(F.col(f"o.{c}"), F.col(f"n.{c}")).alias(c))
             else:
