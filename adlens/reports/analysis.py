@@ -105,3 +105,15 @@ def champion_grain_mismatch(spark: SparkSession, root: str) -> DataFrame:
         "listed_rows", F.coalesce("listed_rows", F.lit(0)).cast("bigint"))
     return j.filter((F.col("counted") & (F.col("listed_rows") != 1))
                     | (~F.col("counted") & (F.col("listed_rows") > 0)))
+
+
+def spend_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Account-days whose spend or ROAS departs from the account's trailing 28-day normal."""
+    from adlens.operators.forecast import spend_anomalies
+    return spend_anomalies(_tables(spark, root)[1])
+
+
+def champion_early_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """First-week champion predictions per ad-month, the last three months held out of the fit."""
+    from adlens.operators.forecast import champion_predictions
+    return champion_predictions(_tables(spark, root)[1])
