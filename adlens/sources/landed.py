@@ -16,10 +16,38 @@ from pyspark.sql import functions as F
 from adlens import schemas as S
 
 
+#: Identity of a delivered row in each landed report table; copies share it.
+ROW_IDENTITY = {
+    "ad_reports": ["fetch_id", "page", "pos"],
+    "account_reports": ["fetch_id", "page", "pos"],
+    "ad_report_pages": ["fetch_id", "page"],
+}
+
+
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-spread a scan that yields fewer splits than the session has cores.
+
+    A Parquet row group is the smallest unit Spark can split a file into, so
+    a landing written as a few large files with one row group each is read
+    by a few tasks, and all per-row work after the scan would stay on them.
+    Large landings have many splits and pass through unchanged. The hash of
+    the row identity is deterministic, so a retried task gets the same rows.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One landed table under its declared schema (never inferred)."""
+    """One landed table under its declared schema (never inferred).
+
+    Report tables are spread over the session's cores when the files give
+    too few splits (see :func:`spread`).
+    """
     schema = S.LANDED[name]
-    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    df = spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spread(df, ROW_IDENTITY[name]) if name in ROW_IDENTITY else df
 
 
 @dataclass
