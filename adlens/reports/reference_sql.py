@@ -186,57 +186,72 @@ FROM m LEFT JOIN f USING (month_year) LEFT JOIN c USING (month_year)"""
 _CLOCK = ("(SELECT max(t) FROM (SELECT max(fetched_at) AS t FROM ad_acc "
           "UNION ALL SELECT max(fetched_at) FROM acc_acc))")
 
-QUERIES: dict[str, str] = {
-    "daily_ad_metrics": _with("""
+DAILY_AD_METRICS_SQL = _with("""
 SELECT fetch_id, page, pos, ad_id, date_start, impressions, spend, clicks, purchases, purchase_value,
   video_thruplay_watched_actions, video_watched_actions, video_view, cvr, cpa, roas, hook_rate, hold_rate,
-  cost_per_hook, outbound_ctr, creator_1, creator_2, ad_created_time FROM ad_m"""),
-    "action_measures": _with("""
+  cost_per_hook, outbound_ctr, creator_1, creator_2, ad_created_time FROM ad_m""")
+
+ACTION_MEASURES_SQL = _with("""
 SELECT fetch_id, page, pos, purchases, purchase_value, video_view, video_watched_actions,
-  video_thruplay_watched_actions FROM ad_m"""),
-    "outbound_ctr_daily": _with("SELECT fetch_id, page, pos, outbound_ctr FROM ad_m"),
-    "load_ad_insights": _with(f"""
+  video_thruplay_watched_actions FROM ad_m""")
+
+OUTBOUND_CTR_DAILY_SQL = _with("SELECT fetch_id, page, pos, outbound_ctr FROM ad_m")
+
+LOAD_AD_INSIGHTS_SQL = _with(f"""
 SELECT {_uuid(_key_text('ad_id', 'date_start', 'date_stop'))} AS id, {AD_COLUMNS},
-  created_at, fetched_at AS updated_at FROM ad_tbl"""),
-    "load_account_frequency": _with(f"""
+  created_at, fetched_at AS updated_at FROM ad_tbl""")
+
+LOAD_ACCOUNT_FREQUENCY_SQL = _with(f"""
 SELECT {_uuid(_key_text('account_id', 'date_start'))} AS id, account_id, date_start, date_stop, month_year,
-  frequency, impressions, reach, fetched_at AS updated_at FROM acc_tbl"""),
-    "normalize_account_rows": _with("""
+  frequency, impressions, reach, fetched_at AS updated_at FROM acc_tbl""")
+
+NORMALIZE_ACCOUNT_ROWS_SQL = _with("""
 SELECT fetch_id, page, pos, account_id, date_start, date_stop, frequency_d AS frequency, impressions, reach
-FROM acc_m"""),
-    "scan_ad_reports": _with("""
+FROM acc_m""")
+
+SCAN_AD_REPORTS_SQL = _with("""
 SELECT a.fetch_id, a.page, a.pos, a.fetched_at, a.ad_id, a.account_id, CAST(a.date_start AS DATE) AS date_start,
-  CAST(a.date_stop AS DATE) AS date_stop, o.level FROM ad_acc a JOIN ok o USING (fetch_id)"""),
-    "scan_account_reports": _with("""
+  CAST(a.date_stop AS DATE) AS date_stop, o.level FROM ad_acc a JOIN ok o USING (fetch_id)""")
+
+SCAN_ACCOUNT_REPORTS_SQL = _with("""
 SELECT fetch_id, page, pos, fetched_at, account_id, configured_account, CAST(date_start AS DATE) AS date_start,
-  CAST(date_stop AS DATE) AS date_stop FROM acc_acc"""),
-    "audit_columns": _with("""
+  CAST(date_stop AS DATE) AS date_stop FROM acc_acc""")
+
+AUDIT_COLUMNS_SQL = _with("""
 SELECT ad_id, date_start, date_stop, min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
-  count(*) AS writes FROM ad_m GROUP BY ad_id, date_start, date_stop"""),
-    "creator_tags": """
+  count(*) AS writes FROM ad_m GROUP BY ad_id, date_start, date_stop""")
+
+CREATOR_TAGS_SQL = """
 SELECT n.adset_name, c[1] AS creator_1, c[2] AS creator_2 FROM (
   SELECT adset_name, (SELECT list(creator ORDER BY p) FROM (
       SELECT creator, min(roster_pos) AS p FROM creator_roster
       WHERE contains(upper(d.adset_name), upper(token)) GROUP BY creator)) AS c
-  FROM (SELECT DISTINCT adset_name FROM ad_reports) d) n""",
-    "ad_created_date": """
+  FROM (SELECT DISTINCT adset_name FROM ad_reports) d) n"""
+
+AD_CREATED_DATE_SQL = """
 SELECT created_time, CAST(left(NULLIF(created_time, ''), 10) AS DATE) AS ad_created_time
-FROM (SELECT DISTINCT created_time FROM ad_reports WHERE created_time IS NOT NULL)""",
-    "monthly_by_ad": _with(_monthly_by_ad()),
-    "champion_ads": _with(f"""
+FROM (SELECT DISTINCT created_time FROM ad_reports WHERE created_time IS NOT NULL)"""
+
+MONTHLY_BY_AD_SQL = _with(_monthly_by_ad())
+
+CHAMPION_ADS_SQL = _with(f"""
 SELECT *, CAST(row_number() OVER (ORDER BY month_year DESC, roas DESC, ad_id ASC NULLS FIRST,
   ad_name ASC NULLS FIRST, adset_id ASC NULLS FIRST, adset_name ASC NULLS FIRST, campaign_id ASC NULLS FIRST,
   campaign_name ASC NULLS FIRST, account_id ASC NULLS FIRST) AS INTEGER) AS position
-FROM ({_monthly_by_ad()}) g WHERE spend > 1000 AND purchase_value > 5.5 * spend"""),
-    "ad_month_roas": _with("""
+FROM ({_monthly_by_ad()}) g WHERE spend > 1000 AND purchase_value > 5.5 * spend""")
+
+AD_MONTH_ROAS_SQL = _with("""
 SELECT month_year, ad_id, CAST(spend AS DECIMAL(22,2)) AS spend, CAST(purchase_value AS DECIMAL(22,2))
-  AS purchase_value, CAST(purchase_value AS DOUBLE) / NULLIF(CAST(spend AS DOUBLE), 0) AS roas FROM am"""),
-    "champions_per_month": _with("""
-SELECT month_year, count(*) AS champion_count FROM champ GROUP BY month_year"""),
-    "frequency_per_month": _with("""
+  AS purchase_value, CAST(purchase_value AS DOUBLE) / NULLIF(CAST(spend AS DOUBLE), 0) AS roas FROM am""")
+
+CHAMPIONS_PER_MONTH_SQL = _with("""
+SELECT month_year, count(*) AS champion_count FROM champ GROUP BY month_year""")
+
+FREQUENCY_PER_MONTH_SQL = _with("""
 SELECT month_year, avg(CAST(frequency AS DOUBLE)) AS avg_frequency, CAST(sum(reach) AS BIGINT) AS avg_reach
-FROM acc_tbl GROUP BY month_year"""),
-    "ads_per_month": _with("""
+FROM acc_tbl GROUP BY month_year""")
+
+ADS_PER_MONTH_SQL = _with("""
 SELECT month_year, CAST(sum(spend) AS DECIMAL(22,2)) AS total_spend,
   CAST(sum(impressions) AS BIGINT) AS total_impressions, CAST(sum(purchases) AS BIGINT) AS total_purchases,
   CAST(sum(purchase_value) AS DECIMAL(22,2)) AS total_purchase_value, CAST(sum(clicks) AS BIGINT) AS total_clicks,
@@ -249,45 +264,52 @@ SELECT month_year, CAST(sum(spend) AS DECIMAL(22,2)) AS total_spend,
   CAST(sum(video_watched_actions) AS DOUBLE) / NULLIF(sum(impressions), 0) * 100 AS avg_hold_rate,
   CAST(sum(spend) AS DOUBLE) / NULLIF(sum(video_thruplay_watched_actions), 0) AS avg_cost_per_hook,
   CAST(sum(outbound_ctr * impressions) AS DOUBLE) / NULLIF(sum(impressions), 0) AS avg_outbound_ctr
-FROM ad_tbl GROUP BY month_year"""),
-    "refresh_monthly_summary": f"WITH {BASE.strip()},\n{_summary(_CLOCK).strip()}",
-    "monthly_summary_daily_formulas": _with(f"""
+FROM ad_tbl GROUP BY month_year""")
+
+REFRESH_MONTHLY_SUMMARY_SQL = f"WITH {BASE.strip()},\n{_summary(_CLOCK).strip()}"
+
+MONTHLY_SUMMARY_DAILY_FORMULAS_SQL = _with(f"""
 SELECT month_year,
   CAST({_half_up('sum(video_watched_actions) * 100', 'sum(impressions)', 'x', 4)} AS DECIMAL(8,4)) AS avg_hook_rate,
   CAST({_half_up('sum(video_thruplay_watched_actions) * 100', 'sum(impressions)', 'x', 4)} AS DECIMAL(8,4))
     AS avg_hold_rate,
   CAST({_half_up('sum(spend) * 100', 'sum(video_watched_actions) * 100', 'x', 2)} AS DECIMAL(12,2))
     AS avg_cost_per_hook
-FROM ad_tbl GROUP BY month_year"""),
-    "duplicate_deliveries": """
+FROM ad_tbl GROUP BY month_year""")
+
+DUPLICATE_DELIVERIES_SQL = """
 SELECT fetch_id, page, pos, count(*) AS copies, count(DISTINCT to_json(r) ) = 1 AS identical
 FROM (SELECT fetch_id, page, pos, struct_pack(fetched_at, ad_id, ad_name, adset_id, adset_name, campaign_id,
         campaign_name, account_id, date_start, date_stop, impressions, spend, clicks, actions, action_values,
         video_thruplay_watched_actions, video_30_sec_watched_actions, outbound_clicks_ctr, created_time) AS r
       FROM ad_reports)
-GROUP BY fetch_id, page, pos HAVING count(*) > 1""",
-    "conflicting_rows_in_fetch": _with("""
+GROUP BY fetch_id, page, pos HAVING count(*) > 1"""
+
+CONFLICTING_ROWS_IN_FETCH_SQL = _with("""
 SELECT fetch_id, ad_id, CAST(date_start AS DATE) AS date_start, CAST(date_stop AS DATE) AS date_stop,
   count(*) AS rows, CAST(arg_max(page, page * 1000000 + pos) AS INTEGER) AS winner_page,
   CAST(arg_max(pos, page * 1000000 + pos) AS INTEGER) AS winner_pos,
   count(DISTINCT to_json(struct_pack(ad_name, adset_id, adset_name, campaign_id, campaign_name, account_id,
      impressions, spend, clicks, actions, action_values, video_thruplay_watched_actions,
      video_30_sec_watched_actions, outbound_clicks_ctr, created_time))) > 1 AS differs
-FROM ad_acc GROUP BY fetch_id, ad_id, date_start, date_stop HAVING count(*) >= 2"""),
-    "late_arrivals": _with("""
+FROM ad_acc GROUP BY fetch_id, ad_id, date_start, date_stop HAVING count(*) >= 2""")
+
+LATE_ARRIVALS_SQL = _with("""
 SELECT a.fetch_id, a.page, a.pos, a.ad_id, CAST(a.date_start AS DATE) AS date_start,
   CAST(CAST(timezone('UTC', a.fetched_at) AS DATE) - CAST(a.date_stop AS DATE) AS INTEGER) AS days_late,
   o.days_back
 FROM ad_acc a JOIN ok o USING (fetch_id)
-WHERE CAST(timezone('UTC', a.fetched_at) AS DATE) - CAST(a.date_stop AS DATE) > 7"""),
-    "measure_anomalies": _with("""
+WHERE CAST(timezone('UTC', a.fetched_at) AS DATE) - CAST(a.date_stop AS DATE) > 7""")
+
+MEASURE_ANOMALIES_SQL = _with("""
 SELECT * FROM (SELECT ad_id, date_start, date_stop,
   CASE WHEN spend < 0 THEN 'negative_spend'
        WHEN purchases > 0 AND spend = 0 THEN 'purchases_without_spend'
        WHEN spend > 0 AND impressions = 0 THEN 'spend_without_impressions'
        WHEN clicks > impressions THEN 'clicks_above_impressions' END AS anomaly,
-  spend, impressions, clicks, purchases FROM ad_tbl) WHERE anomaly IS NOT NULL"""),
-    "ad_lifetime_totals": _with("""
+  spend, impressions, clicks, purchases FROM ad_tbl) WHERE anomaly IS NOT NULL""")
+
+AD_LIFETIME_TOTALS_SQL = _with("""
 SELECT t.ad_id, min(date_start) AS first_date, max(date_start) AS last_date,
   count(DISTINCT CASE WHEN impressions > 0 THEN date_start END) AS active_days,
   CAST(sum(spend) AS DECIMAL(22,2)) AS spend, CAST(sum(impressions) AS BIGINT) AS impressions,
@@ -295,27 +317,60 @@ SELECT t.ad_id, min(date_start) AS first_date, max(date_start) AS last_date,
   CAST(sum(purchase_value) AS DOUBLE) / NULLIF(CAST(sum(spend) AS DOUBLE), 0) AS roas,
   CAST(COALESCE(max(c.n), 0) AS BIGINT) AS champion_months
 FROM ad_tbl t LEFT JOIN (SELECT ad_id, count(*) AS n FROM champ GROUP BY ad_id) c USING (ad_id)
-GROUP BY t.ad_id"""),
-    "performance_by_ad_age": _with("""
+GROUP BY t.ad_id""")
+
+PERFORMANCE_BY_AD_AGE_SQL = _with("""
 SELECT CAST(floor((date_start - ad_created_time) / 7) AS INTEGER) AS age_week, count(*) AS rows,
   CAST(sum(spend) AS DECIMAL(22,2)) AS spend, CAST(sum(impressions) AS BIGINT) AS impressions,
   CAST(sum(clicks) AS BIGINT) AS clicks, CAST(sum(purchase_value) AS DECIMAL(22,2)) AS purchase_value,
   CAST(sum(purchase_value) AS DOUBLE) / NULLIF(CAST(sum(spend) AS DOUBLE), 0) AS roas,
   CAST(sum(clicks) AS DOUBLE) / NULLIF(sum(impressions), 0) * 100 AS ctr
-FROM ad_tbl WHERE ad_created_time IS NOT NULL GROUP BY 1"""),
-    "fetch_schedule_gaps": """
+FROM ad_tbl WHERE ad_created_time IS NOT NULL GROUP BY 1""")
+
+FETCH_SCHEDULE_GAPS_SQL = """
 WITH ad AS (SELECT * FROM fetch_runs WHERE level = 'ad'),
 span AS (SELECT account_id, min(since) AS lo, max(until) AS hi FROM ad GROUP BY account_id),
 days AS (SELECT account_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM span),
 cov AS (SELECT DISTINCT account_id, CAST(unnest(generate_series(since, until, INTERVAL 1 DAY)) AS DATE) AS date
         FROM ad WHERE status = 'succeeded')
-SELECT account_id, date FROM days EXCEPT SELECT account_id, date FROM cov""",
-    "rolling_7day_roas": _with("""
+SELECT account_id, date FROM days EXCEPT SELECT account_id, date FROM cov"""
+
+ROLLING_7DAY_ROAS_SQL = _with("""
 SELECT ad_id, date_start, CAST(spend_7d AS DECIMAL(22,2)) AS spend_7d, CAST(value_7d AS DECIMAL(22,2)) AS value_7d,
   CAST(value_7d AS DOUBLE) / NULLIF(CAST(spend_7d AS DOUBLE), 0) AS roas_7d FROM (
   SELECT a.ad_id, a.date_start, sum(b.s) AS spend_7d, sum(b.v) AS value_7d
   FROM (SELECT ad_id, date_start FROM ad_tbl GROUP BY ALL) a
   JOIN (SELECT ad_id, date_start, sum(spend) AS s, sum(purchase_value) AS v FROM ad_tbl GROUP BY ALL) b
     ON a.ad_id = b.ad_id AND b.date_start BETWEEN a.date_start - 6 AND a.date_start
-  GROUP BY a.ad_id, a.date_start)"""),
+  GROUP BY a.ad_id, a.date_start)""")
+
+#: Reference statement per report name.
+QUERIES: dict[str, str] = {
+    "daily_ad_metrics": DAILY_AD_METRICS_SQL,
+    "action_measures": ACTION_MEASURES_SQL,
+    "outbound_ctr_daily": OUTBOUND_CTR_DAILY_SQL,
+    "load_ad_insights": LOAD_AD_INSIGHTS_SQL,
+    "load_account_frequency": LOAD_ACCOUNT_FREQUENCY_SQL,
+    "normalize_account_rows": NORMALIZE_ACCOUNT_ROWS_SQL,
+    "scan_ad_reports": SCAN_AD_REPORTS_SQL,
+    "scan_account_reports": SCAN_ACCOUNT_REPORTS_SQL,
+    "audit_columns": AUDIT_COLUMNS_SQL,
+    "creator_tags": CREATOR_TAGS_SQL,
+    "ad_created_date": AD_CREATED_DATE_SQL,
+    "monthly_by_ad": MONTHLY_BY_AD_SQL,
+    "champion_ads": CHAMPION_ADS_SQL,
+    "ad_month_roas": AD_MONTH_ROAS_SQL,
+    "champions_per_month": CHAMPIONS_PER_MONTH_SQL,
+    "frequency_per_month": FREQUENCY_PER_MONTH_SQL,
+    "ads_per_month": ADS_PER_MONTH_SQL,
+    "refresh_monthly_summary": REFRESH_MONTHLY_SUMMARY_SQL,
+    "monthly_summary_daily_formulas": MONTHLY_SUMMARY_DAILY_FORMULAS_SQL,
+    "duplicate_deliveries": DUPLICATE_DELIVERIES_SQL,
+    "conflicting_rows_in_fetch": CONFLICTING_ROWS_IN_FETCH_SQL,
+    "late_arrivals": LATE_ARRIVALS_SQL,
+    "measure_anomalies": MEASURE_ANOMALIES_SQL,
+    "ad_lifetime_totals": AD_LIFETIME_TOTALS_SQL,
+    "performance_by_ad_age": PERFORMANCE_BY_AD_AGE_SQL,
+    "fetch_schedule_gaps": FETCH_SCHEDULE_GAPS_SQL,
+    "rolling_7day_roas": ROLLING_7DAY_ROAS_SQL,
 }
