@@ -222,3 +222,26 @@ def attribution_lag_curve(metrics: DataFrame) -> DataFrame:
                                 F.sum("purchases").cast("bigint").alias("observed_purchases"),
                                 F.sum("_final").cast("bigint").alias("final_purchases"))
     return g.withColumn("completeness", double_ratio("observed_purchases", "final_purchases"))
+
+
+def champion_spend_share(ads: DataFrame) -> DataFrame:
+    """Per month and advertiser account: spend, the part spent on champion ads, and its share.
+
+    Spend is first summed per (month, account, ad), combined map-side, so a
+    hot account sends partial sums rather than raw days through the shuffle.
+    The ad-grain champion test then runs as a window over (month, ad) on that
+    small aggregate, with no second pass over the daily table. An ad whose
+    rows name several accounts counts its spend under each account, and its
+    champion status comes from all of its rows in the month.
+    """
+    per = ads.groupBy("month_year", "account_id", "ad_id").agg(
+        F.sum("spend").alias("spend"), F.sum("purchase_value").alias("_value"))
+    w = Window.partitionBy("month_year", "ad_id")
+    flagged = per.withColumn("_champ", F.coalesce(is_champion(F.sum("spend").over(w), F.sum("_value").over(w)),
+                                                  F.lit(False)))
+    g = flagged.groupBy("month_year", "account_id").agg(
+        F.count(F.lit(1)).alias("ads"),
+        F.count(F.when(F.col("_champ"), F.lit(1))).alias("champion_ads"),
+        F.sum("spend").alias("spend"),
+        F.sum(F.when(F.col("_champ"), F.col("spend")).otherwise(F.lit(0))).alias("champion_spend"))
+    return g.withColumn("champion_spend_share", double_ratio("champion_spend", "spend"))

@@ -117,3 +117,8 @@ def champion_early_prediction(spark: SparkSession, root: str) -> DataFrame:
     """First-week champion predictions per ad-month, the last three months held out of the fit."""
     from adlens.operators.forecast import champion_predictions
     return champion_predictions(_tables(spark, root)[1])
+
+
+def champion_spend_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each advertiser account's monthly spend that went to champion ads."""
+    return A.champion_spend_share(_tables(spark, root)[1])

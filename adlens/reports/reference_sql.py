@@ -344,8 +344,20 @@ SELECT ad_id, date_start, CAST(spend_7d AS DECIMAL(22,2)) AS spend_7d, CAST(valu
     ON a.ad_id = b.ad_id AND b.date_start BETWEEN a.date_start - 6 AND a.date_start
   GROUP BY a.ad_id, a.date_start)""")
 
+CHAMPION_SPEND_SHARE_SQL = _with("""
+SELECT p.month_year, p.account_id, count(*) AS ads,
+       count(*) FILTER (WHERE c.ad_id IS NOT NULL) AS champion_ads,
+       sum(p.spend) AS spend,
+       sum(CASE WHEN c.ad_id IS NOT NULL THEN p.spend ELSE 0 END) AS champion_spend,
+       CAST(sum(CASE WHEN c.ad_id IS NOT NULL THEN p.spend ELSE 0 END) AS DOUBLE)
+         / NULLIF(CAST(sum(p.spend) AS DOUBLE), 0) AS champion_spend_share
+FROM (SELECT month_year, account_id, ad_id, sum(spend) AS spend FROM ad_tbl GROUP BY ALL) p
+LEFT JOIN champ c ON c.month_year = p.month_year AND c.ad_id = p.ad_id
+GROUP BY p.month_year, p.account_id""")
+
 #: Reference statement per report name.
 QUERIES: dict[str, str] = {
+    "champion_spend_share": CHAMPION_SPEND_SHARE_SQL,
     "daily_ad_metrics": DAILY_AD_METRICS_SQL,
     "action_measures": ACTION_MEASURES_SQL,
     "outbound_ctr_daily": OUTBOUND_CTR_DAILY_SQL,
