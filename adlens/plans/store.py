@@ -1,10 +1,18 @@
 """Month-partitioned Parquet tables with keyed upserts.
 
 Each stored table is a Parquet folder partitioned by ``month_year``. Both
-fact keys contain ``date_start``, so a row never changes month. A merge
-reads only the months the batch touches (partition pruning), full-outer
-joins them with the batch on the key, and overwrites just those month
-partitions (dynamic partition overwrite); other months stay byte for byte.
+fact keys contain ``date_start``, so a row never changes partition. A merge
+reads only the partitions the batch touches (partition pruning), full-outer
+joins them with the batch on the key, and overwrites just those partitions
+(dynamic partition overwrite); all others stay byte for byte.
+
+With ``day_partitions`` the two daily fact tables are further split into one
+sub-folder per ``date_start`` inside each month, so a daily run with a
+seven-day lookback rewrites eight days of data instead of the one or two
+whole months they fall in. Choose it when a day of a table fills at least a
+few hundred megabytes of Parquet; below that, day folders only add small
+files. A table keeps the layout it was created with: open it with the same
+setting for its whole life.
 Spark stages the new files and swaps each partition at job commit, after
 every task has read the old files, so overwriting the folder being read is
 safe, and a failed task is simply retried.
@@ -29,14 +37,18 @@ class TableSpec:
     key: list[str]
     #: Columns kept from the stored row on update (set on insert only).
     insert_only: list[str] = field(default_factory=list)
-    #: Columns that order rows inside a month (range partitioning and file sort).
+    #: Columns that order rows inside a partition (range partitioning and file sort).
     sort_within: list[str] = field(default_factory=list)
+    #: Column of the optional day sub-partition inside each month (fact tables only).
+    day_column: str | None = None
 
 
 AD_INSIGHTS = TableSpec("ad_insights", S.AD_INSIGHTS, S.AD_KEY,
-                        insert_only=["id", "created_at"], sort_within=["ad_id", "date_start"])
+                        insert_only=["id", "created_at"], sort_within=["ad_id", "date_start"],
+                        day_column="date_start")
 ACCOUNT_FREQUENCY = TableSpec("account_frequency", S.ACCOUNT_FREQUENCY, S.ACCOUNT_KEY,
-                              insert_only=["id"], sort_within=["account_id", "date_start"])
+                              insert_only=["id"], sort_within=["account_id", "date_start"],
+                              day_column="date_start")
 MONTHLY_SUMMARY = TableSpec("monthly_summary", S.MONTHLY_SUMMARY, S.SUMMARY_KEY,
                             insert_only=["id"], sort_within=[])
 
@@ -53,9 +65,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
 class TableStore:
     """The three stored tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, day_partitions: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.day_partitions = day_partitions
+
+    def partition_by(self, spec: TableSpec) -> list[str]:
+        """Partition columns of a table in this store, outermost first."""
+        day = [spec.day_column] if self.day_partitions and spec.day_column else []
+        return ["month_year", *day]
 
     def path(self, spec: TableSpec) -> str:
         return f"{self.root}/{spec.name}"
@@ -63,14 +81,21 @@ class TableStore:
     def exists(self, spec: TableSpec) -> bool:
         return _exists(self.spark, f"{self.path(spec)}/_SUCCESS") or _exists(self.spark, self.path(spec))
 
-    def read(self, spec: TableSpec, months: list[str] | None = None) -> DataFrame:
-        """The table under its declared schema; a table not written yet reads as empty."""
+    def read(self, spec: TableSpec, months: list[str] | None = None,
+             days: list[dt.date] | None = None) -> DataFrame:
+        """The table under its declared schema; a table not written yet reads as empty.
+
+        ``months`` and ``days`` restrict the read to those partitions (pruned
+        at planning time, so other partitions are never listed or opened).
+        """
         cols = S.names(spec.schema)
         if not self.exists(spec):
             return self.spark.createDataFrame([], spec.schema)
         df = self.spark.read.schema(spec.schema).parquet(self.path(spec))
         if months is not None:
             df = df.filter(F.col("month_year").isin(months))
+        if days is not None:
+            df = df.filter(F.col("date_start").isin(days))
         return df.select(*cols)
 
     def create_missing(self) -> None:
@@ -78,12 +103,16 @@ class TableStore:
         for spec in ALL_TABLES:
             if not self.exists(spec):
                 (self.spark.createDataFrame([], spec.schema).write.mode("overwrite")
-                 .partitionBy("month_year").parquet(self.path(spec)))
+                 .partitionBy(*self.partition_by(spec)).parquet(self.path(spec)))
 
     def months(self, batch: DataFrame) -> list[str]:
         """Distinct months of a batch: one small aggregate, bounded by the calendar."""
         return sorted(r[0] for r in batch.select("month_year").distinct().collect())
 
+    def partitions(self, spec: TableSpec, batch: DataFrame) -> list[tuple]:
+        """Distinct partition values of a batch: one small aggregate, bounded by the calendar."""
+        return sorted(tuple(r) for r in batch.select(*self.partition_by(spec)).distinct().collect())
+
     def merge(self, spec: TableSpec, batch: DataFrame, now: dt.datetime | Column,
               months: list[str] | None = None) -> list[str]:
         """Upsert ``batch`` (one row per key) into the table; returns the touched months.
@@ -95,7 +124,12 @@ class TableStore:
         An empty batch writes nothing.
         """
         cols = S.names(spec.schema)
-        months = self.months(batch) if months is None else months
+        days = None
+        if months is None:
+            touched = self.partitions(spec, batch)
+            months = sorted({t[0] for t in touched})
+            if len(self.partition_by(spec)) > 1:
+                days = sorted({t[1] for t in touched})
         if not months:
             return []
         now_col = now if isinstance(now, Column) else F.lit(now).cast("timestamp")
@@ -103,7 +137,7 @@ class TableStore:
         if "created_at" in cols and "created_at" not in batch.columns:
             new = new.withColumn("created_at", F.col("updated_at"))
         new = new.select(*cols).withColumn("_new", F.lit(True))
-        old = self.read(spec, months).withColumn("_old", F.lit(True))
+        old = self.read(spec, months, days).withColumn("_old", F.lit(True))
         j = old.alias("o").join(new.alias("n"), spec.key, "full_outer")
         out = []
         for c in cols:
@@ -122,14 +156,16 @@ class TableStore:
         return months
 
     def write(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Overwrite the month partitions present in ``rows`` (others untouched).
+        """Overwrite the partitions present in ``rows`` (others untouched).
 
-        Rows are range-partitioned by (month_year, sort columns): a month is
-        split over several tasks and each task writes one or two months, so
-        neither a hot month nor a small batch funnels through one task, and
-        files carry tight min/max statistics on ad and date.
+        Rows are range-partitioned by (partition columns, sort columns): a hot
+        month or day is split over several tasks and each task writes a
+        contiguous run of partitions, so neither a hot partition nor a small
+        batch funnels through one task, and files carry tight min/max
+        statistics on the sort columns.
         """
-        order = ["month_year", *spec.sort_within]
+        parts = self.partition_by(spec)
+        order = [*parts, *[c for c in spec.sort_within if c not in parts]]
         out = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month_year").parquet(self.path(spec)))
+         .partitionBy(*parts).parquet(self.path(spec)))

@@ -210,3 +210,39 @@ def test_account_merge_overwrites_date_stop(spark):
     load("2024-02-11", "6", T0 + dt.timedelta(days=1))
     (r,) = store.read(ACCOUNT_FREQUENCY).collect()
     assert (r.account_id, r.date_stop, r.reach) == ("act_7", dt.date(2024, 2, 11), 6)
+
+
+def _files_by_day(root):
+    import os
+    out = {}
+    for d, _, files in os.walk(root):
+        if "date_start=" in d:
+            out[d.rsplit("date_start=", 1)[1]] = sorted(
+                (f, os.stat(os.path.join(d, f)).st_mtime_ns) for f in files if f.endswith(".parquet"))
+    return out
+
+
+def test_day_partitioned_store_matches_month_store(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from adlens.sources.landed import Landed, accepted_ad_rows
+    from tests.conftest import same_rows
+    landed = Landed.open(spark, sf0001)
+    rows = accepted_ad_rows(landed, dedupe=False)
+    cut = rows.agg(F.max("fetched_at")).first()[0] - dt.timedelta(days=5)
+    first, second = rows.filter(F.col("fetched_at") <= cut), rows.filter(F.col("fetched_at") > cut)
+    by_month = TableStore(spark, tempfile.mkdtemp(prefix="adlens-month-"))
+    by_day = TableStore(spark, tempfile.mkdtemp(prefix="adlens-day-"), day_partitions=True)
+    for store in (by_month, by_day):
+        jobs.load_ad_insights(landed, store, T0, rows=first)
+    before = _files_by_day(by_day.path(AD_INSIGHTS))
+    months_m = jobs.load_ad_insights(landed, by_month, T0, rows=second)
+    months_d = jobs.load_ad_insights(landed, by_day, T0, rows=second)
+    assert months_m == months_d
+    cols = S.names(S.AD_INSIGHTS)
+    assert same_rows(by_day.read(AD_INSIGHTS).collect(), by_month.read(AD_INSIGHTS).collect(), cols)
+    # Days the second batch does not touch keep their files untouched.
+    touched = {str(r[0]) for r in second.select("date_start").distinct().collect()}
+    after = _files_by_day(by_day.path(AD_INSIGHTS))
+    untouched = set(before) - touched
+    assert untouched and all(after[d] == before[d] for d in untouched)
