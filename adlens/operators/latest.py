@@ -44,3 +44,20 @@ def earliest_per_key(df: DataFrame, key: list[str]) -> DataFrame:
     """One row per key: the first in delivery order."""
     w = Window.partitionBy(*key).orderBy(*_order(False))
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+
+
+def latest_rows(df: DataFrame, key: list[str]) -> DataFrame:
+    """One row per key, the last in delivery order, with ``first_fetched_at``, as a window.
+
+    Gives the same rows as :func:`latest_with_first_seen`, but keeps every
+    column a plain column of the winning row instead of a field packed into
+    a struct. Catalyst can then prune what a reader never uses: the values
+    (and the per-row work behind them) are not computed or scanned, and when
+    ``first_fetched_at`` is unused its window disappears too. The ``= 1``
+    filter on ``row_number`` is planned with a partial per-group limit
+    before the shuffle, as an aggregate would be.
+    """
+    first = F.min("fetched_at").over(Window.partitionBy(*key))
+    w = Window.partitionBy(*key).orderBy(*_order(True))
+    return (df.withColumn("first_fetched_at", first).withColumn("_rank", F.row_number().over(w))
+            .filter(F.col("_rank") == 1).drop("_rank"))

@@ -18,7 +18,7 @@ from adlens import schemas as S
 from adlens.functions.creators import roster_pairs
 from adlens.functions.numbers import month_key, stable_id
 from adlens.operators.daily import normalized_account_rows, stored_ad_metrics
-from adlens.operators.latest import latest_with_first_seen
+from adlens.operators.latest import latest_rows, latest_with_first_seen
 from adlens.operators.monthly import summary_rows
 from adlens.plans.store import (ACCOUNT_FREQUENCY, AD_INSIGHTS, MONTHLY_SUMMARY,
                                 TableStore)
@@ -70,9 +70,17 @@ def account_batch(rows: DataFrame) -> DataFrame:
 
 
 def ad_table(landed: Landed, rows: DataFrame | None = None) -> DataFrame:
-    """The daily ad table a fresh load would store, as a lazy DataFrame."""
+    """The daily ad table a fresh load would store, as a lazy DataFrame.
+
+    Same rows as :func:`ad_batch`, reduced with a window instead of an
+    aggregate so that reports reading a few columns compute only those.
+    """
     rows = accepted_ad_rows(landed, dedupe=False) if rows is None else rows
-    return ad_batch(rows, roster_pairs(landed.creator_roster)).select(*S.names(S.AD_INSIGHTS))
+    latest = latest_rows(ad_day_values(rows, roster_pairs(landed.creator_roster)), S.AD_KEY)
+    return latest.select(
+        stable_id("ad_id", "date_start", "date_stop").alias("id"),
+        *AD_VALUE_COLUMNS[:9], month_key("date_start").alias("month_year"), *AD_VALUE_COLUMNS[9:],
+        F.col("first_fetched_at").alias("created_at"), F.col("fetched_at").alias("updated_at"))
 
 
 def account_table(landed: Landed, rows: DataFrame | None = None) -> DataFrame:
