@@ -30,6 +30,7 @@ from adlens.functions.numbers import decimal_text, month_key
 from adlens.operators.daily import action_measures
 from adlens.plans.store import TableSpec, TableStore
 from adlens.sources.landed import typed_dates
+from adlens.streaming.tables import ROCKSDB_STATE_STORE, use_state_store
 
 OUTPUT = T.StructType([
     T.StructField("month_year", T.StringType()),
@@ -100,7 +101,8 @@ def _track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> It
 
 
 def first_seen_stream(rows: DataFrame, fetch_runs: DataFrame, out_path: str, checkpoint: str,
-                      trigger: str = "available_now") -> StreamingQuery:
+                      trigger: str = "available_now",
+                      state_store: str | None = ROCKSDB_STATE_STORE) -> StreamingQuery:
     """Start the stream maintaining the first-seen table and appending alerts for new champions.
 
     ``out_path/first_seen`` (month-partitioned) holds one row per ad-month
@@ -128,6 +130,7 @@ def first_seen_stream(rows: DataFrame, fetch_runs: DataFrame, out_path: str, che
         finally:
             b.unpersist()
 
+    use_state_store(spark, state_store)
     w = (tracked.writeStream.outputMode("update").foreachBatch(publish)
          .option("checkpointLocation", checkpoint).queryName("champion_first_seen"))
     w = w.trigger(availableNow=True) if trigger == "available_now" else w.trigger(processingTime=trigger)
