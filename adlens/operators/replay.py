@@ -22,9 +22,17 @@ VALUE_COLUMNS = ["ad_name", "adset_id", "adset_name", "campaign_id", "campaign_n
 
 
 def fetch_winners(values: DataFrame) -> DataFrame:
-    """Per (key, fetch): the fetch's last row by (page, pos). Needs ``started_at`` on each row."""
-    w = Window.partitionBy(*S.AD_KEY, "fetch_id").orderBy(F.col("page").desc(), F.col("pos").desc())
-    return values.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
+    """Per (key, fetch): the fetch's last row by (page, pos). Needs ``started_at`` on each row.
+
+    Rows are ordered per key by (started_at, fetch_id, page, pos), so each
+    fetch's rows are contiguous and its winner is the row after which the
+    fetch changes. Later per-key windows in the same order reuse this
+    partitioning and sort instead of shuffling again.
+    """
+    w = Window.partitionBy(*S.AD_KEY).orderBy("started_at", "fetch_id", "page", "pos")
+    nxt = F.lead("fetch_id").over(w)
+    return (values.withColumn("_last", nxt.isNull() | (nxt != F.col("fetch_id")))
+            .filter(F.col("_last")).drop("_last"))
 
 
 def backfill_impact(values: DataFrame, backfills: DataFrame) -> DataFrame:
@@ -32,6 +40,8 @@ def backfill_impact(values: DataFrame, backfills: DataFrame) -> DataFrame:
 
     ``values`` are stored per-row values with ``started_at`` and ``month_year``;
     ``backfills`` lists (fetch_id, account_id) of the fetches to report.
+    One shuffle on the report key serves both the per-fetch winner and the
+    previous fetch's value (``lag``).
     """
     win = fetch_winners(values)
     w = Window.partitionBy(*S.AD_KEY).orderBy("started_at", "fetch_id")
