@@ -96,6 +96,18 @@ def landing_clock(landed: Landed) -> dt.datetime:
     return max([t for t in (a, b) if t is not None], default=utc_now())
 
 
+def store_clock(store: TableStore) -> dt.datetime:
+    """Latest delivery time among the stored daily rows.
+
+    A stored row's ``updated_at`` is its winning delivery time, and the
+    latest accepted delivery always wins its key, so after a full load this
+    equals :func:`landing_clock` while reading one column of the stored
+    tables instead of scanning the landing again.
+    """
+    ts = [store.read(spec).agg(F.max("updated_at")).first()[0] for spec in (AD_INSIGHTS, ACCOUNT_FREQUENCY)]
+    return max([t for t in ts if t is not None], default=utc_now())
+
+
 def load_ad_insights(landed: Landed, store: TableStore, now: dt.datetime | None = None,
                      rows: DataFrame | None = None) -> list[str]:
     """Merge the latest accepted delivery of every ad-day into the ad table; returns touched months."""

@@ -63,12 +63,12 @@ def _loaded_store(spark: SparkSession, landed: Landed, purpose: str) -> TableSto
 def refresh_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
     """Load both daily tables, refresh the summary over all months, read it back.
 
-    The refresh clock is the landing's last delivery time, so a replay of the
-    same landing gives the same rows.
+    The refresh clock is the landing's last delivery time (read back from the
+    loaded tables), so a replay of the same landing gives the same rows.
     """
     landed = _open(spark, root)
     store = _loaded_store(spark, landed, "summary")
-    jobs.refresh_monthly_summary(store, jobs.landing_clock(landed))
+    jobs.refresh_monthly_summary(store, jobs.store_clock(store))
     return store.read(MONTHLY_SUMMARY)
 
 
@@ -79,7 +79,7 @@ def table_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     store.create_missing()
     jobs.load_ad_insights(landed, store)
     jobs.load_account_frequency(landed, store)
-    jobs.refresh_monthly_summary(store, jobs.landing_clock(landed))
+    jobs.refresh_monthly_summary(store, jobs.store_clock(store))
     parts = [store.read(spec).groupBy("month_year").agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(spec.name).alias("table_name"), "month_year", "row_count")
              for spec in (AD_INSIGHTS, ACCOUNT_FREQUENCY, MONTHLY_SUMMARY)]
@@ -145,7 +145,7 @@ def summary_for_month(spark: SparkSession, root: str, as_of: dt.date | None = No
     landed = _open(spark, root)
     as_of = as_of or latest_report_date(landed)
     store = _loaded_store(spark, landed, "summary_for_month")
-    jobs.refresh_monthly_summary(store, jobs.landing_clock(landed), months=[as_of.strftime("%Y-%m")])
+    jobs.refresh_monthly_summary(store, jobs.store_clock(store), months=[as_of.strftime("%Y-%m")])
     return store.read(MONTHLY_SUMMARY).filter(F.col("month_year") == as_of.strftime("%Y-%m"))
 
 
