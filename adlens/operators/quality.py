@@ -135,13 +135,16 @@ STORED_LIMITS = [("spend", "decimal(12,2)"), ("purchase_value", "decimal(12,2)")
 RULES = ["null_key", "bad_date", "bad_integer", "bad_decimal", "overflow"]
 
 
-def conform_rules(df: DataFrame) -> DataFrame:
+def conform_rules(df: DataFrame, identity: list[str] | None = None) -> DataFrame:
     """Count accepted rows breaking each storage rule; all five rules always listed.
 
     ``df`` holds, per accepted row, ``ad_id``, the landed text of the dates
     and counters as ``t_date_start``, ``t_date_stop``, ``t_impressions``,
     ``t_clicks``, ``t_spend``, and the tolerant (null-on-failure), unrounded
-    daily metrics as ``m_<column>``.
+    daily metrics as ``m_<column>``. With ``identity``, rows sharing those
+    columns are verbatim copies and count once: the copies are dropped after
+    the per-row checks, so the shuffle carries the identity and five flags
+    rather than the whole landed row.
     """
     def bad_text(c: str, pattern: str) -> Column:
         v = F.col(c)
@@ -159,7 +162,9 @@ def conform_rules(df: DataFrame) -> DataFrame:
         (bad_date("t_date_start") | bad_date("t_date_stop")).alias("bad_date"),
         (bad_text("t_impressions", INTEGER_TEXT) | bad_text("t_clicks", INTEGER_TEXT)).alias("bad_integer"),
         bad_text("t_spend", DECIMAL_TEXT).alias("bad_decimal"),
-        overflow.alias("overflow"))
+        overflow.alias("overflow"), *(identity or []))
+    if identity:
+        flags = flags.dropDuplicates(identity)
     counts = flags.agg(*[F.sum(F.col(r).cast("bigint")).alias(r) for r in RULES])
     stack = ", ".join(f"'{r}', coalesce({r}, 0L)" for r in RULES)
     return counts.selectExpr(f"stack({len(RULES)}, {stack}) as (rule, violating_rows)")

@@ -107,15 +107,17 @@ def recover_failed_fetches(spark: SparkSession, root: str) -> DataFrame:
 def conform_schema(spark: SparkSession, root: str) -> DataFrame:
     """Storage-rule violations among accepted ad rows (the load commits only when all are 0)."""
     landed = _open(spark, root)
-    rows = accepted(landed.ad_reports, landed.fetch_runs, dedupe=True)
+    rows = accepted(landed.ad_reports, landed.fetch_runs, dedupe=False)
     text = rows.select(*[F.col(c) for c in S.names(S.AD_REPORTS)],
                        *[F.col(c).alias(f"t_{c}") for c in ("date_start", "date_stop", "impressions", "clicks",
                                                             "spend")])
     m = raw_ad_metrics(text, roster_pairs(landed.creator_roster), tolerant=True)
     measured = ["spend", "purchase_value", "cpa", "cost_per_hook", "cvr", "roas", "hook_rate", "hold_rate",
                 "outbound_ctr", "purchases"]
-    return Q.conform_rules(m.select("ad_id", "t_date_start", "t_date_stop", "t_impressions", "t_clicks", "t_spend",
-                                    *[F.col(c).alias(f"m_{c}") for c in measured]))
+    return Q.conform_rules(m.select("fetch_id", "page", "pos", "ad_id", "t_date_start", "t_date_stop",
+                                    "t_impressions", "t_clicks", "t_spend",
+                                    *[F.col(c).alias(f"m_{c}") for c in measured]),
+                           identity=["fetch_id", "page", "pos"])
 
 
 def audit_columns(spark: SparkSession, root: str) -> DataFrame:
