@@ -29,7 +29,8 @@ BLOCK = 4096
 #: A segment is closed at the first document end after so many tokens.
 SEGMENT_TOKENS = 1 << 18
 
-SEGMENT_SCHEMA = ("part int, segment int, doc_ids array<bigint>, doc_tokens array<bigint>, "
+#: ``before`` is the number of tokens that the writing task stored before the segment.
+SEGMENT_SCHEMA = ("part int, before bigint, doc_ids array<bigint>, doc_tokens array<bigint>, "
                   "n_tokens bigint, codes binary")
 
 
@@ -95,7 +96,7 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None
         from pyspark import TaskContext
 
         encode, part = encoder(tokenizer, end_id).encode, TaskContext.get().partitionId()
-        ids, counts, codes, size, number = [], [], [], 0, 0
+        ids, counts, codes, size, before = [], [], [], 0, 0
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 found = encode(text.as_py())
@@ -104,17 +105,17 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None
                 codes.append(found)
                 size += counts[-1]
                 if size >= SEGMENT_TOKENS:
-                    yield segment(part, number, ids, counts, codes)
-                    ids, counts, codes, size, number = [], [], [], 0, number + 1
+                    yield segment(part, before, ids, counts, codes)
+                    ids, counts, codes, size, before = [], [], [], 0, before + size
         if ids:
-            yield segment(part, number, ids, counts, codes)
+            yield segment(part, before, ids, counts, codes)
 
-    def segment(part: int, number: int, ids: list, counts: list, codes: list) -> pa.RecordBatch:
+    def segment(part: int, before: int, ids: list, counts: list, codes: list) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([
-            pa.array([part], pa.int32()), pa.array([number], pa.int32()), pa.array([ids], pa.list_(pa.int64())),
+            pa.array([part], pa.int32()), pa.array([before], pa.int64()), pa.array([ids], pa.list_(pa.int64())),
             pa.array([counts], pa.list_(pa.int64())), pa.array([sum(counts)], pa.int64()),
             pa.array([encode_levels(np.frombuffer(b"".join(codes), "<u4"))], pa.binary())],
-            names=["part", "segment", "doc_ids", "doc_tokens", "n_tokens", "codes"])
+            names=["part", "before", "doc_ids", "doc_tokens", "n_tokens", "codes"])
 
     order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
     (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).repartitionByRange(*order)
@@ -122,14 +123,10 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None
      .write.option("compression", "zstd").parquet(path))
 
 
-def segment_starts(store: DataFrame) -> DataFrame:
-    """``part``, ``segment`` and ``start``: the number of tokens in the store before each segment."""
-    sizes = store.select("part", "segment", "n_tokens")
-    parts = sizes.groupBy("part").agg(F.sum("n_tokens").alias("n"))
-    before_part = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
-    within = F.sum("n_tokens").over(Window.partitionBy("part").orderBy("segment")) - F.col("n_tokens")
-    return (sizes.withColumn("within", within).join(before_part, "part")
-            .select("part", "segment", (F.col("before") + F.col("within")).alias("start")))
+def part_starts(store: DataFrame) -> DataFrame:
+    """``part`` and ``start``: the number of tokens in the store before each writing task's segments."""
+    parts = store.groupBy("part").agg(F.sum("n_tokens").alias("n"))
+    return parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("start"))
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
@@ -148,5 +145,7 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
                     names=["doc_id", "start", "n_tokens", "ids"])
 
     store = spark.read.schema(SEGMENT_SCHEMA).parquet(path)
-    return store.join(segment_starts(store), ["part", "segment"]).drop("part", "segment", "n_tokens").mapInArrow(
+    # There is one row for each task of the job that wrote the store.
+    placed = store.join(F.broadcast(part_starts(store)), "part").withColumn("start", F.col("start") + F.col("before"))
+    return placed.select("doc_ids", "doc_tokens", "codes", "start").mapInArrow(
         documents, "doc_id bigint, start bigint, n_tokens bigint, ids binary")

@@ -32,6 +32,7 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        self.merge = self.tokenizer.model.tokenize
         self.end = array("I", [end_id]).tobytes()
         self.known: dict[str, bytes] = {"": b""}
 
@@ -43,10 +44,13 @@ class WordEncoder:
             self.known, new = {"": b""}, set(words) - {""}
         if not new:
             return b"".join(map(self.known.__getitem__, words)) + self.end
-        ids = self._encode_words(new)
-        self.known.update((w, ids[w]) for w in new if len(w) <= CACHED_LENGTH)
-        known = self.known
-        return b"".join([known[w] if w in known else ids[w] for w in words]) + self.end
+        known, ids = self.known, self._encode_words(new)
+        known.update(ids)
+        found = b"".join(map(known.__getitem__, words)) + self.end
+        for word in ids:
+            if len(word) > CACHED_LENGTH:
+                del known[word]
+        return found
 
     def _encode_words(self, words: set[str]) -> dict[str, bytes]:
         known, ids, marked, other = self.known, {}, [], []
@@ -58,11 +62,11 @@ class WordEncoder:
                     continue
             elif stem.islower():  # one run of plain letters needs no normalising and no splitting
                 if stem not in known and stem not in ids:
-                    ids[stem] = array("I", [t.id for t in self.tokenizer.model.tokenize(stem)]).tobytes()
+                    ids[stem] = array("I", [t.id for t in self.merge(stem)]).tobytes()
             else:
                 lowered = stem.lower()
                 if lowered not in known and lowered not in ids:
-                    ids[lowered] = array("I", [t.id for t in self.tokenizer.model.tokenize(lowered)]).tobytes()
+                    ids[lowered] = array("I", [t.id for t in self.merge(lowered)]).tobytes()
                 ids[stem] = known.get(lowered) or ids[lowered]
             if stem is not word:
                 marked.append(word)
