@@ -19,7 +19,7 @@ CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 WINDOW = 5
 
 #: Measures and the least spread each is given, so that a group without variation keeps some tolerance.
-MEASURES = {"symbol_share": 0.01, "capital_share": 0.05, "repeat_share": 0.02, "word_length": 1.0}
+MEASURES = {"symbol_share": 0.01, "capital_share": 0.05, "repeat_share": 0.04, "word_length": 1.0}
 #: A document fails beyond the upper quartile plus so many spreads (median to upper quartile).
 FENCE = 5.0
 #: Groups with fewer documents use the thresholds of the next larger group.
