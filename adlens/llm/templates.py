@@ -36,47 +36,56 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 NUMBER, NAME, UNIT = (np.uint64(xxhash.xxh64_intdigest(s)) for s in ("<number>", "<name>", "<unit>"))
 
 
-class Canonicaliser:
-    """Template codes of words, remembered from text to text."""
+#: Marks of a word: it has letters or digits, fills a slot, is capitalised, ends a sentence.
+BARE, SLOT, TITLED, ENDS = 1, 2, 4, 8
+#: Words remembered before a worker starts afresh.
+KNOWN_WORDS = 1 << 19
 
-    def __init__(self):
-        self.known: dict[str, int] = {}
-        self.clear()
 
-    def clear(self) -> None:
-        self.known.clear()
-        self.codes, self.flags, self.plain = [], [], []
+class Canonicaliser(dict):
+    """Maps words to places in arrays of their template codes and marks, and remembers them from text to text."""
+
+    def __init__(self):
+        super().__init__()
+        self.codes, self.marks, self.plain = np.zeros(KNOWN_WORDS, np.uint64), np.zeros(KNOWN_WORDS, np.uint8), []
 
-    def add(self, word: str) -> int:
-        bare = MARKS.sub("", word)
+    def __missing__(self, word: str) -> int:
+        place, bare = len(self.plain), MARKS.sub("", word)
         lowered = bare.lower()
-        code = np.uint64(xxhash.xxh64_intdigest(lowered.encode("utf-8", "surrogatepass")))
-        slot = 0
-        if any(c.isdigit() for c in bare):
-            code, slot = NUMBER, 1
-        elif lowered in UNITS:
-            code, slot = UNIT, 1
-        titled = slot == 0 and len(bare) > 1 and bare[0].isupper() and bare[1:].islower()
+        if place == len(self.codes):
+            self.codes, self.marks = np.resize(self.codes, 2 * place), np.resize(self.marks, 2 * place)
+        slot = NUMBER if any(map(str.isdigit, bare)) else UNIT if lowered in UNITS else None
+        self.codes[place] = xxhash.xxh64_intdigest(lowered.encode("utf-8", "surrogatepass")) if slot is None else slot
+        titled = slot is None and len(bare) > 1 and bare[0].isupper() and bare[1:].islower()
         ends = word.rstrip("\"')]»”").endswith((".", "!", "?", ":"))
-        self.known[word] = i = len(self.codes)
-        self.codes.append(code)
-        self.flags.append((bool(bare), slot, titled, ends))
+        self.marks[place] = BARE * bool(bare) | SLOT * (slot is not None) | TITLED * titled | ENDS * ends
         self.plain.append(lowered)
-        return i
+        self[word] = place
+        return place
 
-    def template(self, text: str | None) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    def template(self, text: str | None) -> tuple[np.ndarray, np.ndarray, Plain]:
         """Codes, slot marks and plain words. A capitalised word is a name unless it begins a sentence."""
-        if len(self.codes) > 500_000:
+        if len(self.plain) > KNOWN_WORDS:
+            self.__init__()
             self.clear()
-        known = self.known
-        at = np.array([known[w] if w in known else self.add(w) for w in (text or "").split()], dtype=np.int64)
-        codes = np.array([self.codes[i] for i in at], dtype=np.uint64)
-        flags = np.array([self.flags[i] for i in at], dtype=bool).reshape(-1, 4)
-        at, codes, flags = at[flags[:, 0]], codes[flags[:, 0]], flags[flags[:, 0]]
-        starts = np.r_[True, flags[:-1, 3]][:len(at)]
-        names = flags[:, 2] & ~starts
-        codes[names] = NAME
-        return codes, flags[:, 1] | names, [self.plain[i] for i in at]
+        places = np.array(list(map(self.__getitem__, (text or "").split())), dtype=np.int64)
+        marks = self.marks[places]
+        places, marks = places[marks & BARE > 0], marks[marks & BARE > 0]
+        codes, slots = self.codes[places], marks & SLOT > 0
+        names = np.flatnonzero(marks[1:] & TITLED > 0) + 1
+        names = names[marks[names - 1] & ENDS == 0]
+        codes[names], slots[names] = NAME, True
+        return codes, slots, Plain(self.plain, places)
+
+
+class Plain:
+    """The plain words of a text, looked up only where they are asked for."""
+
+    def __init__(self, words: list[str], places: np.ndarray):
+        self.words, self.places = words, places
+
+    def __getitem__(self, i: int) -> str:
+        return self.words[self.places[i]]
 
 
 def window_hashes(codes: np.ndarray, size: int) -> np.ndarray:
@@ -95,8 +104,8 @@ def windows_of(template: tuple, size: int, wanted: np.ndarray | None = None) ->
     hashes = window_hashes(codes, size)
     if not len(hashes):
         return []
-    filled = np.convolve(slots, np.ones(size, int), "valid")
-    good = 2 * filled < size
+    before = np.r_[0, np.cumsum(slots)]
+    good = 2 * (before[size:] - before[:-size]) < size
     if wanted is not None:
         bit = hashes & np.uint64(FILTER_BITS - 1)
         good &= (wanted[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
