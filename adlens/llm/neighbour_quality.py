@@ -103,16 +103,16 @@ def train(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0,
 
     @F.pandas_udf("binary")
     def counted(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: np.minimum(term_counts(t), 2 ** 31 - 1).astype("<u4").tobytes())
+        return texts.map(lambda t: np.minimum(term_counts(t), 65535).astype("<u2").tobytes())
 
     rows = (docs.select("doc_id", "text").where("text is not null").join(F.broadcast(sample), "doc_id")
             .groupBy("doc_id").agg(F.max("text").alias("text"), F.min("quality").alias("quality"))
             .select("doc_id", counted("text").alias("counts"), "quality").orderBy("doc_id").toLocalIterator())
     counts, good = [], []
     for r in rows:
-        counts.append(np.frombuffer(r["counts"], "<u4"))
+        counts.append(np.frombuffer(r["counts"], "<u2"))
         good.append(r["quality"])
-    return fit(np.stack(counts) if counts else np.zeros((0, N_TERMS), np.uint32), np.array(good))
+    return fit(np.stack(counts) if counts else np.zeros((0, N_TERMS), np.uint16), np.array(good))
 
 
 def quality(text: Column, model: LatentVoters) -> Column:

@@ -10,14 +10,16 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.llm.common import fold
+from adlens.llm.common import fold, stored
 
 #: At most so many labelled documents are fitted.
 TRAINING_DOCUMENTS = 8000
@@ -69,26 +71,41 @@ class SentenceModel:
         return {"score": max(0.0, -math.expm1(clean)), "sentences": blamed}
 
 
-def fit(texts: list[str | None], labels: list[int], steps: int = 300, shrink: float = 2e-3) -> SentenceModel:
-    """Fit sentence weights to document labels by gradient ascent on the noisy-or likelihood."""
-    documents = [[set(WORD.findall(s)) for s in SENTENCE.findall((t or "").lower())] for t in texts]
-    seen = {True: Counter(), False: Counter()}
-    for sentences, label in zip(documents, labels):
-        seen[bool(label)].update({t for w in set().union(*sentences) for t in terms(w)})
-    toxic = sum(map(bool, labels))
-    rate = (len(labels) - toxic + 1) / max(toxic, 1)
-    chosen = {t: i for i, t in enumerate(sorted(
-        t for t, n in seen[True].items() if n >= LEAST_TOXIC and n * rate >= LEAST_LIFT * (seen[False][t] + 0.5)))}
-    if not chosen:
+def sentence_words(text: str | None) -> list[set[str]]:
+    return [set(WORD.findall(s)) for s in SENTENCE.findall((text or "").lower())]
+
+
+def telling_terms(sample: DataFrame) -> list[str]:
+    """Terms that are clearly more frequent in the toxic documents of ``sample`` (text, toxic)."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen = {False: Counter(), True: Counter()}
+            for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
+                seen[toxic > 0].update({t for w in set().union(*sentence_words(text.as_py())) for t in terms(w)})
+            both = list(seen[False].keys() | seen[True].keys())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(both, pa.string()), *(pa.array([seen[kind][t] for t in both], pa.int64()) for kind in (True, False))],
+                names=["term", "toxic", "clean"])
+
+    n = sample.agg(F.count_if(F.col("toxic") > 0).alias("toxic"), F.count_if(F.col("toxic") <= 0).alias("clean")).first()
+    lift = (n["clean"] + 1) / max(n["toxic"], 1)
+    rows = (sample.mapInArrow(count, "term string, toxic long, clean long").groupBy("term")
+            .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where(F.col("toxic") >= LEAST_TOXIC)
+            .where(F.col("toxic") * lift >= LEAST_LIFT * (F.col("clean") + 0.5)).select("term").collect())
+    return sorted(r["term"] for r in rows)
+
+
+def fit(chosen: list[str], evidence: list[list[list[int]]], labels: list[int], steps: int = 300,
+        shrink: float = 2e-4) -> SentenceModel:
+    """Fit term weights to document labels by gradient ascent on the noisy-or likelihood.
+
+    ``evidence`` has, for each document, the places in ``chosen`` of the terms of every sentence that has any.
+    """
+    sentences = [(d, s) for d, found in enumerate(evidence) for s in found]
+    if not sentences:
         return SentenceModel()
-    term, at, owner = [], [], []
-    for d, sentences in enumerate(documents):
-        for words in sentences:
-            if own := [chosen[t] for w in words for t in terms(w) if t in chosen]:
-                term += own
-                at += [len(owner)] * len(own)
-                owner.append(d)
-    term, at, owner, y = np.array(term), np.array(at), np.array(owner), np.array(labels, dtype=float)
+    owner, y = np.array([d for d, _ in sentences]), np.array(labels, dtype=float)
+    term, at = np.concatenate([s for _, s in sentences]), np.repeat(np.arange(len(owner)), [len(s) for _, s in sentences])
     # The last parameter is the bias.
     theta, mean, spread = np.r_[np.zeros(len(chosen)), -2.0], np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1)
     for step in range(1, steps + 1):
@@ -96,10 +113,10 @@ def fit(texts: list[str | None], labels: list[int], steps: int = 300, shrink: fl
         p = 1 / (1 + np.exp(-z))
         document = -np.expm1(np.bincount(owner, -np.logaddexp(0, z), len(y)))
         slope = p * (y[owner] - document[owner]) / np.maximum(document[owner], 1e-9)
-        gradient = np.r_[np.bincount(term, slope[at], len(chosen)), slope.sum()] / len(y) - shrink / 10 * np.r_[theta[:-1], 0]
+        gradient = np.r_[np.bincount(term, slope[at], len(chosen)), slope.sum()] / len(y) - shrink * np.r_[theta[:-1], 0]
         mean, spread = 0.9 * mean + 0.1 * gradient, 0.99 * spread + 0.01 * gradient ** 2
         theta = theta + 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-8)
-    return SentenceModel({t: float(theta[i]) for t, i in chosen.items()}, float(theta[-1]))
+    return SentenceModel(dict(zip(chosen, theta.tolist())), float(theta[-1]))
 
 
 def train(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2,
@@ -108,18 +125,32 @@ def train(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2,
 
     The rows of ``labels`` (doc_id, toxic) are drawn by a hash of their id. Null
     ids, labels and texts are left out; without labels the model finds nothing.
+    Texts stay on the workers, which send the driver only what the telling terms
+    have in them.
     """
-    sample = (labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & (fold(F.col("doc_id"), folds) != held_out))
-              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    rows = (docs.select("doc_id", "text").where("text is not null").join(F.broadcast(sample), "doc_id")
-            .groupBy("doc_id").agg(F.max("text").alias("text"), F.max("toxic").alias("toxic")).orderBy("doc_id").collect())
-    return fit([r["text"] for r in rows], [int(r["toxic"]) for r in rows])
+    drawn = (labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & (fold(F.col("doc_id"), folds) != held_out))
+             .groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    sample = stored(docs.select("doc_id", "text").where("text is not null").join(F.broadcast(drawn), "doc_id")
+                    .groupBy("doc_id").agg(F.max("text").alias("text"), F.max("toxic").cast("int").alias("toxic")), "toxicity-sample")
+    chosen = telling_terms(sample)
+    places = {t: i for i, t in enumerate(chosen)}
+
+    @F.pandas_udf("array<array<int>>")
+    def evidence(texts: pd.Series) -> pd.Series:
+        found = ([[places[t] for w in words for t in terms(w) if t in places] for words in sentence_words(text)] for text in texts)
+        return pd.Series([[s for s in sentences if s] for sentences in found])
+
+    rows = sample.select("doc_id", "toxic", evidence("text").alias("evidence")).orderBy("doc_id").collect()
+    return fit(chosen, [r["evidence"] for r in rows], [r["toxic"] for r in rows])
 
 
 def toxicity(text: Column, model: SentenceModel) -> Column:
     """Score and offending sentences of a text column; null and empty texts score zero."""
-    @F.pandas_udf(VERDICT_TYPE)
-    def judge(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([model.verdict(t) for t in texts], columns=["score", "sentences"])
+    sentences = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "score": pa.float64()}))
+    kind = pa.struct({"score": pa.float64(), "sentences": sentences})
+
+    @F.arrow_udf(VERDICT_TYPE)
+    def judge(texts: pa.Array) -> pa.Array:
+        return pa.array((model.verdict(t.as_py()) for t in texts), kind)
 
     return judge(text)
