@@ -11,17 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A roster is configuration, not data: refuse one that is not small enough
-#: to inline as literals in the tagging expression.
-MAX_ROSTER_TOKENS = 2000
-
 
 def roster_pairs(roster: DataFrame) -> list[tuple[str, str]]:
-    """(token, creator) pairs in roster order, read from a roster table."""
-    rows = (roster.select("roster_pos", "token", "creator")
-            .orderBy("roster_pos").limit(MAX_ROSTER_TOKENS + 1).collect())
-    if len(rows) > MAX_ROSTER_TOKENS:
-        raise ValueError(f"creator roster has more than {MAX_ROSTER_TOKENS} tokens")
+    """(token, creator) pairs in roster order, read from a roster table.
+
+    The roster is configuration that people maintain by hand: it does not grow with the reports.
+    """
+    rows = roster.select("roster_pos", "token", "creator").orderBy("roster_pos").collect()
     return [(r["token"], r["creator"]) for r in rows]
 
 

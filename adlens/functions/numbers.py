@@ -17,6 +17,18 @@ def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: What counts as readable text of each kind; loads refuse anything else.
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INTEGER_TEXT = r"^-?[0-9]+$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+
+
+def checked(c: Column, pattern: str) -> Column:
+    """``c`` where it is null or matches ``pattern``; any other text fails the job."""
+    bad = F.raise_error(F.concat(F.lit("unreadable text in a report: "), c)).cast("string")
+    return F.when(c.isNull() | c.rlike(pattern), c).otherwise(bad)
+
+
 def cast(c: Column, dtype: str, tolerant: bool = False) -> Column:
     """ANSI cast (bad values fail the job), or a null-on-failure cast when ``tolerant``."""
     return c.try_cast(dtype) if tolerant else c.cast(dtype)
@@ -24,12 +36,14 @@ def cast(c: Column, dtype: str, tolerant: bool = False) -> Column:
 
 def count_text(c, dtype: str = "bigint", tolerant: bool = False) -> Column:
     """Integer text as a number; null or empty text is 0, bad text fails (ANSI)."""
-    return cast(F.coalesce(F.nullif(_c(c), F.lit("")), F.lit("0")), dtype, tolerant)
+    text = F.coalesce(F.nullif(_c(c), F.lit("")), F.lit("0"))
+    return cast(text if tolerant else checked(text, INTEGER_TEXT), dtype, tolerant)
 
 
 def decimal_text(c, tolerant: bool = False) -> Column:
     """Decimal text as a double; null or empty text is 0, bad text fails (ANSI)."""
-    return cast(F.coalesce(F.nullif(_c(c), F.lit("")), F.lit("0")), "double", tolerant)
+    text = F.coalesce(F.nullif(_c(c), F.lit("")), F.lit("0"))
+    return cast(text if tolerant else checked(text, DECIMAL_TEXT), "double", tolerant)
 
 
 def round_exact(x, places: int) -> Column:

@@ -76,7 +76,8 @@ def _group_performance(ads: DataFrame, dims: list[str], sums: list[str]) -> Data
     per_ad = ads.groupBy("month_year", *dims, "ad_id").agg(*[F.sum(c).alias(c) for c in sums])
     flagged = _with_champions(per_ad, ads)
     return flagged.groupBy("month_year", *dims).agg(
-        F.count(F.lit(1)).alias("ads"), *[F.sum(c).alias(c) for c in sums],
+        F.count(F.lit(1)).alias("ads"),
+        *[F.sum(c).cast("decimal(22,2)" if c in ("spend", "purchase_value") else "bigint").alias(c) for c in sums],
         F.count(F.when(F.col("champion"), F.lit(1))).alias("champion_ads"))
 
 
@@ -146,8 +147,8 @@ def rolling_7day_roas(ads: DataFrame, days: int = 7) -> DataFrame:
     daily = ads.groupBy("ad_id", "date_start").agg(F.sum("spend").alias("_s"), F.sum("purchase_value").alias("_v"))
     w = (Window.partitionBy("ad_id").orderBy(F.unix_date("date_start"))
          .rangeBetween(-(days - 1), Window.currentRow))
-    out = daily.select("ad_id", "date_start", F.sum("_s").over(w).alias("spend_7d"),
-                       F.sum("_v").over(w).alias("value_7d"))
+    out = daily.select("ad_id", "date_start", F.sum("_s").over(w).cast("decimal(22,2)").alias("spend_7d"),
+                       F.sum("_v").over(w).cast("decimal(22,2)").alias("value_7d"))
     return out.withColumn("roas_7d", double_ratio("value_7d", "spend_7d"))
 
 

@@ -99,7 +99,8 @@ def first_week_features(ads: DataFrame, week_days: int = 7) -> DataFrame:
 def champion_predictions(ads: DataFrame, test_months: int = 3, threshold: float = 0.5) -> DataFrame:
     """Fit a logistic regression on earlier months' ad-months, score every ad-month.
 
-    The last ``test_months`` calendar months with data are held out of the
+    The last ``test_months`` calendar months with data, but never the first
+    month, are held out of the
     fit (split = 'test'); their predictions measure out-of-sample accuracy.
     Ad-months with no rows in their first week have nothing to predict from
     and are left out. The feature table (one row per ad-month) is
@@ -112,8 +113,8 @@ def champion_predictions(ads: DataFrame, test_months: int = 3, threshold: float
     checkpoint_root(ads.sparkSession)
     feats = first_week_features(ads).checkpoint(eager=True)
     months = sorted(r[0] for r in feats.select("month_year").distinct().collect())
-    held = set(months[-test_months:]) if len(months) > test_months else set()
-    data = feats.withColumn("split", F.when(F.col("month_year").isin(sorted(held)), "test").otherwise("train"))
+    held = months[-min(test_months, len(months) - 1):] if len(months) > 1 else []
+    data = feats.withColumn("split", F.when(F.col("month_year").isin(held), "test").otherwise("train"))
     data = VectorAssembler(inputCols=FEATURES, outputCol="_raw").transform(data)
     train = data.filter(F.col("split") == "train")
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True).fit(train)

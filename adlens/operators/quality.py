@@ -11,15 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens import schemas as S
-from adlens.functions.numbers import utc_date
+from adlens.functions.numbers import DATE_TEXT, DECIMAL_TEXT, INTEGER_TEXT, utc_date
 
 AD_REPORT_COLUMNS = [f.name for f in S.AD_REPORTS.fields]
 AD_FIELD_COLUMNS = [f.name for f in S.AD_REPORT_FIELDS]
 
 
 def _row_text(cols: list[str]) -> Column:
-    """Exact text image of a row (lists element by element, nulls kept distinct from empty)."""
-    return F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
+    """Digest of a row's exact text (lists element by element, nulls distinct from empty, times to the microsecond)."""
+    image = F.to_json(F.struct(*[F.unix_micros(c).alias(c) if c == "fetched_at" else F.col(c) for c in cols]),
+                      {"ignoreNullFields": "false"})
+    return F.sha2(image, 256)
 
 
 def duplicate_deliveries(ad_reports: DataFrame) -> DataFrame:
@@ -124,10 +126,6 @@ def recover_failed_fetches(fetch_runs: DataFrame, ad_reports: DataFrame, account
         (F.col("retry_fetch_id").isNotNull() & (F.coalesce("uncovered_keys", F.lit(0)) == 0)).alias("recovered"))
 
 
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-INTEGER_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-
 #: Stored column limits checked by the overflow rule: (column, decimal type or 'int').
 STORED_LIMITS = [("spend", "decimal(12,2)"), ("purchase_value", "decimal(12,2)"), ("cpa", "decimal(12,2)"),
                  ("cost_per_hook", "decimal(12,2)"), ("cvr", "decimal(8,4)"), ("roas", "decimal(8,4)"),

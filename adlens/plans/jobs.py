@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens import schemas as S
@@ -21,7 +21,8 @@ from adlens.operators.daily import normalized_account_rows, stored_ad_metrics
 from adlens.operators.latest import latest_rows, latest_with_first_seen
 from adlens.operators.monthly import summary_rows
 from adlens.plans.store import (ACCOUNT_FREQUENCY, AD_INSIGHTS, MONTHLY_SUMMARY,
-                                TableStore)
+                                TableStore, _exists)
+from adlens.session import workspace
 from adlens.sources.landed import Landed, accepted_account_rows, accepted_ad_rows
 
 AD_VALUE_COLUMNS = [c for c in S.names(S.AD_INSIGHTS) if c not in ("id", "month_year", "created_at", "updated_at")]
@@ -89,20 +90,12 @@ def account_table(landed: Landed, rows: DataFrame | None = None) -> DataFrame:
     return account_batch(rows).select(*S.names(S.ACCOUNT_FREQUENCY))
 
 
-def landing_clock(landed: Landed) -> dt.datetime:
-    """Latest delivery time among accepted rows: the clock of a replay of the landing."""
-    a = accepted_ad_rows(landed, dedupe=False).agg(F.max("fetched_at")).first()[0]
-    b = accepted_account_rows(landed, dedupe=False).agg(F.max("fetched_at")).first()[0]
-    return max([t for t in (a, b) if t is not None], default=utc_now())
-
-
 def store_clock(store: TableStore) -> dt.datetime:
     """Latest delivery time among the stored daily rows.
 
     A stored row's ``updated_at`` is its winning delivery time, and the
     latest accepted delivery always wins its key, so after a full load this
-    equals :func:`landing_clock` while reading one column of the stored
-    tables instead of scanning the landing again.
+    is the latest delivery time of the landing.
     """
     ts = [store.read(spec).agg(F.max("updated_at")).first()[0] for spec in (AD_INSIGHTS, ACCOUNT_FREQUENCY)]
     return max([t for t in ts if t is not None], default=utc_now())
@@ -113,14 +106,14 @@ def load_ad_insights(landed: Landed, store: TableStore, now: dt.datetime | None
     """Merge the latest accepted delivery of every ad-day into the ad table; returns touched months."""
     rows = accepted_ad_rows(landed, dedupe=False) if rows is None else rows
     batch = ad_batch(rows, roster_pairs(landed.creator_roster))
-    return store.merge(AD_INSIGHTS, batch, now or utc_now())
+    return store.merge(AD_INSIGHTS, batch, now or utc_now(), dated=rows)
 
 
 def load_account_frequency(landed: Landed, store: TableStore, now: dt.datetime | None = None,
                            rows: DataFrame | None = None) -> list[str]:
     """Merge the latest accepted delivery of every account-day into the account table."""
     rows = accepted_account_rows(landed, dedupe=False) if rows is None else rows
-    return store.merge(ACCOUNT_FREQUENCY, account_batch(rows), now or utc_now())
+    return store.merge(ACCOUNT_FREQUENCY, account_batch(rows), now or utc_now(), dated=rows)
 
 
 def refresh_monthly_summary(store: TableStore, now: dt.datetime | None = None,
@@ -136,53 +129,51 @@ def refresh_monthly_summary(store: TableStore, now: dt.datetime | None = None,
     return store.merge(MONTHLY_SUMMARY, rows, now or utc_now())
 
 
-def window_rows(rows: DataFrame, landed: Landed, first_until: dt.date | None, as_of: dt.date) -> DataFrame:
-    """Rows of succeeded fetches with first_until < until <= as_of, inside their fetch's window."""
-    f = landed.fetch_runs.filter(F.col("status") == "succeeded").filter(F.col("until") <= F.lit(as_of))
-    if first_until is not None:
-        f = f.filter(F.col("until") > F.lit(first_until))
-    f = f.select("fetch_id", F.col("since").alias("_since"), F.col("until").alias("_until"))
+def pending_fetches(landed: Landed, store: TableStore, as_of: dt.date) -> DataFrame:
+    """Succeeded fetches up to ``as_of`` that the store has not applied: fetch_id, since, until.
+
+    The list is written out, so a fetch that commits during a run waits for the next one.
+    """
+    fetches = (landed.fetch_runs.filter(F.col("status") == "succeeded").filter(F.col("until") <= F.lit(as_of))
+               .select("fetch_id", "since", "until"))
+    if _exists(store.spark, _ledger_path(store)):
+        fetches = fetches.join(store.spark.read.parquet(_ledger_path(store)), "fetch_id", "left_anti")
+    path = workspace(store.spark, "pending-fetches")
+    fetches.write.parquet(path)
+    return store.spark.read.schema(fetches.schema).parquet(path)
+
+
+def window_rows(rows: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Rows of ``fetches`` that lie inside their fetch's window."""
+    f = fetches.select("fetch_id", F.col("since").alias("_since"), F.col("until").alias("_until"))
     return (rows.join(f, "fetch_id", "inner")
             .filter((F.col("date_start") >= F.col("_since")) & (F.col("date_start") <= F.col("_until")))
             .drop("_since", "_until"))
 
 
 def _ledger_path(store: TableStore) -> str:
-    return f"{store.root}/_runs"
-
+    return f"{store.root}/_applied_fetches"
 
-def last_run_date(store: TableStore) -> dt.date | None:
-    """Run date of the last completed daily run recorded in the store, if any."""
-    from adlens.plans.store import _exists
-    path = _ledger_path(store)
-    if not _exists(store.spark, path):
-        return None
-    row = store.spark.read.parquet(path).agg(F.max("as_of")).first()
-    return row[0] if row else None
 
-
-def daily_run(landed: Landed, store: TableStore, as_of: dt.date, days_back: int = 7,
-              now: dt.datetime | None = None) -> DataFrame:
+def daily_run(landed: Landed, store: TableStore, as_of: dt.date, now: dt.datetime | None = None) -> DataFrame:
     """The scheduled run for date ``as_of``: ads, then accounts, then the summary.
 
-    Applies the fetches that ended after the store's last completed run and
-    on or before ``as_of`` (each restricted to rows inside its own
-    since..until window, which spans ``days_back + 1`` dates), so running
-    successive dates equals running only the last. The run date is recorded
-    only after the summary is written: a run that stops part-way re-applies
-    the same fetches when rerun, and merges are idempotent.
+    Applies every fetch up to ``as_of`` that has not been applied yet, however
+    late it committed, each restricted to rows inside its own since..until
+    window. Later deliveries win whatever the order of runs, so running
+    successive dates equals running only the last. Fetches are recorded as
+    applied only after the summary is written: a run that stops part-way
+    applies the same fetches when rerun, and merges are idempotent. ``now``
+    stamps the summary; by default it is the latest delivery time.
     """
-    now = now or utc_now()
-    prev = last_run_date(store)
-    ad_rows = window_rows(accepted_ad_rows(landed, dedupe=False), landed, prev, as_of)
-    acc_rows = window_rows(accepted_account_rows(landed, dedupe=False), landed, prev, as_of)
-    ad_months = load_ad_insights(landed, store, now, rows=ad_rows)
-    acc_months = load_account_frequency(landed, store, now, rows=acc_rows)
+    pending = pending_fetches(landed, store, as_of)
+    ad_months = load_ad_insights(landed, store, now, rows=window_rows(accepted_ad_rows(landed, dedupe=False), pending))
+    acc_months = load_account_frequency(landed, store, now,
+                                        rows=window_rows(accepted_account_rows(landed, dedupe=False), pending))
     touched = sorted(set(ad_months) | set(acc_months))
     if touched or not store.exists(MONTHLY_SUMMARY):
-        refresh_monthly_summary(store, now, months=touched)
-    store.spark.createDataFrame([(as_of, days_back, now)], "as_of date, days_back int, finished_at timestamp") \
-        .coalesce(1).write.mode("append").parquet(_ledger_path(store))
+        refresh_monthly_summary(store, now or store_clock(store), months=touched)
+    pending.select("fetch_id").coalesce(1).write.mode("append").parquet(_ledger_path(store))
     return store.read(MONTHLY_SUMMARY)
 
 
@@ -198,7 +189,3 @@ def apply_deliveries(landed: Landed, store: TableStore, rows: DataFrame, now: dt
     if refresh_summary and months:
         refresh_monthly_summary(store, now, months=months)
     return months
-
-
-def fetch_order() -> list[Column]:
-    return [F.col("started_at"), F.col("fetch_id")]

@@ -13,14 +13,18 @@ whole months they fall in. Choose it when a day of a table fills at least a
 few hundred megabytes of Parquet; below that, day folders only add small
 files. A table keeps the layout it was created with: open it with the same
 setting for its whole life.
-Spark stages the new files and swaps each partition at job commit, after
-every task has read the old files, so overwriting the folder being read is
-safe, and a failed task is simply retried.
+
+Replacing a partition removes its old files before the new ones are in place.
+A merge therefore first writes its rows to a folder of their own under
+``_staged``, which is complete once it holds ``_SUCCESS``, and replaces the
+partitions from there. Opening a store finishes every complete staged write
+that a stopped job left behind, so no month is lost.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adlens import schemas as S
+from adlens.functions.numbers import month_key
 
 
 @dataclass(frozen=True)
@@ -55,10 +60,14 @@ MONTHLY_SUMMARY = TableSpec("monthly_summary", S.MONTHLY_SUMMARY, S.SUMMARY_KEY,
 ALL_TABLES = [AD_INSIGHTS, ACCOUNT_FREQUENCY, MONTHLY_SUMMARY]
 
 
+def _folder(spark: SparkSession, path: str) -> tuple:
+    """The file system of a path, and the path as that file system takes it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _folder(spark, path)
     return fs.exists(hpath)
 
 
@@ -69,12 +78,25 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.day_partitions = day_partitions
+        self.finish_staged()
 
     def partition_by(self, spec: TableSpec) -> list[str]:
         """Partition columns of a table in this store, outermost first."""
         day = [spec.day_column] if self.day_partitions and spec.day_column else []
         return ["month_year", *day]
 
+    def finish_staged(self, specs: list[TableSpec] = ALL_TABLES) -> None:
+        """Apply the complete staged writes that a stopped job left, oldest first, and mark them as applied."""
+        fs, top = _folder(self.spark, f"{self.root}/_staged")
+        names = sorted(s.getPath().getName() for s in fs.listStatus(top)) if fs.exists(top) else []
+        for name in sorted(names, key=lambda n: int(n.rpartition("-")[2])):
+            stage = f"{self.root}/_staged/{name}"
+            if _exists(self.spark, f"{stage}/_SUCCESS") and not _exists(self.spark, f"{stage}/_APPLIED"):
+                for spec in specs:
+                    if spec.name == name.rpartition("-")[0]:
+                        self._replace(spec, stage)
+                        fs.create(_folder(self.spark, f"{stage}/_APPLIED")[1]).close()
+
     def path(self, spec: TableSpec) -> str:
         return f"{self.root}/{spec.name}"
 
@@ -110,26 +132,29 @@ class TableStore:
         return sorted(r[0] for r in batch.select("month_year").distinct().collect())
 
     def partitions(self, spec: TableSpec, batch: DataFrame) -> list[tuple]:
-        """Distinct partition values of a batch: one small aggregate, bounded by the calendar."""
+        """Distinct partition values of a batch, or of rows with its dates: one small aggregate, bounded by the calendar."""
+        if "month_year" not in batch.columns:
+            batch = batch.select("date_start", month_key("date_start").alias("month_year"))
         return sorted(tuple(r) for r in batch.select(*self.partition_by(spec)).distinct().collect())
 
     def merge(self, spec: TableSpec, batch: DataFrame, now: dt.datetime | Column,
-              months: list[str] | None = None) -> list[str]:
+              dated: DataFrame | None = None) -> list[str]:
         """Upsert ``batch`` (one row per key) into the table; returns the touched months.
 
+        ``dated`` are the rows that the batch is made from: with them, finding
+        the touched partitions does not compute the batch.
+
         Matched keys take every batch column, nulls included, keeping the
         insert-only columns of the stored row; new keys are inserted; stored
         keys absent from the batch stay. ``updated_at`` comes from the batch
-        (its delivery time) or else is ``now``.
+        (its delivery time) or else is ``now``. A stored row of a later
+        delivery stays, so fetches may be applied in any order.
         An empty batch writes nothing.
         """
         cols = S.names(spec.schema)
-        days = None
-        if months is None:
-            touched = self.partitions(spec, batch)
-            months = sorted({t[0] for t in touched})
-            if len(self.partition_by(spec)) > 1:
-                days = sorted({t[1] for t in touched})
+        touched = self.partitions(spec, batch if dated is None else dated)
+        months = sorted({t[0] for t in touched})
+        days = sorted({t[1] for t in touched}) if len(self.partition_by(spec)) > 1 else None
         if not months:
             return []
         now_col = now if isinstance(now, Column) else F.lit(now).cast("timestamp")
@@ -138,6 +163,10 @@ class TableStore:
             new = new.withColumn("created_at", F.col("updated_at"))
         new = new.select(*cols).withColumn("_new", F.lit(True))
         old = self.read(spec, months, days).withColumn("_old", F.lit(True))
+        # Only report tables carry delivery times.
+        applies = F.col("n._new").isNotNull()
+        if spec.day_column and "updated_at" in batch.columns:
+            applies = applies & (F.col("o._old").isNull() | (F.col("n.updated_at") >= F.col("o.updated_at")))
         j = old.alias("o").join(new.alias("n"), spec.key, "full_outer")
         out = []
         for c in cols:
@@ -149,7 +178,7 @@ class TableStore:
             elif c in spec.insert_only:
                 out.append(F.coalesce(F.col(f"o.{c}"), F.col(f"n.{c}")).alias(c))
             else:
-                out.append(F.when(F.col("n._new").isNotNull(), F.col(f"n.{c}"))
+                out.append(F.when(applies, F.col(f"n.{c}"))
                            .otherwise(F.col(f"o.{c}")).alias(c))
         merged = j.select(*out)
         self.write(spec, merged)
@@ -164,8 +193,15 @@ class TableStore:
         batch funnels through one task, and files carry tight min/max
         statistics on the sort columns.
         """
+        stage = f"{self.root}/_staged/{spec.name}-{time.time_ns()}"
+        rows.write.parquet(stage)
+        self._replace(spec, stage)
+        _folder(self.spark, stage)[0].delete(_folder(self.spark, stage)[1], True)
+
+    def _replace(self, spec: TableSpec, stage: str) -> None:
         parts = self.partition_by(spec)
         order = [*parts, *[c for c in spec.sort_within if c not in parts]]
-        out = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        staged = self.spark.read.schema(spec.schema).parquet(stage)
+        out = staged.repartitionByRange(*order).sortWithinPartitions(*order)
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(self.path(spec)))

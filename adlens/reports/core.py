@@ -87,10 +87,10 @@ def table_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_run(spark: SparkSession, root: str) -> DataFrame:
-    """Scheduled run as of the latest run date, 7-day lookback, into a fresh store."""
+    """Scheduled run as of the latest run date into a fresh store."""
     landed = _open(spark, root)
     store = _store(spark, "daily_run")
-    return jobs.daily_run(landed, store, latest_until(landed), 7, now=jobs.landing_clock(landed))
+    return jobs.daily_run(landed, store, latest_until(landed))
 
 
 # -- monthly views -----------------------------------------------------------

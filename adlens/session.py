@@ -54,13 +54,16 @@ def apply_job_settings(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (local runs and tests), a folder under the
-    session's warehouse directory is named and registered instead.
+    When a local session has none, a folder under its warehouse directory is
+    named and registered instead. A cluster must name one that all its machines
+    share.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors and the driver share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         if warehouse.startswith("file:"):
             warehouse = warehouse[len("file:"):]

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens import schemas as S
+from adlens.functions.numbers import DATE_TEXT, checked
 
 
 #: Identity of a delivered row in each landed report table; copies share it.
@@ -74,11 +75,8 @@ def succeeded_fetches(fetch_runs: DataFrame, level: str | None = None) -> DataFr
 
 
 def typed_dates(df: DataFrame) -> DataFrame:
-    """Parse the report's 'YYYY-MM-DD' dates; bad text fails the job (ANSI cast)."""
-    return df.withColumns({
-        "date_start": F.col("date_start").cast("date"),
-        "date_stop": F.col("date_stop").cast("date"),
-    })
+    """Parse the report's 'YYYY-MM-DD' dates; any other text fails the job."""
+    return df.withColumns({c: checked(F.col(c), DATE_TEXT).cast("date") for c in ("date_start", "date_stop")})
 
 
 def require_keys(df: DataFrame, keys: list[str], what: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adlens import schemas as S
+from adlens.functions.numbers import DATE_TEXT, INTEGER_TEXT
 
 PAGE_SCHEMA = T.StructType([
     T.StructField("data", T.ArrayType(T.StringType())),
@@ -24,14 +25,14 @@ PAGE_SCHEMA = T.StructType([
 ITEM_SCHEMA = T.StructType([T.StructField(f.name, T.StringType()) for f in S.AD_REPORT_FIELDS])
 LIST_FIELDS = [f.name for f in S.AD_REPORT_FIELDS if isinstance(f.dataType, T.ArrayType)]
 
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-COUNT_TEXT = r"^-?[0-9]+$"
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add ``doc`` (parsed body) and ``bad_json`` (body is not a complete JSON object)."""
+    """Add ``doc`` (parsed body) and ``bad_json`` (body is not exactly one complete JSON object)."""
     doc = F.from_json("body", PAGE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    return pages.withColumn("doc", doc).withColumn("bad_json", F.col("doc._corrupt").isNotNull())
+    # The parser stops after the first object; as the only element of a list, nothing may follow it.
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1, F.lit(False))
+    return pages.withColumn("doc", doc).withColumn("bad_json", F.col("doc").isNull() | F.col("doc._corrupt").isNotNull() | ~alone)
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def item_reason(c_ad_id="ad_id") -> Column:
     """First failing item rule, or null when the item is valid."""
     def bad_count(c: str) -> Column:
         v = F.col(c)
-        return v.isNotNull() & (v != "") & ~v.rlike(COUNT_TEXT)
+        return v.isNotNull() & (v != "") & ~v.rlike(INTEGER_TEXT)
 
     def bad_date(c: str) -> Column:
         v = F.col(c)

@@ -10,6 +10,7 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import types as T
 
 from adlens import schemas as S
 from adlens.operators import monthly as M
@@ -198,7 +199,7 @@ def test_keyed_merges(spark):
 
 def test_account_merge_overwrites_date_stop(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="adlens-acc-"))
-    schema = S.ACCOUNT_REPORTS.add("configured_account", "string")
+    schema = T.StructType([*S.ACCOUNT_REPORTS.fields, T.StructField("configured_account", T.StringType())])
 
     def load(date_stop, reach, t):
         df = spark.createDataFrame([(1, 1, 0, t, None, "2024-02-10", date_stop, "1.5", "10", reach, "act_7")],
