@@ -26,8 +26,9 @@ def first_action(actions, action_type: str, tolerant: bool = False) -> Column:
     return F.coalesce(value, F.lit(0.0))
 
 
-def first_element_value(actions) -> Column:
+def first_element_value(actions, tolerant: bool = False) -> Column:
     """Value of element 0 whatever its type: null for a null or empty list, 0 when valueless."""
     arr = _c(actions)
+    value = F.get(arr, 0)["value"]
     return F.when(F.coalesce(F.size(arr), F.lit(-1)) > 0,
-                  F.coalesce(F.get(arr, 0)["value"].cast("double"), F.lit(0.0)))
+                  F.coalesce(value.try_cast("double") if tolerant else value.cast("double"), F.lit(0.0)))

@@ -246,3 +246,27 @@ def champion_spend_share(ads: DataFrame) -> DataFrame:
         F.sum("spend").alias("spend"),
         F.sum(F.when(F.col("_champ"), F.col("spend")).otherwise(F.lit(0))).alias("champion_spend"))
     return g.withColumn("champion_spend_share", double_ratio("champion_spend", "spend"))
+
+
+def budget_pacing(ads: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Per budgeted account-month and day: spend so far, projected to the month's end, against the budget.
+
+    ``budgets`` has one row per budget line, its account with the ``act_``
+    prefix. Days run up to the latest day in ``ads``; days without ads count.
+    """
+    lines = (budgets.groupBy(F.regexp_replace("account_id", "^act_", "").alias("account_id"), "month_year")
+             .agg(F.sum("amount").cast("decimal(22,2)").alias("budget")))
+    first = F.to_date(F.concat("month_year", F.lit("-01")))
+    # One row: the latest day of the whole table.
+    latest = F.broadcast(ads.agg(F.max("date_start").alias("latest")))
+    days = (lines.join(latest).where(first <= F.col("latest"))
+            .withColumn("date", F.explode(F.sequence(first, F.least(F.last_day(first), F.col("latest"))))))
+    spent = ads.groupBy("account_id", F.col("date_start").alias("date")).agg(F.sum("spend").alias("spend"))
+    so_far = Window.partitionBy("account_id", "month_year").orderBy("date")
+    total = F.sum(F.coalesce("spend", F.lit(0).cast("decimal(22,2)"))).over(so_far).cast("decimal(22,2)")
+    day, length = F.dayofmonth("date"), F.dayofmonth(F.last_day("date"))
+    out = days.join(spent, ["account_id", "date"], "left").withColumn("spend_to_date", total)
+    projected = F.when(day == length, F.col("spend_to_date").cast("double")).otherwise(
+        (F.col("spend_to_date") * length).cast("double") / day)
+    return out.select("account_id", "date", "budget", "spend_to_date", projected.alias("projected_spend"),
+                      (F.col("spend_to_date") * length > F.col("budget") * day).alias("over_budget"))

@@ -66,7 +66,7 @@ def raw_ad_metrics(df: DataFrame, roster: list[tuple[str, str]], tolerant: bool
         "clicks": count_text("clicks", tolerant=tolerant),
         "spend": decimal_text("spend", tolerant),
         **m,
-        "outbound_ctr": first_element_value("outbound_clicks_ctr"),
+        "outbound_ctr": first_element_value("outbound_clicks_ctr", tolerant),
         "ad_created_time": created_date("created_time"),
     })
     # The lists and raw texts are consumed: drop them before the later stages

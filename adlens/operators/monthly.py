@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.functions.numbers import decimal_ratio, double_ratio
 from adlens.schemas import MONTHLY_AD_GROUP
+from adlens.session import workspace
 
 #: Default champion thresholds: monthly ROAS above 5.5 and spend above 1000.
 MIN_ROAS = Decimal("5.5")
@@ -76,14 +77,26 @@ def champion_ads(ads: DataFrame, min_roas: Decimal = MIN_ROAS, min_spend: Decima
     champs = monthly_by_ad(ads).filter(is_champion(min_roas=min_roas, min_spend=min_spend))
     order = [F.col("month_year").desc(), F.col("roas").desc()] + \
         [F.col(c).asc_nulls_first() for c in MONTHLY_AD_GROUP[1:]]
-    return champs.withColumn("position", F.row_number().over(_global(order)))
+    return with_positions(champs, order)
 
 
-def _global(order):
-    from pyspark.sql import Window
-    # Positions are dense over the whole result; Spark ranks it in one sorted
-    # pass after a range exchange of the (small) champion set.
-    return Window.orderBy(*order)
+def with_positions(rows: DataFrame, order: list) -> DataFrame:
+    """Add ``position``, dense from 1 in ``order``, without bringing the rows into one task.
+
+    Rows are sorted in ranges and numbered within each; a range starts after
+    the rows of those before it. The numbered rows are written out once, since
+    a second sort could draw other ranges.
+    """
+    path = workspace(rows.sparkSession, "positions")
+    numbered = rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+    numbered.write.parquet(path)
+    numbered = rows.sparkSession.read.schema(numbered.schema).parquet(path)
+    # The upper bits of the id are the range, the lower 33 the place within it.
+    in_range = numbered.withColumn("_range", F.shiftright("_id", 33))
+    sizes = in_range.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = sizes.select("_range", (F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")).alias("_before"))
+    position = F.col("_before") + F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return in_range.join(before, "_range").withColumn("position", position.cast("int")).drop("_range", "_id", "_before")
 
 
 def ad_month_roas(ads: DataFrame) -> DataFrame:
@@ -208,7 +221,7 @@ def champions_for_month(ads: DataFrame, as_of, min_roas: Decimal = MIN_ROAS,
                         min_spend: Decimal = MIN_SPEND) -> DataFrame:
     """Champion groups of the month of ``as_of``, positions renumbered within the month."""
     champs, order = _month_champions(ads, as_of, min_roas, min_spend)
-    return champs.withColumn("position", F.row_number().over(_global(order)))
+    return with_positions(champs, order)
 
 
 def top_ads_by_roas(ads: DataFrame, as_of, k: int = 10, min_roas: Decimal = MIN_ROAS,
@@ -216,5 +229,5 @@ def top_ads_by_roas(ads: DataFrame, as_of, k: int = 10, min_roas: Decimal = MIN_
     """The month's ``k`` best champion groups by ROAS (a top-k, planned as TakeOrderedAndProject)."""
     champs, order = _month_champions(ads, as_of, min_roas, min_spend)
     top = champs.orderBy(*order).limit(k)
-    return top.select(F.row_number().over(_global(order)).alias("position"), "ad_name", "campaign_name",
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "ad_name", "campaign_name",
                       "roas", "spend", "cpa", "hook_rate", "hold_rate", "cost_per_hook", "outbound_ctr")

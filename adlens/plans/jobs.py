@@ -11,19 +11,20 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens import schemas as S
 from adlens.functions.creators import roster_pairs
-from adlens.functions.numbers import month_key, stable_id
-from adlens.operators.daily import normalized_account_rows, stored_ad_metrics
+from adlens.functions.numbers import DECIMAL_TEXT, month_key, stable_id
+from adlens.operators.daily import AD_MEASURE_TYPES, normalized_account_rows, raw_ad_metrics, stored_ad_metrics
 from adlens.operators.latest import latest_rows, latest_with_first_seen
 from adlens.operators.monthly import summary_rows
 from adlens.plans.store import (ACCOUNT_FREQUENCY, AD_INSIGHTS, MONTHLY_SUMMARY,
                                 TableStore, _exists)
 from adlens.session import workspace
-from adlens.sources.landed import Landed, accepted_account_rows, accepted_ad_rows
+from adlens.sources import pages
+from adlens.sources.landed import Landed, accepted_account_rows, accepted_ad_rows, succeeded_fetches, typed_dates
 
 AD_VALUE_COLUMNS = [c for c in S.names(S.AD_INSIGHTS) if c not in ("id", "month_year", "created_at", "updated_at")]
 ACCOUNT_VALUE_COLUMNS = ["account_id", "date_start", "date_stop", "frequency", "impressions", "reach"]
@@ -129,6 +130,51 @@ def refresh_monthly_summary(store: TableStore, now: dt.datetime | None = None,
     return store.merge(MONTHLY_SUMMARY, rows, now or utc_now())
 
 
+def page_items(landed: Landed) -> DataFrame:
+    """Items of the raw pages of succeeded fetches in the report layout, each with why it can't be stored, or null."""
+    fetches = succeeded_fetches(landed.fetch_runs).select("fetch_id")
+    parsed = pages.parse_pages(pages.distinct_pages(landed.ad_report_pages.join(fetches, "fetch_id", "left_semi")))
+    items = pages.typed_lists(pages.items(parsed).withColumn("reason", pages.item_reason()))
+    ready = items.withColumn("_item", F.struct(*S.names(S.AD_REPORTS)))
+
+    def unreadable(actions: str) -> Column:
+        used = F.filter(actions, lambda a: a["action_type"].isin("purchase", "video_view"))
+        return F.coalesce(F.exists(used, lambda a: a["value"].isNotNull() & a["value"].try_cast("double").isNull()), F.lit(False))
+
+    first_ctr = F.get("outbound_clicks_ctr", F.lit(0))["value"]
+    bad = (~F.coalesce(F.nullif("spend", F.lit("")), F.lit("0")).rlike(DECIMAL_TEXT)
+           | unreadable("actions") | unreadable("action_values") | unreadable("video_thruplay_watched_actions")
+           | F.coalesce(first_ctr.isNotNull() & first_ctr.try_cast("double").isNull(), F.lit(False)))
+    measured = raw_ad_metrics(ready.withColumn("_bad", bad), [], tolerant=True)
+    for column, kind in AD_MEASURE_TYPES.items():
+        value = F.col(column)
+        missing = value.isNull() if column in ("impressions", "clicks", "purchases", "video_view") else F.lit(False)
+        measured = measured.withColumn("_bad", F.col("_bad") | missing | (value.isNotNull() & value.try_cast(kind).isNull()))
+    return measured.select("_item.*", F.coalesce("reason", F.when(F.col("_bad"), F.lit("bad_number"))).alias("reason"))
+
+
+def set_aside(store: TableStore, rejected: DataFrame) -> DataFrame:
+    """Add rejected pages and items to the quarantine table, each once; returns the table."""
+    path = f"{store.root}/quarantine"
+    rejected = rejected.select("fetch_id", "page", "pos", "ad_id", "reason")
+    if _exists(store.spark, path):
+        known = store.spark.read.schema(rejected.schema).parquet(path).select(
+            *(F.col(c).alias(f"_{c}") for c in ("fetch_id", "page", "pos")))
+        rejected = rejected.join(known, (F.col("fetch_id") == F.col("_fetch_id")) & (F.col("page") == F.col("_page"))
+                                 & F.col("pos").eqNullSafe(F.col("_pos")), "left_anti")
+    rejected.write.mode("append").parquet(path)
+    return store.spark.read.schema(rejected.schema).parquet(path)
+
+
+def load_report_pages(landed: Landed, store: TableStore, now: dt.datetime | None = None) -> list[str]:
+    """Merge raw report pages into the ad table; pages and items that can't be stored go to the quarantine table."""
+    items = page_items(landed)
+    fetches = succeeded_fetches(landed.fetch_runs).select("fetch_id")
+    bad_pages = pages.quarantine(landed.ad_report_pages.join(fetches, "fetch_id", "left_semi")).where("reason = 'bad_json'")
+    set_aside(store, bad_pages.unionByName(items.where("reason is not null").select(*bad_pages.columns)))
+    return load_ad_insights(landed, store, now, rows=typed_dates(items.where("reason is null").drop("reason")))
+
+
 def pending_fetches(landed: Landed, store: TableStore, as_of: dt.date) -> DataFrame:
     """Succeeded fetches up to ``as_of`` that the store has not applied: fetch_id, since, until.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens import schemas as S
 from adlens.functions.creators import roster_pairs
 from adlens.operators import analysis as A
 from adlens.operators.daily import stored_ad_metrics
@@ -122,3 +123,9 @@ def champion_early_prediction(spark: SparkSession, root: str) -> DataFrame:
 def champion_spend_share(spark: SparkSession, root: str) -> DataFrame:
     """Share of each advertiser account's monthly spend that went to champion ads."""
     return A.champion_spend_share(_tables(spark, root)[1])
+
+
+def budget_pacing(spark: SparkSession, root: str) -> DataFrame:
+    """Month-to-date spend per account against its monthly budget, projected to the month's end."""
+    budgets = spark.read.schema(S.ACCOUNT_BUDGETS).parquet(f"{root.rstrip('/')}/account_budgets.parquet")
+    return A.budget_pacing(_tables(spark, root)[1], budgets)

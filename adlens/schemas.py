@@ -81,6 +81,13 @@ CREATOR_ROSTER = T.StructType([
     T.StructField("creator", T.StringType()),
 ])
 
+ACCOUNT_BUDGETS = T.StructType([
+    T.StructField("budget_id", T.LongType()),
+    T.StructField("account_id", T.StringType()),
+    T.StructField("month_year", T.StringType()),
+    T.StructField("amount", T.DecimalType(12, 2)),
+])
+
 LANDED = {
     "fetch_runs": FETCH_RUNS,
     "ad_reports": AD_REPORTS,

@@ -55,6 +55,11 @@ def items(parsed: DataFrame) -> DataFrame:
         .drop("_f")
 
 
+def typed_lists(rows: DataFrame) -> DataFrame:
+    """Items with their list fields parsed."""
+    return rows.withColumns({c: _list(F.col(c)) for c in LIST_FIELDS})
+
+
 def item_reason(c_ad_id="ad_id") -> Column:
     """First failing item rule, or null when the item is valid."""
     def bad_count(c: str) -> Column:
@@ -88,17 +93,8 @@ def land(pages: DataFrame) -> DataFrame:
     ``outbound_ctr_first`` carries the value of the first CTR element when the
     field is a list, else null.
     """
-    it = items(parse_pages(distinct_pages(pages))).filter(item_reason().isNull())
-    lists = {c: _list(F.col(c)) for c in LIST_FIELDS}
-    out = it.withColumns(lists).withColumns({
-        "outbound_ctr_first": F.get(F.col("outbound_clicks_ctr"), 0)["value"],
-    })
-    return out
-
-
-def landed_rows(landed_items: DataFrame) -> DataFrame:
-    """Landed items in the ad_reports schema (text dates), usable by the daily loader."""
-    return landed_items.select(*[F.col(f.name).cast(f.dataType) for f in S.AD_REPORTS.fields])
+    it = typed_lists(items(parse_pages(distinct_pages(pages))).filter(item_reason().isNull()))
+    return it.withColumn("outbound_ctr_first", F.get(F.col("outbound_clicks_ctr"), 0)["value"])
 
 
 def flatten(pages: DataFrame) -> DataFrame:
