@@ -270,3 +270,20 @@ def budget_pacing(ads: DataFrame, budgets: DataFrame) -> DataFrame:
         (F.col("spend_to_date") * length).cast("double") / day)
     return out.select("account_id", "date", "budget", "spend_to_date", projected.alias("projected_spend"),
                       (F.col("spend_to_date") * length > F.col("budget") * day).alias("over_budget"))
+
+
+def adset_creative_test(ads: DataFrame) -> DataFrame:
+    """Two-proportion z-scores of each ad's clicks and purchases per impression against the rest of its ad set."""
+    counts = ["impressions", "clicks", "purchases"]
+    per_ad = ads.where("adset_id is not null").groupBy("adset_id", "ad_id").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+    rest = per_ad.withColumns({f"_{c}": F.sum(c).over(Window.partitionBy("adset_id")) - F.col(c) for c in counts})
+    n1, n2 = F.col("impressions").cast("double"), F.col("_impressions").cast("double")
+
+    def z(hits: str) -> Column:
+        k1, k2 = F.col(hits), F.col(f"_{hits}")
+        p = (k1 + k2) / (n1 + n2)
+        return F.when(p * (1 - p) > 0, F.round((k1 / n1 - k2 / n2) / F.sqrt(p * (1 - p) * (1 / n1 + 1 / n2)), 6))
+
+    return rest.where("impressions > 0 and _impressions > 0").select(
+        "adset_id", "ad_id", *counts, z("clicks").alias("click_z"), z("purchases").alias("purchase_z"))

@@ -129,3 +129,8 @@ def budget_pacing(spark: SparkSession, root: str) -> DataFrame:
     """Month-to-date spend per account against its monthly budget, projected to the month's end."""
     budgets = spark.read.schema(S.ACCOUNT_BUDGETS).parquet(f"{root.rstrip('/')}/account_budgets.parquet")
     return A.budget_pacing(_tables(spark, root)[1], budgets)
+
+
+def adset_creative_test(spark: SparkSession, root: str) -> DataFrame:
+    """Which ads beat the other ads of their ad set by more than chance."""
+    return A.adset_creative_test(_tables(spark, root)[1])

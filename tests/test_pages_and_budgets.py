@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from adlens import schemas as S
-from adlens.operators.analysis import budget_pacing
+from adlens.operators.analysis import adset_creative_test, budget_pacing
 from adlens.operators.monthly import with_positions
 from adlens.plans import jobs
 from adlens.plans.store import AD_INSIGHTS, TableStore
@@ -60,3 +60,12 @@ def test_positions_are_dense_and_need_no_single_task(spark):
     rows = spark.range(5000).select(((F.col("id") * 7919) % 5000).alias("v"))
     found = with_positions(rows, [F.col("v").desc()])
     assert all(r["position"] == 5000 - r["v"] for r in found.collect()) and found.count() == 5000
+
+
+def test_ads_against_the_rest_of_their_set(spark):
+    rows = [("s", "a", 1000, 50, 0), ("s", "b", 600, 10, 0), ("s", "b", 400, 10, 0), ("s", "c", 0, 0, 0), ("t", "d", 10, 1, 0), (None, "e", 5, 1, 0)]
+    ads = spark.createDataFrame(rows, "adset_id string, ad_id string, impressions long, clicks long, purchases int")
+    found = {r["ad_id"]: r for r in adset_creative_test(ads).collect()}
+    z = (0.05 - 0.02) / (0.035 * 0.965 * 2 / 1000) ** 0.5
+    assert set(found) == {"a", "b"} and found["a"]["click_z"] == round(z, 6) == -found["b"]["click_z"]
+    assert found["a"]["purchase_z"] is None and found["b"]["impressions"] == 1000
