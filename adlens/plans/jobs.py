@@ -168,7 +168,10 @@ def set_aside(store: TableStore, rejected: DataFrame) -> DataFrame:
 
 def load_report_pages(landed: Landed, store: TableStore, now: dt.datetime | None = None) -> list[str]:
     """Merge raw report pages into the ad table; pages and items that can't be stored go to the quarantine table."""
+    path = workspace(store.spark, "page-items")
     items = page_items(landed)
+    items.write.parquet(path)
+    items = store.spark.read.schema(items.schema).parquet(path)
     fetches = succeeded_fetches(landed.fetch_runs).select("fetch_id")
     bad_pages = pages.quarantine(landed.ad_report_pages.join(fetches, "fetch_id", "left_semi")).where("reason = 'bad_json'")
     set_aside(store, bad_pages.unionByName(items.where("reason is not null").select(*bad_pages.columns)))

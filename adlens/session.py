@@ -62,7 +62,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local["):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors and the driver share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         if warehouse.startswith("file:"):
