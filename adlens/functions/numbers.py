@@ -46,35 +46,15 @@ def decimal_text(c, tolerant: bool = False) -> Column:
     return cast(text if tolerant else checked(text, DECIMAL_TEXT), "double", tolerant)
 
 
-def round_exact(x, places: int) -> Column:
-    """Round a double to ``places`` decimals by its exact binary value.
+def with_rounded(df, specs: dict[str, tuple[str, int]]):
+    """Add ``name = col`` rounded to ``places`` decimals by its exact binary value, for each spec.
 
     Matches correctly rounded decimal rounding of the binary double, ties to
     even, as the report source does. ``x * 10^n`` is usually inexact; its
     rounding error is recovered exactly with Dekker's product so that a
-    product landing on .5 is resolved by the sign of the lost error.
-    """
-    x = _c(x)
-    k = float(10 ** places)
-    p = x * F.lit(k)
-    c = x * F.lit(_SPLITTER)
-    hi = c - (c - x)
-    err = (hi * F.lit(k) - p) + (x - hi) * F.lit(k)
-    fl = F.floor(p).cast("double")
-    tie = (p - fl) == F.lit(0.5)
-    rounded = (F.when(tie & (err > 0), fl + F.lit(1.0))
-               .when(tie & (err < 0), fl)
-               .otherwise(F.rint(p)))
-    return rounded / F.lit(k)
-
-
-def with_rounded(df, specs: dict[str, tuple[str, int]]):
-    """Add ``name = round_exact(col, places)`` for each spec, in staged projections.
-
-    Same arithmetic as :func:`round_exact`, but each intermediate (scaled
-    value, high part, error, floor) is its own column, so the optimizer
-    keeps them as single evaluations instead of inlining the quotient into
-    every reference; the generated code stays small and compiled.
+    product landing on .5 is resolved by the sign of the lost error. Each
+    intermediate (scaled value, high part, error, floor) is its own column,
+    so the optimizer evaluates it once and the generated code stays small.
     """
     tmp = []
     stage1, stage2, final = {}, {}, {}
@@ -94,14 +74,6 @@ def with_rounded(df, specs: dict[str, tuple[str, int]]):
     return df.withColumns(stage1).withColumns(stage2).withColumns(final).drop(*tmp)
 
 
-def positive_ratio(num, den, places: int | None = 6) -> Column:
-    """num / den as a double, rounded exactly; null unless den is positive."""
-    q = _c(num).cast("double") / _c(den).cast("double")
-    if places is not None:
-        q = round_exact(q, places)
-    return F.when(_c(den) > 0, q)
-
-
 def double_ratio(num, den) -> Column:
     """Unrounded num / den as a double; null when den is 0 or null."""
     den = _c(den)

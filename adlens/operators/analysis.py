@@ -67,25 +67,33 @@ def unmatched_adset_names(ads: DataFrame, roster: list[tuple[str, str]]) -> Data
     return g.filter(F.size(creator_list("adset_name", roster)) == 0)
 
 
-def _with_champions(per_ad: DataFrame, ads: DataFrame) -> DataFrame:
-    """Attach the ad-month champion flag to rows keyed by (month_year, ad_id, ...)."""
-    return per_ad.join(champion_ad_months(ads), ["month_year", "ad_id"], "left")
+def _ad_months(ads: DataFrame, dims: list[str], sums: list[str]) -> DataFrame:
+    """Sums per (month, ad, dims), each with whether the ad as a whole is a champion of the month.
+
+    The champion test is a window over these few rows per ad, so the daily table is read once.
+    """
+    per = ads.groupBy("month_year", "ad_id", *dims).agg(*[F.sum(c).alias(c) for c in sums])
+    whole = Window.partitionBy("month_year", "ad_id")
+    return per.withColumn("_champion", is_champion(F.sum("spend").over(whole), F.sum("purchase_value").over(whole)))
 
 
-def _group_performance(ads: DataFrame, dims: list[str], sums: list[str]) -> DataFrame:
-    per_ad = ads.groupBy("month_year", *dims, "ad_id").agg(*[F.sum(c).alias(c) for c in sums])
-    flagged = _with_champions(per_ad, ads)
-    return flagged.groupBy("month_year", *dims).agg(
+def _group_performance(ad_months: DataFrame, dims: list[str], sums: list[str]) -> DataFrame:
+    """Roll up rows of :func:`_ad_months`, one per month, ad and group."""
+    return ad_months.groupBy("month_year", *dims).agg(
         F.count(F.lit(1)).alias("ads"),
         *[F.sum(c).cast("decimal(22,2)" if c in ("spend", "purchase_value") else "bigint").alias(c) for c in sums],
-        F.count(F.when(F.col("champion"), F.lit(1))).alias("champion_ads"))
+        F.count(F.when(F.col("_champion"), F.lit(1))).alias("champion_ads"))
 
 
 def creator_monthly_performance(ads: DataFrame) -> DataFrame:
     """Monthly spend, revenue, ROAS and champion ads per tagged creator (both tags count)."""
-    tagged = ads.withColumn("creator", F.explode(F.array_distinct(F.array_compact(F.array("creator_1", "creator_2")))))
     sums = ["spend", "impressions", "purchases", "purchase_value"]
-    g = _group_performance(tagged, ["creator"], sums)
+    tagged = _ad_months(ads, ["creator_1", "creator_2"], sums).withColumn(
+        "creator", F.explode(F.array_distinct(F.array_compact(F.array("creator_1", "creator_2")))))
+    # An ad whose set was renamed within the month can meet a creator in several rows.
+    per_ad = tagged.groupBy("month_year", "ad_id", "creator").agg(*[F.sum(c).alias(c) for c in sums],
+                                                                  F.first("_champion").alias("_champion"))
+    g = _group_performance(per_ad, ["creator"], sums)
     return g.select("month_year", "creator", "ads", "spend", "impressions",
                     F.col("purchases").cast("bigint").alias("purchases"), "purchase_value",
                     _ratio("purchase_value", "spend").alias("roas"), "champion_ads")
@@ -94,7 +102,7 @@ def creator_monthly_performance(ads: DataFrame) -> DataFrame:
 def campaign_monthly_performance(ads: DataFrame) -> DataFrame:
     """Monthly totals, ROAS, CPA and champion ads per campaign (null campaign as one group)."""
     sums = ["spend", "impressions", "clicks", "purchases", "purchase_value"]
-    g = _group_performance(ads, ["campaign_id"], sums)
+    g = _group_performance(_ad_months(ads, ["campaign_id"], sums), ["campaign_id"], sums)
     return g.select("month_year", "campaign_id", "ads", "spend", "impressions", "clicks",
                     F.col("purchases").cast("bigint").alias("purchases"), "purchase_value",
                     _ratio("purchase_value", "spend").alias("roas"), _ratio("spend", "purchases").alias("cpa"),
@@ -104,7 +112,7 @@ def campaign_monthly_performance(ads: DataFrame) -> DataFrame:
 def account_monthly_performance(ads: DataFrame, freq: DataFrame) -> DataFrame:
     """Monthly summary per advertiser account, with that account's own frequency and reach."""
     sums = ["spend", "impressions", "clicks", "purchases", "purchase_value"]
-    g = _group_performance(ads, ["account_id"], sums)
+    g = _group_performance(_ad_months(ads, ["account_id"], sums), ["account_id"], sums)
     fr = freq.groupBy("month_year", "account_id").agg(F.avg(F.col("frequency").cast("double")).alias("avg_frequency"),
                                                       F.sum("reach").alias("reach"))
     j = g.join(fr, ["month_year", "account_id"], "left")
@@ -116,16 +124,17 @@ def account_monthly_performance(ads: DataFrame, freq: DataFrame) -> DataFrame:
 
 def month_over_month(summary: DataFrame) -> DataFrame:
     """Each summary month beside the previous calendar month's row (when it has one)."""
-    cur = summary.withColumn("prev_month", F.date_format(F.add_months(F.to_date(F.concat("month_year", F.lit("-01"))),
-                                                                      -1), "yyyy-MM"))
-    prev = summary.select(F.col("month_year").alias("prev_month"), F.col("total_spend").alias("_ps"),
-                          F.col("avg_roas").alias("_pr"), F.col("champion_ads_count").alias("_pc"))
-    j = cur.join(prev, "prev_month", "left")
-    return j.select("month_year", "prev_month", "total_spend",
-                    (F.col("total_spend") - F.col("_ps")).cast("decimal(13,2)").alias("spend_change"),
-                    "avg_roas", (F.col("avg_roas") - F.col("_pr")).cast("decimal(9,4)").alias("roas_change"),
-                    "champion_ads_count",
-                    (F.col("champion_ads_count") - F.col("_pc")).cast("int").alias("champion_change"))
+    # One row per calendar month, so one task holds them all at any size.
+    before = Window.orderBy(_month_index("month_year")).rangeBetween(-1, -1)
+
+    def change(c: str, kind: str) -> Column:
+        return (F.col(c) - F.first(c).over(before)).cast(kind)
+
+    previous = F.add_months(F.to_date(F.concat("month_year", F.lit("-01"))), -1)
+    return summary.select("month_year", F.date_format(previous, "yyyy-MM").alias("prev_month"),
+                          "total_spend", change("total_spend", "decimal(13,2)").alias("spend_change"),
+                          "avg_roas", change("avg_roas", "decimal(9,4)").alias("roas_change"),
+                          "champion_ads_count", change("champion_ads_count", "int").alias("champion_change"))
 
 
 def _month_index(c: str) -> Column:
@@ -154,16 +163,28 @@ def rolling_7day_roas(ads: DataFrame, days: int = 7) -> DataFrame:
 
 def ad_lifetime_totals(ads: DataFrame) -> DataFrame:
     """Whole-life totals per ad and the number of months it was a champion."""
-    life = ads.groupBy("ad_id").agg(
+    months = ads.groupBy("ad_id", "month_year").agg(
         F.min("date_start").alias("first_date"), F.max("date_start").alias("last_date"),
-        F.countDistinct(F.when(F.col("impressions") > 0, F.col("date_start"))).alias("active_days"),
-        F.sum("spend").alias("spend"), F.sum("impressions").alias("impressions"),
-        F.sum("purchases").cast("bigint").alias("purchases"), F.sum("purchase_value").alias("purchase_value"))
-    champs = champion_ad_months(ads).groupBy("ad_id").agg(F.count(F.lit(1)).alias("champion_months"))
-    j = life.join(champs, "ad_id", "left")
-    return j.select("ad_id", "first_date", "last_date", "active_days", "spend", "impressions", "purchases",
-                    "purchase_value", double_ratio("purchase_value", "spend").alias("roas"),
-                    F.coalesce("champion_months", F.lit(0)).cast("bigint").alias("champion_months"))
+        # At most 31 days each.
+        F.size(F.collect_set(F.when(F.col("impressions") > 0, F.col("date_start")))).alias("active_days"),
+        *[F.sum(c).alias(c) for c in ("spend", "impressions", "purchases", "purchase_value")])
+    life = months.groupBy("ad_id").agg(
+        F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"),
+        F.sum("active_days").alias("active_days"), F.sum("spend").cast("decimal(22,2)").alias("spend"),
+        F.sum("impressions").alias("impressions"), F.sum("purchases").alias("purchases"),
+        F.sum("purchase_value").cast("decimal(22,2)").alias("purchase_value"),
+        F.count(F.when(is_champion(), F.lit(1))).alias("champion_months"))
+    return life.select("ad_id", "first_date", "last_date", "active_days", "spend", "impressions", "purchases",
+                       "purchase_value", double_ratio("purchase_value", "spend").alias("roas"), "champion_months")
+
+
+def champion_grain_mismatch(ads: DataFrame) -> DataFrame:
+    """Ad-months where the champion count, by ad, and the champion list, by ad and its names, disagree."""
+    named = ads.groupBy(*S.MONTHLY_AD_GROUP).agg(F.sum("spend").alias("spend"), F.sum("purchase_value").alias("purchase_value"))
+    per_ad = named.groupBy("month_year", "ad_id").agg(
+        is_champion(F.sum("spend"), F.sum("purchase_value")).alias("counted"),
+        F.count(F.when(is_champion(), F.lit(1))).alias("listed_rows"))
+    return per_ad.where(F.when(F.col("counted"), F.col("listed_rows") != 1).otherwise(F.col("listed_rows") > 0))
 
 
 def performance_by_ad_age(ads: DataFrame) -> DataFrame:

@@ -15,17 +15,6 @@ from pyspark.sql import functions as F
 from adlens.schemas import DELIVERY_ORDER
 
 
-def _order(descending: bool):
-    return [F.col(c).desc() if descending else F.col(c).asc() for c in DELIVERY_ORDER]
-
-
-def latest_per_key(df: DataFrame, key: list[str], order: list[str] | None = None) -> DataFrame:
-    """One row per key: the last in delivery order (copies tie harmlessly)."""
-    cols = order or DELIVERY_ORDER
-    w = Window.partitionBy(*key).orderBy(*[F.col(c).desc() for c in cols])
-    return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
-
-
 def latest_with_first_seen(df: DataFrame, key: list[str], values: list[str]) -> DataFrame:
     """One row per key with the latest delivery's ``values`` plus first/last delivery times.
 
@@ -40,12 +29,6 @@ def latest_with_first_seen(df: DataFrame, key: list[str], values: list[str]) ->
     return g.select(*key, *[F.col(f"_w.{c}").alias(c) for c in values], "first_fetched_at", "last_fetched_at")
 
 
-def earliest_per_key(df: DataFrame, key: list[str]) -> DataFrame:
-    """One row per key: the first in delivery order."""
-    w = Window.partitionBy(*key).orderBy(*_order(False))
-    return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
-
-
 def latest_rows(df: DataFrame, key: list[str]) -> DataFrame:
     """One row per key, the last in delivery order, with ``first_fetched_at``, as a window.
 
@@ -58,6 +41,6 @@ def latest_rows(df: DataFrame, key: list[str]) -> DataFrame:
     before the shuffle, as an aggregate would be.
     """
     first = F.min("fetched_at").over(Window.partitionBy(*key))
-    w = Window.partitionBy(*key).orderBy(*_order(True))
+    w = Window.partitionBy(*key).orderBy(*[F.col(c).desc() for c in DELIVERY_ORDER])
     return (df.withColumn("first_fetched_at", first).withColumn("_rank", F.row_number().over(w))
             .filter(F.col("_rank") == 1).drop("_rank"))

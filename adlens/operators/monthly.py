@@ -80,19 +80,25 @@ def champion_ads(ads: DataFrame, min_roas: Decimal = MIN_ROAS, min_spend: Decima
     return with_positions(champs, order)
 
 
-def with_positions(rows: DataFrame, order: list) -> DataFrame:
-    """Add ``position``, dense from 1 in ``order``, without bringing the rows into one task.
+def sorted_ranges(rows: DataFrame, order: list) -> DataFrame:
+    """Rows sorted in ranges: ``_range`` numbers the ranges in ``order``, ``_id`` the rows throughout.
 
-    Rows are sorted in ranges and numbered within each; a range starts after
-    the rows of those before it. The numbered rows are written out once, since
-    a second sort could draw other ranges.
+    The numbered rows are written out once, since a second sort could draw other ranges.
     """
-    path = workspace(rows.sparkSession, "positions")
+    path = workspace(rows.sparkSession, "ranges")
     numbered = rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
     numbered.write.parquet(path)
-    numbered = rows.sparkSession.read.schema(numbered.schema).parquet(path)
     # The upper bits of the id are the range, the lower 33 the place within it.
-    in_range = numbered.withColumn("_range", F.shiftright("_id", 33))
+    return rows.sparkSession.read.schema(numbered.schema).parquet(path).withColumn("_range", F.shiftright("_id", 33))
+
+
+def with_positions(rows: DataFrame, order: list) -> DataFrame:
+    """Add ``position``, dense from 1 in ``order``, without bringing the rows into one task.
+
+    Rows are sorted in ranges and numbered within each; a range starts after
+    the rows of those before it.
+    """
+    in_range = sorted_ranges(rows, order)
     sizes = in_range.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     before = sizes.select("_range", (F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")).alias("_before"))
     position = F.col("_before") + F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1
@@ -111,24 +117,15 @@ def ad_month_totals(ads: DataFrame) -> DataFrame:
     return ads.groupBy("month_year", "ad_id").agg(*_sums())
 
 
-def champions_per_month(ads: DataFrame, min_roas: Decimal = MIN_ROAS, min_spend: Decimal = MIN_SPEND,
-                        ad_months: DataFrame | None = None) -> DataFrame:
+def champions_per_month(ads: DataFrame, min_roas: Decimal = MIN_ROAS, min_spend: Decimal = MIN_SPEND) -> DataFrame:
     """Number of champion ad-months per month (ad grain, names ignored); months without any absent."""
-    am = ad_months if ad_months is not None else ad_month_roas(ads)
-    return (am.filter(is_champion(min_roas=min_roas, min_spend=min_spend))
+    return (ad_month_roas(ads).filter(is_champion(min_roas=min_roas, min_spend=min_spend))
             .groupBy("month_year").agg(F.count(F.lit(1)).alias("champion_count")))
 
 
-def ads_per_month(ads: DataFrame, ad_months: DataFrame | None = None) -> DataFrame:
-    """Monthly totals over all ads and ratio-of-sums metrics (unrounded doubles).
-
-    When per-(month, ad) totals are given they are rolled up instead of
-    rescanning the daily table.
-    """
-    src = ad_months if ad_months is not None else ads
-    agg = [F.sum(c).alias(c) for c in SUMMED] + [F.sum("_ctr_weighted" if ad_months is not None else
-                                                       F.col("outbound_ctr") * F.col("impressions")).alias("_ctr_weighted")]
-    g = src.groupBy("month_year").agg(*agg)
+def ads_per_month(ads: DataFrame) -> DataFrame:
+    """Monthly totals over all ads and ratio-of-sums metrics (unrounded doubles)."""
+    g = ads.groupBy("month_year").agg(*_sums())
     r = monthly_ratios(prefix="avg_")
     return g.select(
         "month_year",
@@ -149,45 +146,50 @@ def frequency_per_month(freq: DataFrame) -> DataFrame:
                                           F.sum("reach").alias("avg_reach"))
 
 
+def summary_measures(total, swap_video: bool = False) -> dict[str, tuple[Column, str]]:
+    """The stored summary measures and their types, from a month's sums; ``total(name)`` gives one sum."""
+    hook_src, hold_src = "video_thruplay_watched_actions", "video_watched_actions"
+    if swap_video:
+        hook_src, hold_src = hold_src, hook_src
+
+    def ratio(num: str, den: str, scale_up: int = 1) -> Column:
+        return decimal_ratio(total(num), total(den), scale_up)
+
+    return {
+        "total_spend": (total("spend"), "decimal(12,2)"),
+        "total_impressions": (total("impressions"), "bigint"),
+        "total_purchases": (total("purchases"), "int"),
+        "total_purchase_value": (total("purchase_value"), "decimal(12,2)"),
+        "total_clicks": (total("clicks"), "bigint"),
+        "avg_reach": (F.coalesce(total("reach"), F.lit(0)), "bigint"),
+        "avg_roas": (ratio("purchase_value", "spend"), "decimal(8,4)"),
+        "avg_cpa": (ratio("spend", "purchases"), "decimal(12,2)"),
+        "avg_cvr": (ratio("clicks", "impressions", 100), "decimal(8,4)"),
+        "avg_hook_rate": (ratio(hook_src, "impressions", 100), "decimal(8,4)"),
+        "avg_hold_rate": (ratio(hold_src, "impressions", 100), "decimal(8,4)"),
+        "avg_cost_per_hook": (ratio("spend", hook_src), "decimal(12,2)"),
+        "avg_outbound_ctr": (ratio("_ctr_weighted", "impressions"), "decimal(8,4)"),
+        # Mean as an exact decimal quotient so the cast to 4 places rounds once.
+        "avg_frequency": (F.coalesce(ratio("frequency", "frequency_days"), F.lit(0)), "decimal(8,4)"),
+        "champion_ads_count": (total("champions"), "int"),
+    }
+
+
 def summary_rows(ads: DataFrame, freq: DataFrame, min_roas: Decimal = MIN_ROAS,
                  min_spend: Decimal = MIN_SPEND, swap_video: bool = False) -> DataFrame:
     """Monthly summary rows (without id / updated_at), cast to stored types.
 
-    One scan of the ad table feeds a (month, ad) aggregate that serves both
-    the champion count and the month totals; the month-level sides are
-    bounded by the number of calendar months, so they are broadcast.
+    The ad table is read once: its (month, ad) sums give both the month's
+    totals and its number of champions. The account side has one row per
+    calendar month, so it is broadcast.
     """
-    am = ad_month_totals(ads)  # both branches reuse one shuffle (ReusedExchange)
-    champs = champions_per_month(ads, min_roas, min_spend, ad_months=am)
-    month = am.groupBy("month_year").agg(*[F.sum(c).alias(c) for c in SUMMED],
-                                         F.sum("_ctr_weighted").alias("_ctr_weighted"))
-    # Mean as an exact decimal quotient so the cast to 4 places rounds once.
-    fr = freq.groupBy("month_year").agg(
-        decimal_ratio(F.sum("frequency"), F.count("frequency")).alias("avg_frequency"),
-        F.sum("reach").alias("avg_reach"))
-    j = (month.join(F.broadcast(fr), "month_year", "left")
-         .join(F.broadcast(champs), "month_year", "left"))
-    hook_src, hold_src = "video_thruplay_watched_actions", "video_watched_actions"
-    if swap_video:
-        hook_src, hold_src = hold_src, hook_src
-    return j.select(
-        "month_year",
-        F.col("spend").cast("decimal(12,2)").alias("total_spend"),
-        F.col("impressions").cast("bigint").alias("total_impressions"),
-        F.col("purchases").cast("int").alias("total_purchases"),
-        F.col("purchase_value").cast("decimal(12,2)").alias("total_purchase_value"),
-        F.col("clicks").cast("bigint").alias("total_clicks"),
-        F.coalesce(F.col("avg_reach"), F.lit(0)).cast("bigint").alias("avg_reach"),
-        decimal_ratio("purchase_value", "spend").cast("decimal(8,4)").alias("avg_roas"),
-        decimal_ratio("spend", "purchases").cast("decimal(12,2)").alias("avg_cpa"),
-        decimal_ratio("clicks", "impressions", 100).cast("decimal(8,4)").alias("avg_cvr"),
-        decimal_ratio(hook_src, "impressions", 100).cast("decimal(8,4)").alias("avg_hook_rate"),
-        decimal_ratio(hold_src, "impressions", 100).cast("decimal(8,4)").alias("avg_hold_rate"),
-        decimal_ratio("spend", hook_src).cast("decimal(12,2)").alias("avg_cost_per_hook"),
-        decimal_ratio("_ctr_weighted", "impressions").cast("decimal(8,4)").alias("avg_outbound_ctr"),
-        F.coalesce(F.col("avg_frequency"), F.lit(0)).cast("decimal(8,4)").alias("avg_frequency"),
-        F.coalesce(F.col("champion_count"), F.lit(0)).cast("int").alias("champion_ads_count"),
-    )
+    month = ad_month_totals(ads).groupBy("month_year").agg(
+        *[F.sum(c).alias(c) for c in [*SUMMED, "_ctr_weighted"]],
+        F.count(F.when(is_champion(min_roas=min_roas, min_spend=min_spend), F.lit(1))).alias("champions"))
+    accounts = freq.groupBy("month_year").agg(F.sum("frequency").alias("frequency"), F.count("frequency").alias("frequency_days"),
+                                              F.sum("reach").alias("reach"))
+    joined = month.join(F.broadcast(accounts), "month_year", "left")
+    return joined.select("month_year", *[v.cast(t).alias(c) for c, (v, t) in summary_measures(F.col, swap_video).items()])
 
 
 def video_metrics_daily_formulas(ads: DataFrame) -> DataFrame:

@@ -103,6 +103,9 @@ def recover_failed_fetches(fetch_runs: DataFrame, ad_reports: DataFrame, account
 
     def per_level(reports: DataFrame, key: list[str], level: str) -> DataFrame:
         mine = pairs.filter(F.col("level") == level)
+        # Only failed fetches and their reruns matter: the rest of the reports is dropped in the scan's stage.
+        asked = mine.select(F.explode(F.array("fetch_id", "retry_fetch_id")).alias("fetch_id"))
+        reports = reports.select("fetch_id", "page", "pos", *key).join(asked, "fetch_id", "left_semi")
         counts = reports.select("fetch_id", "page", "pos").distinct().groupBy("fetch_id") \
             .agg(F.count(F.lit(1)).alias("n"))
         # Struct keys compare null fields as equal, so a null id is a value of its own.

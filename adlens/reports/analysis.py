@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adlens import schemas as S
 from adlens.functions.creators import roster_pairs
 from adlens.operators import analysis as A
-from adlens.operators.daily import stored_ad_metrics
+from adlens.operators import trends as T
 from adlens.operators.monthly import summary_rows
 from adlens.plans import jobs
 from adlens.reports.core import _open
-from adlens.sources.landed import accepted_ad_rows
+from adlens.reports.rows import delivered_metrics
+from adlens.sources.landed import accepted_account_rows, accepted_ad_rows
 
 
 def _tables(spark: SparkSession, root: str, accounts: bool = False):
@@ -83,8 +85,7 @@ def account_impression_reconciliation(spark: SparkSession, root: str) -> DataFra
 
 
 def _delivered_metrics(spark: SparkSession, root: str) -> DataFrame:
-    landed = _open(spark, root)
-    return stored_ad_metrics(accepted_ad_rows(landed, dedupe=True), roster_pairs(landed.creator_roster))
+    return delivered_metrics(spark, root, ["fetched_at", *S.AD_KEY, "impressions", "spend", "purchases", "purchase_value"])
 
 
 def restatement_deltas(spark: SparkSession, root: str) -> DataFrame:
@@ -97,15 +98,7 @@ def attribution_lag_curve(spark: SparkSession, root: str) -> DataFrame:
 
 def champion_grain_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Ad-months where the ad-grain champion count and the named champion list disagree."""
-    from adlens.operators.monthly import ad_month_roas, is_champion, monthly_by_ad
-    ads = _tables(spark, root)[1]
-    counted = ad_month_roas(ads).select("month_year", "ad_id", is_champion().alias("counted"))
-    listed = (monthly_by_ad(ads).filter(is_champion())
-              .groupBy("month_year", "ad_id").agg(F.count(F.lit(1)).alias("listed_rows")))
-    j = counted.join(listed, ["month_year", "ad_id"], "left").withColumn(
-        "listed_rows", F.coalesce("listed_rows", F.lit(0)).cast("bigint"))
-    return j.filter((F.col("counted") & (F.col("listed_rows") != 1))
-                    | (~F.col("counted") & (F.col("listed_rows") > 0)))
+    return A.champion_grain_mismatch(_tables(spark, root)[1])
 
 
 def spend_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
@@ -134,3 +127,21 @@ def budget_pacing(spark: SparkSession, root: str) -> DataFrame:
 def adset_creative_test(spark: SparkSession, root: str) -> DataFrame:
     """Which ads beat the other ads of their ad set by more than chance."""
     return A.adset_creative_test(_tables(spark, root)[1])
+
+
+def creative_fatigue(spark: SparkSession, root: str) -> DataFrame:
+    """How each ad's click-through rate and ROAS fall as its impressions add up."""
+    return T.creative_fatigue(_tables(spark, root)[1])
+
+
+def recent_roas_nowcast(spark: SparkSession, root: str, as_of: dt.date = dt.date(2025, 6, 30)) -> DataFrame:
+    """Expected final spend, revenue and ROAS per account of the days up to ``as_of``."""
+    rows = delivered_metrics(spark, root, ["fetched_at", *S.AD_KEY, "account_id", "spend", "purchase_value"])
+    return T.recent_roas_nowcast(rows, as_of)
+
+
+def month_settledness(spark: SparkSession, root: str) -> DataFrame:
+    """When each month's summary last changed, and by which fetch."""
+    landed = _open(spark, root)
+    ads = jobs.ad_day_values(accepted_ad_rows(landed, dedupe=False), [])
+    return T.month_settledness(ads, jobs.account_values(accepted_account_rows(landed, dedupe=False)))

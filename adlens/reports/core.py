@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens import schemas as S
+from adlens.functions.numbers import stable_id
 from adlens.operators import monthly as M
 from adlens.plans import jobs
 from adlens.plans.store import ACCOUNT_FREQUENCY, AD_INSIGHTS, MONTHLY_SUMMARY, TableStore
 from adlens.session import apply_job_settings, workspace
-from adlens.sources.landed import Landed, accepted_ad_rows
+from adlens.sources.landed import Landed, accepted, accepted_ad_rows
 
 
 def _open(spark: SparkSession, root: str) -> Landed:
@@ -137,20 +138,23 @@ def champions_for_month(spark: SparkSession, root: str, as_of: dt.date | None =
     """Champion rows of the month of ``as_of`` (default: the latest report date)."""
     landed = _open(spark, root)
     as_of = as_of or latest_report_date(landed)
-    return M.champions_for_month(jobs.ad_table(landed), as_of)
+    return M.champions_for_month(jobs.ad_table(landed.of_month(as_of.strftime("%Y-%m"))), as_of)
 
 
 def summary_for_month(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Summary row of the month of ``as_of`` (default: the latest report date)."""
     landed = _open(spark, root)
     as_of = as_of or latest_report_date(landed)
-    store = _loaded_store(spark, landed, "summary_for_month")
-    jobs.refresh_monthly_summary(store, jobs.store_clock(store), months=[as_of.strftime("%Y-%m")])
-    return store.read(MONTHLY_SUMMARY).filter(F.col("month_year") == as_of.strftime("%Y-%m"))
+    times = [accepted(reports, landed.fetch_runs, dedupe=False).agg(F.max("fetched_at").alias("t"))
+             for reports in (landed.ad_reports, landed.account_reports)]
+    clock = times[0].union(times[1]).agg(F.max("t")).first()[0]
+    month = landed.of_month(as_of.strftime("%Y-%m"))
+    row = M.summary_rows(jobs.ad_table(month), jobs.account_table(month))
+    return row.withColumns({"id": stable_id("month_year"), "updated_at": F.lit(clock)}).select(*S.names(S.MONTHLY_SUMMARY))
 
 
 def top_ads_by_roas(spark: SparkSession, root: str, as_of: dt.date | None = None, k: int = 10) -> DataFrame:
     """The month's top ``k`` champion groups by ROAS."""
     landed = _open(spark, root)
     as_of = as_of or latest_report_date(landed)
-    return M.top_ads_by_roas(jobs.ad_table(landed), as_of, k)
+    return M.top_ads_by_roas(jobs.ad_table(landed.of_month(as_of.strftime("%Y-%m"))), as_of, k)

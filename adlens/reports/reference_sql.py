@@ -355,6 +355,154 @@ FROM (SELECT month_year, account_id, ad_id, sum(spend) AS spend FROM ad_tbl GROU
 LEFT JOIN champ c ON c.month_year = p.month_year AND c.ad_id = p.ad_id
 GROUP BY p.month_year, p.account_id""")
 
+_MONEY = "CAST(sum(spend) AS DECIMAL(22,2)) AS spend"
+_VALUE = "CAST(sum(purchase_value) AS DECIMAL(22,2)) AS purchase_value"
+_ROAS = "CAST(sum(purchase_value) AS DOUBLE) / NULLIF(CAST(sum(spend) AS DOUBLE), 0) AS roas"
+_CPA = "CAST(sum(spend) AS DOUBLE) / NULLIF(sum(purchases), 0) AS cpa"
+_CHAMPION_ADS = "count(DISTINCT CASE WHEN is_champ THEN ad_id END) AS champion_ads"
+_FLAGGED = "(SELECT t.*, c.ad_id IS NOT NULL AS is_champ FROM ad_tbl t LEFT JOIN champ c USING (month_year, ad_id))"
+
+
+def _total(*names: str) -> str:
+    return ", ".join(f"CAST(sum({n}) AS BIGINT) AS {n}" for n in names)
+
+
+CREATOR_MONTHLY_PERFORMANCE_SQL = _with(f"""
+SELECT month_year, creator, count(DISTINCT ad_id) AS ads, {_MONEY}, {_total('impressions', 'purchases')}, {_VALUE}, {_ROAS}, {_CHAMPION_ADS}
+FROM (SELECT *, creator_1 AS creator FROM {_FLAGGED} UNION ALL SELECT *, creator_2 FROM {_FLAGGED})
+WHERE creator IS NOT NULL GROUP BY month_year, creator""")
+
+CAMPAIGN_MONTHLY_PERFORMANCE_SQL = _with(f"""
+SELECT month_year, campaign_id, count(DISTINCT ad_id) AS ads, {_MONEY}, {_total('impressions', 'clicks', 'purchases')}, {_VALUE},
+  {_ROAS}, {_CPA}, {_CHAMPION_ADS}
+FROM {_FLAGGED} GROUP BY month_year, campaign_id""")
+
+ACCOUNT_MONTHLY_PERFORMANCE_SQL = _with(f"""
+SELECT a.month_year, a.account_id, spend, impressions, clicks, purchases, purchase_value, roas, cpa, cvr, avg_frequency, reach, champion_ads
+FROM (SELECT month_year, account_id, {_MONEY}, {_total('impressions', 'clicks', 'purchases')}, {_VALUE}, {_ROAS}, {_CPA},
+        CAST(sum(clicks) AS DOUBLE) / NULLIF(sum(impressions), 0) * 100 AS cvr, {_CHAMPION_ADS}
+      FROM {_FLAGGED} GROUP BY month_year, account_id) a
+LEFT JOIN (SELECT month_year, account_id, avg(CAST(frequency AS DOUBLE)) AS avg_frequency, {_total('reach')}
+           FROM acc_tbl GROUP BY ALL) f ON a.month_year = f.month_year AND a.account_id = f.account_id""")
+
+CHAMPION_GRAIN_MISMATCH_SQL = _with(f"""
+, listed AS (SELECT month_year, ad_id, count(*) AS n FROM (
+    SELECT month_year, ad_id FROM ad_tbl GROUP BY {GROUP}
+    HAVING sum(spend) > 1000 AND sum(purchase_value) > 5.5 * sum(spend)) GROUP BY ALL)
+SELECT month_year, ad_id, champ.ad_id IS NOT NULL AS counted, COALESCE(n, 0) AS listed_rows
+FROM champ FULL JOIN listed USING (month_year, ad_id) WHERE champ.ad_id IS NULL OR n IS DISTINCT FROM 1""")
+
+CHAMPION_STREAKS_SQL = _with("""
+SELECT ad_id, min(month_year) AS first_month, max(month_year) AS last_month, CAST(count(*) AS INTEGER) AS months FROM (
+  SELECT ad_id, month_year, CAST(month_year || '-01' AS DATE)
+    - to_months(CAST(row_number() OVER (PARTITION BY ad_id ORDER BY month_year) AS INTEGER)) AS run FROM champ)
+GROUP BY ad_id, run""")
+
+MONTH_OVER_MONTH_SUMMARY_SQL = _with(f"""
+, s AS (WITH {_summary('NULL')}),
+b AS (SELECT *, strftime(CAST(month_year || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m') AS prev_month FROM s)
+SELECT b.month_year, b.prev_month, b.total_spend, b.total_spend - p.total_spend AS spend_change, b.avg_roas,
+  b.avg_roas - p.avg_roas AS roas_change, b.champion_ads_count, b.champion_ads_count - p.champion_ads_count AS champion_change
+FROM b LEFT JOIN s p ON p.month_year = b.prev_month""")
+
+_IN_ORDER = "ORDER BY fetched_at, fetch_id, page, pos"
+RESTATEMENT_DELTAS_SQL = _with("SELECT ad_id, date_start, date_stop, count(*) AS deliveries, " + ", ".join(
+    f"{pick}({c} {_IN_ORDER}) AS {name}_{c}" for c in ("impressions", "spend", "purchases", "purchase_value")
+    for pick, name in (("first", "first"), ("last", "final"))) + " FROM ad_m GROUP BY ad_id, date_start, date_stop HAVING count(*) > 1")
+
+ATTRIBUTION_LAG_CURVE_SQL = _with("""
+SELECT CAST(CAST(timezone('UTC', m.fetched_at) AS DATE) - m.date_start AS INTEGER) AS lag, count(*) AS rows,
+  CAST(sum(m.purchases) AS BIGINT) AS observed_purchases, CAST(sum(t.purchases) AS BIGINT) AS final_purchases,
+  CAST(sum(m.purchases) AS DOUBLE) / NULLIF(sum(t.purchases), 0) AS completeness
+FROM ad_m m JOIN ad_tbl t USING (ad_id, date_start, date_stop) GROUP BY 1""")
+
+AD_NAME_CHANGES_SQL = _with("""
+SELECT month_year, ad_id, count(DISTINCT ad_name) + max(CAST(ad_name IS NULL AS BIGINT)) AS names,
+  COALESCE(list_sort(list(DISTINCT ad_name) FILTER (WHERE ad_name IS NOT NULL)), []) AS name_list
+FROM ad_tbl GROUP BY month_year, ad_id HAVING names > 1""")
+
+AD_DIMENSION_SQL = _with("SELECT ad_id, " + ", ".join(
+    f"last({c} {_IN_ORDER}) FILTER (WHERE {c} <> '') AS {c}"
+    for c in ("ad_name", "adset_id", "adset_name", "campaign_id", "campaign_name", "account_id")) + """,
+  min(date_start) AS first_date, max(date_start) AS last_date,
+  count(DISTINCT CASE WHEN adset_id IS NOT NULL AND campaign_id IS NOT NULL AND account_id IS NOT NULL
+                      THEN {'s': adset_id, 'c': campaign_id, 'a': account_id} END) AS hierarchies
+FROM ad_m GROUP BY ad_id""")
+
+UNMATCHED_ADSET_NAMES_SQL = _with("""
+SELECT adset_name, count(*) AS rows, count(DISTINCT ad_id) AS ads FROM ad_tbl
+WHERE adset_name <> '' AND creator_1 IS NULL GROUP BY adset_name""")
+
+DAILY_ACCOUNT_KPIS_SQL = _with(f"""
+SELECT a.*, f.frequency, f.reach FROM (
+  SELECT account_id, date_start, {_MONEY}, {_total('impressions', 'clicks', 'purchases')}, {_VALUE}, {_ROAS}, {_CPA}
+  FROM ad_tbl GROUP BY account_id, date_start) a LEFT JOIN acc_tbl f ON a.account_id = f.account_id AND a.date_start = f.date_start""")
+
+ACCOUNT_IMPRESSION_RECONCILIATION_SQL = _with("""
+SELECT account_id, date_start, a.n AS ad_impressions, f.impressions AS account_impressions, f.impressions - a.n AS diff
+FROM (SELECT account_id, date_start, CAST(sum(impressions) AS BIGINT) AS n FROM ad_tbl WHERE account_id IS NOT NULL GROUP BY ALL) a
+FULL JOIN acc_tbl f USING (account_id, date_start)""")
+
+_LANDED = """
+WITH landed AS (
+  SELECT DISTINCT 'ad' AS level, fetch_id, page, pos, {'a': ad_id, 'b': date_start, 'c': date_stop} AS key, date_start, date_stop FROM ad_reports
+  UNION ALL
+  SELECT DISTINCT 'account', fetch_id, page, pos, {'a': account_id, 'b': date_start, 'c': NULL}, date_start, date_stop FROM account_reports)"""
+
+FETCH_RUN_SUMMARY_SQL = _LANDED + """
+SELECT f.fetch_id, f.level, any_value(f.status) AS status, count(l.page) AS rows, count(DISTINCT l.page) AS pages,
+  count(DISTINCT CASE WHEN l.page IS NOT NULL THEN l.key END) AS keys, CAST(min(l.date_start) AS DATE) AS min_date,
+  CAST(max(l.date_start) AS DATE) AS max_date, any_value(CAST(trunc(epoch(f.finished_at - f.started_at)) AS BIGINT)) AS seconds
+FROM fetch_runs f LEFT JOIN landed l USING (fetch_id, level) GROUP BY f.fetch_id, f.level"""
+
+WINDOW_VIOLATIONS_SQL = _LANDED + """
+SELECT source, fetch_id, page, pos, reason FROM (
+  SELECT l.level || '_reports' AS source, l.fetch_id, page, pos,
+    CASE WHEN f.fetch_id IS NULL THEN 'unknown_fetch' WHEN f.level <> l.level THEN 'wrong_level'
+         WHEN CAST(l.date_start AS DATE) < f.since OR CAST(l.date_stop AS DATE) > f.until THEN 'outside_window' END AS reason
+  FROM landed l LEFT JOIN fetch_runs f USING (fetch_id)) WHERE reason IS NOT NULL"""
+
+RECOVER_FAILED_FETCHES_SQL = _LANDED + """,
+pair AS (SELECT f.fetch_id, f.level, f.account_id, (SELECT min(r.fetch_id) FROM fetch_runs r
+           WHERE r.retry_of = f.fetch_id AND r.status = 'succeeded') AS retry_fetch_id FROM fetch_runs f WHERE f.status = 'failed'),
+size AS (SELECT level, fetch_id, count(*) AS n FROM landed GROUP BY ALL),
+lost AS (SELECT p.fetch_id, count(DISTINCT l.key) AS n FROM pair p JOIN landed l USING (fetch_id, level)
+         LEFT JOIN (SELECT DISTINCT level, fetch_id, key FROM landed) r
+           ON r.fetch_id = p.retry_fetch_id AND r.level = p.level AND r.key = l.key
+         WHERE r.fetch_id IS NULL GROUP BY ALL)
+SELECT p.fetch_id, p.level, p.account_id, p.retry_fetch_id, COALESCE(a.n, 0) AS landed_rows, COALESCE(b.n, 0) AS retry_rows,
+  COALESCE(lost.n, 0) AS uncovered_keys, p.retry_fetch_id IS NOT NULL AND COALESCE(lost.n, 0) = 0 AS recovered
+FROM pair p LEFT JOIN size a ON a.fetch_id = p.fetch_id AND a.level = p.level
+LEFT JOIN size b ON b.fetch_id = p.retry_fetch_id AND b.level = p.level LEFT JOIN lost ON lost.fetch_id = p.fetch_id"""
+
+LOOKBACK_WINDOW_SQL = _with("""
+SELECT ad_id, date_start, date_stop, count(*) AS deliveries FROM ad_m
+WHERE date_start BETWEEN (SELECT max(until) FROM ok) - 7 AND (SELECT max(until) FROM ok) GROUP BY ALL""")
+
+CREATIVE_FATIGUE_SQL = _with(f"""
+, day AS (SELECT ad_id, date_start, sum(impressions) AS n FROM ad_tbl GROUP BY ALL),
+banded AS (SELECT d.ad_id, d.date_start, CAST(COALESCE(sum(e.n), 0) // 10000 AS BIGINT) AS band
+           FROM day d LEFT JOIN day e ON e.ad_id = d.ad_id AND e.date_start < d.date_start GROUP BY ALL),
+g AS (SELECT ad_id, band, min(date_start) AS first_date, max(date_start) AS last_date, {_MONEY}, {_total('impressions', 'clicks')}, {_VALUE},
+        CAST(sum(clicks) AS DOUBLE) / NULLIF(sum(impressions), 0) * 100 AS ctr, {_ROAS}
+      FROM ad_tbl JOIN banded USING (ad_id, date_start) GROUP BY ad_id, band)
+SELECT g.*, g.ctr / NULLIF(f.ctr, 0) AS ctr_kept, g.roas / NULLIF(f.roas, 0) AS roas_kept FROM g JOIN g f ON f.ad_id = g.ad_id AND f.band = 0""")
+
+RECENT_ROAS_NOWCAST_SQL = _with("""
+, d AS (SELECT *, CAST(timezone('UTC', fetched_at) AS DATE) - date_start AS lag FROM ad_m
+        WHERE CAST(timezone('UTC', fetched_at) AS DATE) <= DATE '2025-06-30'),
+t AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY ad_id, date_start, date_stop
+        ORDER BY fetched_at DESC, fetch_id DESC, page DESC, pos DESC) = 1),
+share AS (SELECT d.lag, CAST(sum(d.spend) AS DOUBLE) / NULLIF(CAST(sum(t.spend) AS DOUBLE), 0) AS s,
+            CAST(sum(d.purchase_value) AS DOUBLE) / NULLIF(CAST(sum(t.purchase_value) AS DOUBLE), 0) AS v
+          FROM d JOIN t USING (ad_id, date_start, date_stop) WHERE d.date_start < DATE '2025-06-23' GROUP BY d.lag)
+SELECT *, expected_purchase_value / NULLIF(expected_spend, 0) AS expected_roas FROM (
+  SELECT account_id, date_start, CAST(sum(spend) AS DECIMAL(22,2)) AS spend, CAST(sum(purchase_value) AS DECIMAL(22,2)) AS purchase_value,
+    sum(CAST(spend AS DOUBLE) / COALESCE(NULLIF(s, 0), 1)) AS expected_spend,
+    sum(CAST(purchase_value AS DOUBLE) / COALESCE(NULLIF(v, 0), 1)) AS expected_purchase_value
+  FROM t LEFT JOIN share USING (lag) WHERE date_start BETWEEN DATE '2025-06-23' AND DATE '2025-06-30' GROUP BY ALL)""")
+
+
 #: Reference statement per report name.
 QUERIES: dict[str, str] = {
     "champion_spend_share": CHAMPION_SPEND_SHARE_SQL,
@@ -385,4 +533,23 @@ QUERIES: dict[str, str] = {
     "performance_by_ad_age": PERFORMANCE_BY_AD_AGE_SQL,
     "fetch_schedule_gaps": FETCH_SCHEDULE_GAPS_SQL,
     "rolling_7day_roas": ROLLING_7DAY_ROAS_SQL,
+    "creator_monthly_performance": CREATOR_MONTHLY_PERFORMANCE_SQL,
+    "campaign_monthly_performance": CAMPAIGN_MONTHLY_PERFORMANCE_SQL,
+    "account_monthly_performance": ACCOUNT_MONTHLY_PERFORMANCE_SQL,
+    "champion_grain_mismatch": CHAMPION_GRAIN_MISMATCH_SQL,
+    "champion_streaks": CHAMPION_STREAKS_SQL,
+    "month_over_month_summary": MONTH_OVER_MONTH_SUMMARY_SQL,
+    "restatement_deltas": RESTATEMENT_DELTAS_SQL,
+    "attribution_lag_curve": ATTRIBUTION_LAG_CURVE_SQL,
+    "ad_name_changes": AD_NAME_CHANGES_SQL,
+    "ad_dimension": AD_DIMENSION_SQL,
+    "unmatched_adset_names": UNMATCHED_ADSET_NAMES_SQL,
+    "daily_account_kpis": DAILY_ACCOUNT_KPIS_SQL,
+    "account_impression_reconciliation": ACCOUNT_IMPRESSION_RECONCILIATION_SQL,
+    "fetch_run_summary": FETCH_RUN_SUMMARY_SQL,
+    "window_violations": WINDOW_VIOLATIONS_SQL,
+    "recover_failed_fetches": RECOVER_FAILED_FETCHES_SQL,
+    "lookback_window": LOOKBACK_WINDOW_SQL,
+    "creative_fatigue": CREATIVE_FATIGUE_SQL,
+    "recent_roas_nowcast": RECENT_ROAS_NOWCAST_SQL,
 }

@@ -36,29 +36,35 @@ def normalize_account_rows(spark: SparkSession, root: str) -> DataFrame:
                        "impressions", "reach")
 
 
-def _metrics(spark: SparkSession, root: str) -> DataFrame:
+def delivered_metrics(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    """The named stored measures of every accepted ad row, re-sent copies once.
+
+    Copies are dropped after the measures are taken, so the shuffle carries
+    these columns and not the action lists they come from.
+    """
     landed = _open(spark, root)
-    return stored_ad_metrics(accepted_ad_rows(landed, dedupe=True), roster_pairs(landed.creator_roster))
+    rows = stored_ad_metrics(accepted_ad_rows(landed, dedupe=False), roster_pairs(landed.creator_roster))
+    return rows.select("fetch_id", "page", "pos", *columns).dropDuplicates(["fetch_id", "page", "pos"])
 
 
 def daily_ad_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Stored daily measures and ratios of every accepted ad row."""
-    return _metrics(spark, root).select(
-        "fetch_id", "page", "pos", "ad_id", "date_start", "impressions", "spend", "clicks", "purchases",
+    return delivered_metrics(spark, root, [
+        "ad_id", "date_start", "impressions", "spend", "clicks", "purchases",
         "purchase_value", "video_thruplay_watched_actions", "video_watched_actions", "video_view", "cvr", "cpa",
         "roas", "hook_rate", "hold_rate", "cost_per_hook", "outbound_ctr", "creator_1", "creator_2",
-        "ad_created_time")
+        "ad_created_time"])
 
 
 def action_measures(spark: SparkSession, root: str) -> DataFrame:
     """Purchases, purchase value, views and thruplays picked from the ordered action lists."""
-    return _metrics(spark, root).select("fetch_id", "page", "pos", "purchases", "purchase_value", "video_view",
-                                        "video_watched_actions", "video_thruplay_watched_actions")
+    return delivered_metrics(spark, root, ["purchases", "purchase_value", "video_view",
+                                           "video_watched_actions", "video_thruplay_watched_actions"])
 
 
 def outbound_ctr_daily(spark: SparkSession, root: str) -> DataFrame:
     """Outbound CTR from element 0 of the source's list."""
-    return _metrics(spark, root).select("fetch_id", "page", "pos", "outbound_ctr")
+    return delivered_metrics(spark, root, ["outbound_ctr"])
 
 
 def creator_tags(spark: SparkSession, root: str) -> DataFrame:

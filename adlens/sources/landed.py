@@ -8,7 +8,7 @@ a failed fetch landed its first pages but committed nothing. Rows equal in
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,38 +17,9 @@ from adlens import schemas as S
 from adlens.functions.numbers import DATE_TEXT, checked
 
 
-#: Identity of a delivered row in each landed report table; copies share it.
-ROW_IDENTITY = {
-    "ad_reports": ["fetch_id", "page", "pos"],
-    "account_reports": ["fetch_id", "page", "pos"],
-    "ad_report_pages": ["fetch_id", "page"],
-}
-
-
-def spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash-spread a scan that yields fewer splits than the session has cores.
-
-    A Parquet row group is the smallest unit Spark can split a file into, so
-    a landing written as a few large files with one row group each is read
-    by a few tasks, and all per-row work after the scan would stay on them.
-    Large landings have many splits and pass through unchanged. The hash of
-    the row identity is deterministic, so a retried task gets the same rows.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One landed table under its declared schema (never inferred).
-
-    Report tables are spread over the session's cores when the files give
-    too few splits (see :func:`spread`).
-    """
-    schema = S.LANDED[name]
-    df = spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
-    return spread(df, ROW_IDENTITY[name]) if name in ROW_IDENTITY else df
+    """One landed table under its declared schema (never inferred)."""
+    return spark.read.schema(S.LANDED[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 @dataclass
@@ -65,6 +36,16 @@ class Landed:
     def open(cls, spark: SparkSession, root: str) -> "Landed":
         return cls(**{name: read_table(spark, root, name) for name in S.LANDED})
 
+    def of_month(self, month: str) -> "Landed":
+        """The same landing with only the report rows of one 'yyyy-MM' month.
+
+        The landed date text is compared before it is parsed, so the Parquet
+        scan can skip the row groups of other months.
+        """
+        def rows(reports: DataFrame) -> DataFrame:
+            return reports.where(F.col("date_start").startswith(month))
+        return replace(self, ad_reports=rows(self.ad_reports), account_reports=rows(self.account_reports))
+
 
 def succeeded_fetches(fetch_runs: DataFrame, level: str | None = None) -> DataFrame:
     """Committed fetches, optionally of one report level."""

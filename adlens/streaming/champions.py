@@ -1,36 +1,25 @@
 """Alert when an ad-month first qualifies as a champion while reports stream in.
 
-State is kept per (month_year, ad_id) with ``applyInPandasWithState``. It
-holds that ad-month's accepted deliveries (a month has at most ~31 report
-days times a handful of re-deliveries, so the state per group is small and
-bounded). After each micro-batch the group replays its deliveries in
-delivery order: every delivery replaces its ad-day's spend and revenue, and
-the running month totals are tested after each one. The first delivery at
-which the ad-month passes the champion test gives ``first_fetched_at``, so
-the answer does not depend on where batch boundaries fall. Money is kept in
-integer cents, so the strict test (spend > 1000 and revenue > 5.5 x spend)
-is exact.
+Each micro-batch adds its accepted deliveries, a few numbers each, to a table
+partitioned by month. The ad-months it touched are then judged again over all
+their deliveries: every delivery replaces its ad-day's spend and revenue, and
+the running month totals are tested after each one. The first delivery at which
+the ad-month passes the champion test gives ``first_fetched_at``, so the answer
+does not depend on where batch boundaries fall. Money is kept in integer cents,
+so the strict test (spend > 1000 and revenue > 5.5 x spend) is exact.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from adlens.functions.numbers import decimal_text, month_key
 from adlens.operators.daily import action_measures
 from adlens.plans.store import TableSpec, TableStore
 from adlens.sources.landed import typed_dates
-from adlens.streaming.tables import ROCKSDB_STATE_STORE, use_state_store
 
 OUTPUT = T.StructType([
     T.StructField("month_year", T.StringType()),
@@ -38,7 +27,6 @@ OUTPUT = T.StructType([
     T.StructField("first_fetched_at", T.TimestampType()),
     T.StructField("champion_now", T.BooleanType()),
 ])
-STATE = T.StructType([T.StructField("rows", T.StringType())])
 
 #: Stored first-seen table, one row per ad-month that ever qualified.
 FIRST_SEEN = TableSpec("first_seen", OUTPUT, ["month_year", "ad_id"], sort_within=["ad_id"])
@@ -60,49 +48,31 @@ def delivery_cents(rows: DataFrame) -> DataFrame:
         (spend * 100).cast("long").alias("s"), (value * 100).cast("long").alias("v"))
 
 
-def _replay(rows: list) -> tuple[int | None, bool]:
-    """First delivery time at which the month passes, and whether it passes after all deliveries."""
-    rows = sorted(rows, key=lambda r: (r[0], r[1], r[2], r[3]))
-    day: dict = {}
-    spend = value = 0
-    first = None
-    for t, _f, _p, _q, d0, d1, s, v in rows:
-        old = day.get((d0, d1))
-        if old is not None:
-            spend -= old[0]
-            value -= old[1]
-        day[(d0, d1)] = (s, v)
-        spend += s
-        value += v
-        if first is None and spend > MIN_SPEND_CENTS and value * ROAS_DEN > spend * ROAS_NUM:
-            first = t
-    now = spend > MIN_SPEND_CENTS and value * ROAS_DEN > spend * ROAS_NUM
-    return first, now
-
-
-def _track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    month, ad = key
-    seen = {}
-    if state.exists:
-        for r in json.loads(state.get[0]):
-            seen[(r[1], r[2], r[3])] = tuple(r)
-    for pdf in batches:
-        for r in pdf[["t", "fetch_id", "page", "pos", "d0", "d1", "s", "v"]].itertuples(index=False):
-            # Re-sent copies share (fetch_id, page, pos) and count once.
-            seen[(int(r.fetch_id), int(r.page), int(r.pos))] = (
-                int(r.t), int(r.fetch_id), int(r.page), int(r.pos), r.d0, r.d1, int(r.s), int(r.v))
-    rows = list(seen.values())
-    state.update((json.dumps(rows),))
-    first, now = _replay(rows)
-    if first is not None:
-        yield pd.DataFrame({"month_year": [month], "ad_id": [ad],
-                            "first_fetched_at": [pd.Timestamp(first, unit="us", tz="UTC")],
-                            "champion_now": [now]})
+def first_qualified(deliveries: DataFrame) -> DataFrame:
+    """Per ad-month that ever was a champion: when it first was, and whether it is after all deliveries.
+
+    Takes rows of :func:`delivery_cents`; re-sent copies change nothing, since
+    they repeat the values before them.
+    """
+    order = ["t", "fetch_id", "page", "pos"]
+    ad_day = Window.partitionBy("month_year", "ad_id", "d0", "d1").orderBy(*order)
+    so_far = Window.partitionBy("month_year", "ad_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def running(c: str) -> Column:
+        return F.sum(f"_{c}").over(so_far)
+
+    changes = deliveries.withColumns({f"_{c}": F.col(c) - F.coalesce(F.lag(c).over(ad_day), F.lit(0)) for c in ("s", "v")})
+    passes = (running("s") > MIN_SPEND_CENTS) & (running("v") * ROAS_DEN > running("s") * ROAS_NUM)
+    # Copies tie in the order; the larger place is the later of them.
+    judged = changes.select("month_year", "ad_id", "t", F.row_number().over(so_far).alias("_place"), passes.alias("_passes"))
+    return (judged.groupBy("month_year", "ad_id")
+            .agg(F.timestamp_micros(F.min(F.when(F.col("_passes"), F.col("t")))).alias("first_fetched_at"),
+                 F.max_by("_passes", "_place").alias("champion_now"))
+            .where("first_fetched_at is not null"))
 
 
 def first_seen_stream(rows: DataFrame, fetch_runs: DataFrame, out_path: str, checkpoint: str,
-                      trigger: str = "available_now",
-                      state_store: str | None = ROCKSDB_STATE_STORE) -> StreamingQuery:
+                      trigger: str = "available_now") -> StreamingQuery:
     """Start the stream maintaining the first-seen table and appending alerts for new champions.
 
     ``out_path/first_seen`` (month-partitioned) holds one row per ad-month
@@ -110,28 +80,31 @@ def first_seen_stream(rows: DataFrame, fetch_runs: DataFrame, out_path: str, che
     ad-month qualifies. Alerts are at-least-once: a batch re-run after a
     crash may repeat its alerts, which carry the epoch to drop repeats.
     """
-    # Ship the state function's module by value, so Python workers need no install of this package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     ok = fetch_runs.filter(F.col("status") == "succeeded").select("fetch_id")
     cents = delivery_cents(rows.join(ok, "fetch_id", "left_semi"))
-    tracked = cents.groupBy("month_year", "ad_id").applyInPandasWithState(
-        _track, OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout)
     spark = rows.sparkSession
     store = TableStore(spark, out_path)
-    alerts = f"{out_path.rstrip('/')}/alerts"
+    root = out_path.rstrip("/")
+    alerts, deliveries = f"{root}/alerts", f"{root}/deliveries"
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        b = batch.persist()
+        # A batch that runs again writes the same rows into its own partitions.
+        (batch.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("month_year", "epoch").parquet(deliveries))
+        kept = spark.read.schema(T.StructType([*cents.schema.fields, T.StructField("epoch", T.LongType())])).parquet(deliveries)
+        touched = kept.where(F.col("epoch") == epoch).select("month_year", "ad_id").distinct()
+        months = [r[0] for r in touched.select("month_year").distinct().collect()]
+        history = kept.where(F.col("month_year").isin(months)).join(touched, ["month_year", "ad_id"], "left_semi")
+        found = first_qualified(history).persist()
         try:
             known = store.read(FIRST_SEEN).select("month_year", "ad_id")
-            fresh = b.join(known, ["month_year", "ad_id"], "left_anti")
+            fresh = found.join(known, ["month_year", "ad_id"], "left_anti")
             fresh.withColumn("alert_epoch", F.lit(epoch)).write.mode("append").parquet(alerts)
-            store.merge(FIRST_SEEN, b, F.current_timestamp())
+            store.merge(FIRST_SEEN, found, F.current_timestamp())
         finally:
-            b.unpersist()
+            found.unpersist()
 
-    use_state_store(spark, state_store)
-    w = (tracked.writeStream.outputMode("update").foreachBatch(publish)
+    w = (cents.writeStream.outputMode("append").foreachBatch(publish)
          .option("checkpointLocation", checkpoint).queryName("champion_first_seen"))
     w = w.trigger(availableNow=True) if trigger == "available_now" else w.trigger(processingTime=trigger)
     return w.start()
