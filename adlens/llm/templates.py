@@ -1,14 +1,16 @@
 """Benchmark passages in documents, also where numbers, names or units were exchanged.
 
 Texts are brought to template form: numbers, names and units become typed
-placeholders, other words lose case and punctuation. Windows of the template are
-joined by hash, and what fills the placeholders must be exchanged consistently.
+placeholders, other words lose case and punctuation. Windows of the template and
+of the plain words are joined by hash, and what fills the placeholders must be
+exchanged consistently.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,8 @@ from adlens.llm.common import row_hash, stored
 
 #: Words in a window. Passages with fewer are matched as a whole, from SHORTEST words on.
 WINDOW, SHORTEST = 8, 5
+#: Plain words that a window keeps when names that begin sentences are slots too.
+LEAST_PLAIN = 3
 #: The part of a passage's windows that a document must hold.
 LEAST_COVERAGE = 0.5
 #: Bits of the filter that keeps other windows from being shuffled; larger benchmarks only let more of them pass.
@@ -40,46 +44,55 @@ NUMBER, NAME, UNIT = (np.uint64(xxhash.xxh64_intdigest(s)) for s in ("<number>",
 BARE, SLOT, TITLED, ENDS = 1, 2, 4, 8
 #: Words remembered before a worker starts afresh.
 KNOWN_WORDS = 1 << 19
+#: Characters of the texts that are searched together.
+PORTION = 500_000
 
 
 class Canonicaliser(dict):
-    """Maps words to places in arrays of their template codes and marks, and remembers them from text to text."""
+    """Maps words to places in arrays of their codes and marks, and remembers them from text to text."""
 
     def __init__(self):
         super().__init__()
-        self.codes, self.marks, self.plain = np.zeros(KNOWN_WORDS, np.uint64), np.zeros(KNOWN_WORDS, np.uint8), []
+        self.literal, self.codes = np.zeros(KNOWN_WORDS, np.uint64), np.zeros(KNOWN_WORDS, np.uint64)
+        self.marks, self.plain = np.zeros(KNOWN_WORDS, np.uint8), []
 
     def __missing__(self, word: str) -> int:
         place, bare = len(self.plain), MARKS.sub("", word)
-        lowered = bare.lower()
+        folded = bare.casefold()
         if place == len(self.codes):
-            self.codes, self.marks = np.resize(self.codes, 2 * place), np.resize(self.marks, 2 * place)
-        slot = NUMBER if any(map(str.isdigit, bare)) else UNIT if lowered in UNITS else None
-        self.codes[place] = xxhash.xxh64_intdigest(lowered.encode("utf-8", "surrogatepass")) if slot is None else slot
+            self.literal, self.codes, self.marks = (np.resize(a, 2 * place) for a in (self.literal, self.codes, self.marks))
+        slot = NUMBER if any(map(str.isdigit, bare)) else UNIT if folded in UNITS else None
+        self.literal[place] = xxhash.xxh64_intdigest(folded.encode("utf-8", "surrogatepass"))
+        self.codes[place] = self.literal[place] if slot is None else slot
         titled = slot is None and len(bare) > 1 and bare[0].isupper() and bare[1:].islower()
         ends = word.rstrip("\"')]»”").endswith((".", "!", "?", ":"))
         self.marks[place] = BARE * bool(bare) | SLOT * (slot is not None) | TITLED * titled | ENDS * ends
-        self.plain.append(lowered)
+        self.plain.append(folded)
         self[word] = place
         return place
 
-    def template(self, text: str | None) -> tuple[np.ndarray, np.ndarray, Plain]:
-        """Codes, slot marks and plain words. A capitalised word is a name unless it begins a sentence."""
+    def template(self, texts: list[str | None]) -> Template:
         if len(self.plain) > KNOWN_WORDS:
             self.__init__()
             self.clear()
-        places = np.array(list(map(self.__getitem__, (text or "").split())), dtype=np.int64)
-        marks = self.marks[places]
-        places, marks = places[marks & BARE > 0], marks[marks & BARE > 0]
-        codes, slots = self.codes[places], marks & SLOT > 0
-        names = np.flatnonzero(marks[1:] & TITLED > 0) + 1
-        names = names[marks[names - 1] & ENDS == 0]
-        codes[names], slots[names] = NAME, True
-        return codes, slots, Plain(self.plain, places)
+        split = [(text or "").split() for text in texts]
+        places = np.array([self[word] for line in split for word in line], dtype=np.int64)
+        owners = np.repeat(np.arange(len(texts)), [len(line) for line in split])
+        bare = self.marks[places] & BARE > 0
+        places, owners = places[bare], owners[bare]
+        marks, codes = self.marks[places], self.codes[places]
+        slots, titled = marks & SLOT > 0, marks & TITLED > 0
+        inside = titled.copy()
+        inside[:1] = False
+        inside[1:] &= (marks[:-1] & ENDS == 0) & (owners[1:] == owners[:-1])
+        return Template(owners, Plain(self.plain, places), [
+            (self.literal[places], np.zeros(len(places), bool)),
+            (np.where(inside, NAME, codes), slots | inside),
+            (np.where(titled, NAME, codes), slots | titled)])
 
 
 class Plain:
-    """The plain words of a text, looked up only where they are asked for."""
+    """The plain words of texts, looked up only where they are asked for."""
 
     def __init__(self, words: list[str], places: np.ndarray):
         self.words, self.places = words, places
@@ -88,6 +101,19 @@ class Plain:
         return self.words[self.places[i]]
 
 
+@dataclass
+class Template:
+    """The words of some texts in a row: the text each belongs to, the plain words, and codes and slot marks in three forms.
+
+    The first form has plain words only, so that copies match whatever their
+    capitals. In the second a capitalised word is a name unless it begins a
+    sentence, in the third it always is: names begin sentences too.
+    """
+    owners: np.ndarray
+    plain: Plain
+    forms: list[tuple[np.ndarray, np.ndarray]]
+
+
 def window_hashes(codes: np.ndarray, size: int) -> np.ndarray:
     """A 64-bit hash for every run of ``size`` codes."""
     n = len(codes) - size + 1
@@ -98,19 +124,32 @@ def window_hashes(codes: np.ndarray, size: int) -> np.ndarray:
     return total
 
 
-def windows_of(template: tuple, size: int, wanted: np.ndarray | None = None) -> list[tuple]:
-    """(hash, position, what fills the slots) of each window that has more plain words than slots."""
-    codes, slots, plain = template
-    hashes = window_hashes(codes, size)
-    if not len(hashes):
+def windows_of(template: Template, size: int, wanted: np.ndarray | None = None) -> list[tuple]:
+    """(text, hash, position, what fills the slots) of the windows in each form that differs from those before it.
+
+    Without a filter, only windows with more plain words than slots are listed;
+    names that begin sentences don't count as slots there, but LEAST_PLAIN words must stay.
+    """
+    owners, found, n_before = template.owners, [], None
+    if len(owners) < size:
         return []
-    before = np.r_[0, np.cumsum(slots)]
-    good = 2 * (before[size:] - before[:-size]) < size
-    if wanted is not None:
-        bit = hashes & np.uint64(FILTER_BITS - 1)
-        good &= (wanted[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-    return [(int(hashes[i].view(np.int64)), int(i), [plain[j] for j in range(i, i + size) if slots[j]])
-            for i in np.flatnonzero(good)]
+    whole = owners[size - 1:] == owners[:len(owners) - size + 1]
+    first = np.searchsorted(owners, owners)
+    for form, (codes, slots) in enumerate(template.forms):
+        sums = np.r_[0, np.cumsum(slots)]
+        n_slots = sums[size:] - sums[:-size]
+        good = whole if n_before is None else whole & (n_slots > n_before)
+        hashes = window_hashes(codes, size)
+        if wanted is None:
+            sure = np.r_[0, np.cumsum(template.forms[1][1])]
+            good = good & (2 * (sure[size:] - sure[:-size]) < size) & ((form < 2) | (size - n_slots >= LEAST_PLAIN))
+        else:
+            bit = hashes & np.uint64(FILTER_BITS - 1)
+            good = good & (wanted[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        found += [(int(owners[i]), int(hashes[i].view(np.int64)), int(i - first[i]),
+                   [template.plain[j] for j in range(i, i + size) if slots[j]]) for i in np.flatnonzero(good)]
+        n_before = n_slots
+    return found
 
 
 def passage_windows(benchmark: DataFrame) -> DataFrame:
@@ -120,10 +159,11 @@ def passage_windows(benchmark: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for item, text in zip(batch.column("item_id").to_pylist(), batch.column("text").to_pylist()):
-                template = words.template(text)
-                size = min(WINDOW, len(template[0]))
+                template = words.template([text])
+                size = min(WINDOW, len(template.owners))
                 found = windows_of(template, size) if size >= SHORTEST else []
-                rows += [(item, size, len(found), *w) for w in found]
+                n_windows = len({position for _, _, position, _ in found})
+                rows += [(item, size, n_windows, *w) for _, *w in found]
             yield batch_of(rows, {"item_id": pa.int64(), "size": pa.int32(), "n_windows": pa.int32(), "hash": pa.int64(),
                                   "position": pa.int32(), "slots": pa.list_(pa.string())})
 
@@ -136,6 +176,17 @@ def batch_of(rows: list[tuple], kinds: dict[str, pa.DataType]) -> pa.RecordBatch
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], names=list(kinds))
 
 
+def portions(texts: pa.Array) -> Iterator[tuple[int, list[str | None]]]:
+    """Texts in lists of about PORTION characters, each with the place of its first."""
+    some, chars = [], 0
+    for i, text in enumerate(texts):
+        some.append(text.as_py())
+        chars += len(some[-1] or "")
+        if chars >= PORTION or i == len(texts) - 1:
+            yield i + 1 - len(some), some
+            some, chars = [], 0
+
+
 def window_filter(passages: DataFrame) -> tuple[bytes, list[int]]:
     """A bit for the hash of every benchmark window, and the window sizes in use; both of bounded size."""
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
@@ -162,12 +213,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COV
         words, bits = Canonicaliser(), np.frombuffer(wanted, np.uint8)
         kinds = {"doc_id": pa.int64(), "row": pa.int64(), "hash": pa.int64(), "at": pa.int32(), "fills": pa.list_(pa.string())}
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                some, rows = batch.slice(first, 500), []
-                for doc_id, row, text in zip(some.column("doc_id").to_pylist(), some.column("row").to_pylist(), some.column("text")):
-                    template = words.template(text.as_py())
-                    rows += [(doc_id, row, *w) for size in sizes for w in windows_of(template, size, bits)]
-                yield batch_of(rows, kinds)
+            ids, rows = batch.column("doc_id").to_pylist(), batch.column("row").to_pylist()
+            for first, texts in portions(batch.column("text")):
+                template = words.template(texts)
+                yield batch_of([(ids[first + k], rows[first + k], *w) for size in sizes for k, *w in windows_of(template, size, bits)], kinds)
 
     found = docs.select(F.col("doc_id").cast("long"), row_hash(F.col("doc_id"), F.col("text")).alias("row"),
                         F.col("text").cast("string")).mapInArrow(

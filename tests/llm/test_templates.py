@@ -37,3 +37,12 @@ def test_documents_without_leaks_stay(spark, benchmark, clashing, empty):
     assert kept.columns == clashing.columns and kept.count() == clashing.count()
     assert templates.contaminated(empty, benchmark).count() == 0
     assert templates.contaminated(clashing, benchmark.limit(0)).count() == 0
+
+
+def test_names_that_begin_sentences_and_copies_in_other_capitals(spark):
+    apples = "Anna has 5 apples. Anna gives 2 to Tom. How many are left?"
+    german = "Der Bauer bringt am Morgen Milch, Käse und Brot über die Straße zum Markt im Dorf."
+    short = "Rivers carry sand towards the sea"
+    benchmark = spark.createDataFrame([(1, apples), (2, german), (3, short)], "item_id long, text string")
+    texts = [apples.replace("Anna", "Ben"), german.upper(), german.lower(), f"About water\n{short}", apples.lower(), prose(4, 400)]
+    assert found(spark, benchmark, texts) == {(0, 1): True, (1, 2): False, (2, 2): False, (3, 3): False, (4, 1): False}
