@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from adlens.llm.common import row_hash, stored
 
-#: Words in a window. Passages with fewer are matched as a whole, from SHORTEST words on.
+#: Words in a window. Passages with fewer are matched as a whole; those under SHORTEST words only word for word.
 WINDOW, SHORTEST = 8, 5
 #: Plain words that a window keeps when names that begin sentences are slots too.
 LEAST_PLAIN = 3
@@ -127,23 +127,24 @@ def window_hashes(codes: np.ndarray, size: int) -> np.ndarray:
 def windows_of(template: Template, size: int, wanted: np.ndarray | None = None) -> list[tuple]:
     """(text, hash, position, what fills the slots) of the windows in each form that differs from those before it.
 
-    Without a filter, only windows with more plain words than slots are listed;
-    names that begin sentences don't count as slots there, but LEAST_PLAIN words must stay.
+    Without a filter, windows with slots are listed only if they have more plain words
+    than slots, since many texts share the others; their plain words are always listed.
+    Names that begin sentences don't count as slots there, but LEAST_PLAIN words must stay.
     """
     owners, found, n_before = template.owners, [], None
-    if len(owners) < size:
+    if not 0 < size <= len(owners):
         return []
     whole = owners[size - 1:] == owners[:len(owners) - size + 1]
     first = np.searchsorted(owners, owners)
-    for form, (codes, slots) in enumerate(template.forms):
+    for form, (codes, slots) in enumerate(template.forms if size >= SHORTEST else template.forms[:1]):
         sums = np.r_[0, np.cumsum(slots)]
         n_slots = sums[size:] - sums[:-size]
         good = whole if n_before is None else whole & (n_slots > n_before)
         hashes = window_hashes(codes, size)
-        if wanted is None:
+        if wanted is None and form:
             sure = np.r_[0, np.cumsum(template.forms[1][1])]
             good = good & (2 * (sure[size:] - sure[:-size]) < size) & ((form < 2) | (size - n_slots >= LEAST_PLAIN))
-        else:
+        elif wanted is not None:
             bit = hashes & np.uint64(FILTER_BITS - 1)
             good = good & (wanted[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
         found += [(int(owners[i]), int(hashes[i].view(np.int64)), int(i - first[i]),
@@ -153,7 +154,10 @@ def windows_of(template: Template, size: int, wanted: np.ndarray | None = None)
 
 
 def passage_windows(benchmark: DataFrame) -> DataFrame:
-    """Windows of the benchmark: item_id, size, n_windows, hash, position, slots."""
+    """Windows of the benchmark: item_id, size, n_windows, n_open, open, hash, position, slots.
+
+    A window is open if other numbers, names or units may stand in it, or if it has none.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Canonicaliser()
         for batch in batches:
@@ -161,14 +165,15 @@ def passage_windows(benchmark: DataFrame) -> DataFrame:
             for item, text in zip(batch.column("item_id").to_pylist(), batch.column("text").to_pylist()):
                 template = words.template([text])
                 size = min(WINDOW, len(template.owners))
-                found = windows_of(template, size) if size >= SHORTEST else []
-                n_windows = len({position for _, _, position, _ in found})
-                rows += [(item, size, n_windows, *w) for _, *w in found]
-            yield batch_of(rows, {"item_id": pa.int64(), "size": pa.int32(), "n_windows": pa.int32(), "hash": pa.int64(),
-                                  "position": pa.int32(), "slots": pa.list_(pa.string())})
+                found = windows_of(template, size)
+                exchangeable = {at for _, _, at, slots in found if slots or not template.forms[1][1][at:at + size].any()}
+                n_windows = len(template.owners) - size + 1
+                rows += [(item, size, n_windows, len(exchangeable), w[1] in exchangeable, *w) for _, *w in found]
+            yield batch_of(rows, {"item_id": pa.int64(), "size": pa.int32(), "n_windows": pa.int32(), "n_open": pa.int32(),
+                                  "open": pa.bool_(), "hash": pa.int64(), "position": pa.int32(), "slots": pa.list_(pa.string())})
 
     return benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        cut, "item_id bigint, size int, n_windows int, hash bigint, position int, slots array<string>")
+        cut, "item_id bigint, size int, n_windows int, n_open int, open boolean, hash bigint, position int, slots array<string>")
 
 
 def batch_of(rows: list[tuple], kinds: dict[str, pa.DataType]) -> pa.RecordBatch:
@@ -199,12 +204,13 @@ def window_filter(passages: DataFrame) -> tuple[bytes, list[int]]:
 def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COVERAGE) -> DataFrame:
     """Document and passage pairs: doc_id, row, item_id, coverage, exchanged.
 
-    A pair is listed if at least ``least`` of the passage's windows occur in the
-    document, counting only runs in which every filler of a placeholder in the
+    A pair is listed if at least ``least`` of the passage's windows, or of those that
+    other parameters may fill, occur in the document, counting only runs in which every filler of a placeholder in the
     passage stands for one filler in the document. ``exchanged`` tells whether
     any filler differs: the question was given other parameters. ``row``
     is the hash of id and text, which tells rows with a null or repeated id apart.
-    Null, empty and very short texts hold nothing; nor does an empty benchmark.
+    Passages of few words are found wherever these words stand in a row, so one of a single
+    common word is found in many documents. Null and empty texts hold nothing; nor does an empty benchmark.
     """
     passages = stored(passage_windows(benchmark), "passages")
     wanted, sizes = window_filter(passages)
@@ -221,16 +227,19 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COV
     found = docs.select(F.col("doc_id").cast("long"), row_hash(F.col("doc_id"), F.col("text")).alias("row"),
                         F.col("text").cast("string")).mapInArrow(
         search, "doc_id bigint, row bigint, hash bigint, at int, fills array<string>")
+    pair = ["doc_id", "row", "item_id", "n_windows", "n_open"]
     # Runs are windows that keep their distance from the passage's start.
     runs = (found.join(passages, "hash").withColumn("shift", F.col("at") - F.col("position"))
-            .groupBy("doc_id", "row", "item_id", "n_windows", "shift")
-            .agg(F.collect_set("position").alias("positions"),
+            .groupBy(*pair, "shift")
+            .agg(F.collect_set("position").alias("positions"), F.collect_set(F.when(F.col("open"), F.col("position"))).alias("open"),
                  F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("slots", "fills")))).alias("pairs")))
     one_each = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["slots"])))
     exchanged = F.exists("pairs", lambda p: p["slots"] != p["fills"])
-    return (runs.where(one_each).groupBy("doc_id", "row", "item_id", "n_windows")
-            .agg(F.size(F.array_distinct(F.flatten(F.collect_set("positions")))).alias("n"), F.max(exchanged).alias("exchanged"))
-            .select("doc_id", "row", "item_id", (F.col("n") / F.col("n_windows")).alias("coverage"), "exchanged")
+    n, n_open = (F.size(F.array_distinct(F.flatten(F.collect_list(part)))) for part in ("positions", "open"))
+    # With other parameters only open windows can be found, so these also count by themselves.
+    coverage = F.greatest(F.col("n") / F.col("n_windows"), F.when(F.col("n_open") > 0, F.col("n_found_open") / F.col("n_open")))
+    return (runs.where(one_each).groupBy(*pair).agg(n.alias("n"), n_open.alias("n_found_open"), F.max(exchanged).alias("exchanged"))
+            .select("doc_id", "row", "item_id", coverage.alias("coverage"), "exchanged")
             .where(F.col("coverage") >= least))
 
 

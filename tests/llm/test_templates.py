@@ -46,3 +46,12 @@ def test_names_that_begin_sentences_and_copies_in_other_capitals(spark):
     benchmark = spark.createDataFrame([(1, apples), (2, german), (3, short)], "item_id long, text string")
     texts = [apples.replace("Anna", "Ben"), german.upper(), german.lower(), f"About water\n{short}", apples.lower(), prose(4, 400)]
     assert found(spark, benchmark, texts) == {(0, 1): True, (1, 2): False, (2, 2): False, (3, 3): False, (4, 1): False}
+
+
+def test_passages_of_numbers_or_names_and_short_ones(spark):
+    items = ["What is 12 + 7 - 3 + 9?", "1990 14 22 1991 17 25 1992 19 31 1993 20 38", "The Old Man Of Grey Harbour And His Silver Boat",
+             "Solve 3x = 12"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [f"{prose(i, 60)} {item} {prose(i + 9, 60)}" for i, item in enumerate(items)]
+    others = ["What is 11 + 8 - 2 + 6?", "1890 15 21 1891 18 24 1892 10 30 1893 21 39", "Solve 4x = 12"]
+    assert found(spark, benchmark, texts + others) == {(i, i): False for i in range(len(items))}
