@@ -9,10 +9,12 @@ exchanged consistently.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -125,7 +127,7 @@ def window_hashes(codes: np.ndarray, size: int) -> np.ndarray:
 
 
 def windows_of(template: Template, size: int, wanted: np.ndarray | None = None) -> list[tuple]:
-    """(text, hash, position, what fills the slots) of the windows in each form that differs from those before it.
+    """(text, hash, position, places of the slots, what fills them) of the windows in each form that differs from those before it.
 
     Without a filter, windows with slots are listed only if they have more plain words
     than slots, since many texts share the others; their plain words are always listed.
@@ -147,14 +149,16 @@ def windows_of(template: Template, size: int, wanted: np.ndarray | None = None)
         elif wanted is not None:
             bit = hashes & np.uint64(FILTER_BITS - 1)
             good = good & (wanted[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-        found += [(int(owners[i]), int(hashes[i].view(np.int64)), int(i - first[i]),
-                   [template.plain[j] for j in range(i, i + size) if slots[j]]) for i in np.flatnonzero(good)]
+        for i in np.flatnonzero(good):
+            filled = (i + np.flatnonzero(slots[i:i + size])).tolist()
+            found.append((int(owners[i]), int(hashes[i].view(np.int64)), int(i - first[i]),
+                          [j - int(first[i]) for j in filled], [template.plain[j] for j in filled]))
         n_before = n_slots
     return found
 
 
 def passage_windows(benchmark: DataFrame) -> DataFrame:
-    """Windows of the benchmark: item_id, size, n_windows, n_open, open, hash, position, slots.
+    """Windows of the benchmark: item_id, size, n_windows, n_open, open, hash, position, places, slots.
 
     A window is open if other numbers, names or units may stand in it, or if it has none.
     """
@@ -166,14 +170,16 @@ def passage_windows(benchmark: DataFrame) -> DataFrame:
                 template = words.template([text])
                 size = min(WINDOW, len(template.owners))
                 found = windows_of(template, size)
-                exchangeable = {at for _, _, at, slots in found if slots or not template.forms[1][1][at:at + size].any()}
+                exchangeable = {at for _, _, at, places, _ in found if places or not template.forms[1][1][at:at + size].any()}
                 n_windows = len(template.owners) - size + 1
                 rows += [(item, size, n_windows, len(exchangeable), w[1] in exchangeable, *w) for _, *w in found]
             yield batch_of(rows, {"item_id": pa.int64(), "size": pa.int32(), "n_windows": pa.int32(), "n_open": pa.int32(),
-                                  "open": pa.bool_(), "hash": pa.int64(), "position": pa.int32(), "slots": pa.list_(pa.string())})
+                                  "open": pa.bool_(), "hash": pa.int64(), "position": pa.int32(),
+                                  "places": pa.list_(pa.int32()), "slots": pa.list_(pa.string())})
 
     return benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        cut, "item_id bigint, size int, n_windows int, n_open int, open boolean, hash bigint, position int, slots array<string>")
+        cut, "item_id bigint, size int, n_windows int, n_open int, open boolean, hash bigint, position int, "
+        "places array<int>, slots array<string>")
 
 
 def batch_of(rows: list[tuple], kinds: dict[str, pa.DataType]) -> pa.RecordBatch:
@@ -201,17 +207,38 @@ def window_filter(passages: DataFrame) -> tuple[bytes, list[int]]:
     return bits.tobytes(), sorted(r["size"] for r in passages.select("size").distinct().collect())
 
 
+def consistent(run: list[dict]) -> tuple[list[int], list[int], bool]:
+    """Positions of a run's windows without a conflicting filler, the open ones among them, whether any filler differs.
+
+    A filler's counterpart is the word that stands for it in more places than
+    any other; where two lead alike, neither is.
+    """
+    places = {p for w in run for p in zip(w["places"], w["slots"], w["fills"])}
+    leading = {}
+    for (slot, fill), n in Counter((slot, fill) for _, slot, fill in places).most_common():
+        best = leading.setdefault(slot, (n, fill))
+        if best[0] == n and best[1] != fill:
+            leading[slot] = (n, None)
+    kept = [w for w in run if all(leading[slot][1] == fill for slot, fill in zip(w["slots"], w["fills"]))]
+    return (sorted({w["position"] for w in kept}), sorted({w["position"] for w in kept if w["open"]}),
+            any(slot != fill for w in kept for slot, fill in zip(w["slots"], w["fills"])))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COVERAGE) -> DataFrame:
     """Document and passage pairs: doc_id, row, item_id, coverage, exchanged.
 
     A pair is listed if at least ``least`` of the passage's windows, or of those that
-    other parameters may fill, occur in the document, counting only runs in which every filler of a placeholder in the
-    passage stands for one filler in the document. ``exchanged`` tells whether
+    other parameters may fill, occur in the document. In each run, only windows count
+    whose fillers all have their prevailing counterpart. ``exchanged`` tells whether
     any filler differs: the question was given other parameters. ``row``
     is the hash of id and text, which tells rows with a null or repeated id apart.
     Passages of few words are found wherever these words stand in a row, so one of a single
     common word is found in many documents. Null and empty texts hold nothing; nor does an empty benchmark.
     """
+    @F.pandas_udf("positions array<int>, open array<int>, exchanged boolean")
+    def judge(runs: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(list(map(consistent, runs)), columns=["positions", "open", "exchanged"])
+
     passages = stored(passage_windows(benchmark), "passages")
     wanted, sizes = window_filter(passages)
 
@@ -222,7 +249,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COV
             ids, rows = batch.column("doc_id").to_pylist(), batch.column("row").to_pylist()
             for first, texts in portions(batch.column("text")):
                 template = words.template(texts)
-                yield batch_of([(ids[first + k], rows[first + k], *w) for size in sizes for k, *w in windows_of(template, size, bits)], kinds)
+                yield batch_of([(ids[first + k], rows[first + k], code, at, fills) for size in sizes
+                                for k, code, at, _, fills in windows_of(template, size, bits)], kinds)
 
     found = docs.select(F.col("doc_id").cast("long"), row_hash(F.col("doc_id"), F.col("text")).alias("row"),
                         F.col("text").cast("string")).mapInArrow(
@@ -230,15 +258,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COV
     pair = ["doc_id", "row", "item_id", "n_windows", "n_open"]
     # Runs are windows that keep their distance from the passage's start.
     runs = (found.join(passages, "hash").withColumn("shift", F.col("at") - F.col("position"))
-            .groupBy(*pair, "shift")
-            .agg(F.collect_set("position").alias("positions"), F.collect_set(F.when(F.col("open"), F.col("position"))).alias("open"),
-                 F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("slots", "fills")))).alias("pairs")))
-    one_each = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["slots"])))
-    exchanged = F.exists("pairs", lambda p: p["slots"] != p["fills"])
-    n, n_open = (F.size(F.array_distinct(F.flatten(F.collect_list(part)))) for part in ("positions", "open"))
+            .groupBy(*pair, "shift").agg(F.collect_list(F.struct("position", "open", "places", "slots", "fills")).alias("windows"))
+            .select(*pair, judge("windows").alias("run")))
+    n, n_open = (F.size(F.array_distinct(F.flatten(F.collect_list(f"run.{part}")))) for part in ("positions", "open"))
     # With other parameters only open windows can be found, so these also count by themselves.
     coverage = F.greatest(F.col("n") / F.col("n_windows"), F.when(F.col("n_open") > 0, F.col("n_found_open") / F.col("n_open")))
-    return (runs.where(one_each).groupBy(*pair).agg(n.alias("n"), n_open.alias("n_found_open"), F.max(exchanged).alias("exchanged"))
+    return (runs.groupBy(*pair).agg(n.alias("n"), n_open.alias("n_found_open"), F.max("run.exchanged").alias("exchanged"))
             .select("doc_id", "row", "item_id", coverage.alias("coverage"), "exchanged")
             .where(F.col("coverage") >= least))
 

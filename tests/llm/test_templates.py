@@ -55,3 +55,14 @@ def test_passages_of_numbers_or_names_and_short_ones(spark):
     texts = [f"{prose(i, 60)} {item} {prose(i + 9, 60)}" for i, item in enumerate(items)]
     others = ["What is 11 + 8 - 2 + 6?", "1890 15 21 1891 18 24 1892 10 30 1893 21 39", "Solve 4x = 12"]
     assert found(spark, benchmark, texts + others) == {(i, i): False for i in range(len(items))}
+
+
+def test_one_changed_number_spoils_only_its_windows(spark):
+    passage = " ".join(f"{prose(k, 7)} 12 {prose(k + 50, 6)}" for k in range(6))
+    benchmark = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    exchanged = passage.replace("12", "90")
+    texts = [passage.replace("12", "13", 1), exchanged.replace("90", "77", 1), exchanged]
+    assert found(spark, benchmark, texts) == {(0, 1): False, (1, 1): True, (2, 1): True}
+    run = [{"position": k, "open": True, "places": [k], "slots": ["12"], "fills": [fill]} for k, fill in enumerate(["90", "77", "90"])]
+    assert templates.consistent(run) == ([0, 2], [0, 2], True)
+    assert templates.consistent(run[:2]) == ([], [], False)
