@@ -20,6 +20,13 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+#: Characters of an account number by country.
+IBAN_LENGTHS = {code[:2]: int(code[2:]) for code in """
+AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 ES24 FI18 FK18
+FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21
+LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24
+SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30
+""".split()}
 LOCAL_PHONE = re.compile(r"(?<![0-9+])\(?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![0-9])")
 
 #: Words that make a kind likelier when they stand just before a span.
@@ -50,6 +57,20 @@ def mod97(iban: str) -> bool:
     return int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
 
 
+def ibans(text: str):
+    """Account numbers cut to the length of their country, since words in capitals may follow; others end with any group."""
+    m = IBAN.search(text)
+    while m:
+        ends = [i + 1 for i in range(m.start(), m.end()) if text[i] != " "]
+        length = IBAN_LENGTHS.get(m.group()[:2])
+        ends = ends[length - 1:length] if length else ends[:11:-1]
+        whole = (e for e in ends if not (text[e:e + 1].isascii() and text[e:e + 1].isalnum()) and mod97(text[m.start():e].replace(" ", "")))
+        end = next(whole, None)
+        if end:
+            yield m.start(), end
+        m = IBAN.search(text, end or m.start() + 1)
+
+
 def emails(text: str):
     """Addresses found from their @ signs outwards, so that long runs without one cost nothing."""
     done, at = 0, text.find("@")
@@ -78,9 +99,7 @@ def proposals(text: str):
     for m in PHONE.finditer(text):
         if 9 <= sum(map(str.isdigit, m.group())) <= 15:
             yield "phone", *m.span()
-    for m in IBAN.finditer(text):
-        if mod97(m.group().replace(" ", "")):
-            yield "iban", *m.span()
+    yield from (("iban", a, b) for a, b in ibans(text))
     for m in LOCAL_PHONE.finditer(text):
         yield "local_phone", *m.span()
 

@@ -51,6 +51,14 @@ def test_checksums_and_context_decide_the_other_kinds():
     assert near > far
 
 
+def test_account_numbers_end_before_words_in_capitals():
+    spanish, german, belgian = "ES91 2100 0418 4502 0005 1332", "DE89 3704 0044 0532 0130 00", "BE68 5390 0754 7034"
+    assert pii.redact(f"{spanish} BIC CAIXESBB") == "[IBAN] BIC CAIXESBB"
+    assert pii.redact(f"{belgian} {spanish} {german} PAID") == "[IBAN] [IBAN] [IBAN] PAID"
+    assert pii.redact(f"REF AB12 3456 {belgian} NOTE") == "REF AB12 3456 [IBAN] NOTE"
+    assert pii.redact(spanish.replace(" ", "") + "BIC") == spanish.replace(" ", "") + "BIC"
+
+
 def test_long_runs_take_no_time():
     for text in ("a" * 2_000_000, "1" * 300_000, "1." * 300_000, "a@" * 300_000, "+1(" * 200_000, "1 " * 300_000):
         pii.spans_of(text)
