@@ -1,14 +1,17 @@
 """Document quality by the votes of the nearest labelled documents in a latent-semantic space.
 
-Terms are pairs of neighbouring character kinds (letters fold into one kind per
-case, so every language shares the terms) and immediate word repetitions. Their
-weighted counts over a labelled sample are reduced to latent dimensions, and
-every document is compared with every labelled vector by exact cosine.
+Terms are hashed words and, for scripts written without blanks, pairs of characters.
+Pairs of neighbouring character kinds and immediate word repetitions are added, which
+show damaged texts in any language. Their counts over a labelled sample, weighted by
+document frequency, are reduced to latent dimensions, and every document is compared
+with every labelled vector by exact cosine.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -22,6 +25,8 @@ VOTERS = 8000
 DIMENSIONS = 48
 NEIGHBOURS = 11
 BLOCK = 256
+#: Passes over the labelled counts that turn the axes towards the leading ones.
+PASSES = 6
 
 
 def character_kinds() -> np.ndarray:
@@ -35,31 +40,66 @@ def character_kinds() -> np.ndarray:
 
 
 KINDS = character_kinds()
-REPEATS = 64 * 64
+#: Hashed words come first among the terms, then pairs of kinds, then repetitions.
+WORDS = 1 << 13
+REPEATS = WORDS + 64 * 64
 N_TERMS = REPEATS + 1
+#: ASCII characters other than letters separate words.
+BLANKED = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
+#: From this character on, most scripts write words without blanks between them.
+UNSPACED = 0x0E00
 
 
 def term_counts(text: str | None) -> np.ndarray:
-    data = (text or "").encode("utf-8", "surrogatepass")
+    text = text or ""
+    data = text.encode("utf-8", "surrogatepass")
+    hashes = np.array(list(map(crc32, text.casefold().encode("utf-8", "surrogatepass").translate(BLANKED).split())), np.int64)
+    if not text.isascii():
+        chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+        pairs = (chars[:-1] >= UNSPACED) & (chars[1:] >= UNSPACED)
+        hashes = np.r_[hashes, (chars[:-1][pairs] * 1_000_003 + chars[1:][pairs]) * 2_654_435_761 >> 16]
     kinds = KINDS[np.frombuffer(data, np.uint8)]
-    counts = np.bincount(kinds[:-1] * 64 + kinds[1:], minlength=N_TERMS) if len(kinds) > 1 else np.zeros(N_TERMS, np.int64)
     words = data.split()
-    counts[REPEATS] = sum(a == b for a, b in zip(words, words[1:]))
-    return counts
+    return np.r_[np.bincount(hashes & (WORDS - 1), minlength=WORDS), np.bincount(kinds[:-1] * 64 + kinds[1:], minlength=64 * 64),
+                 sum(a == b for a, b in zip(words, words[1:]))]
+
+
+def sparse(counts: np.ndarray) -> bytes:
+    """The terms that occur, then their counts, as unsigned 32-bit integers."""
+    terms = np.flatnonzero(counts)
+    return np.stack([terms, counts[terms]]).astype("<u4").tobytes()
+
+
+class Counts:
+    """Term counts of documents, kept without zeros and given out in dense blocks."""
+
+    def __init__(self, rows: list[np.ndarray]):
+        self.rows = rows
+
+    def __getitem__(self, some: slice) -> np.ndarray:
+        block = np.zeros((len(self.rows[some]), N_TERMS), np.float32)
+        for line, (terms, counts) in zip(block, self.rows[some]):
+            line[terms] = counts
+        return block
+
+
+def shares(counts: np.ndarray) -> np.ndarray:
+    """Square roots of each term's share, among the words and among the other terms."""
+    out = counts.astype(np.float32)
+    for part in (out[:, :WORDS], out[:, WORDS:]):
+        part /= np.maximum(part.sum(1, keepdims=True), 1)
+    return np.sqrt(out, out=out)
 
 
 @dataclass
 class LatentVoters:
-    terms: np.ndarray
     projection: np.ndarray
     vectors: np.ndarray
     labels: np.ndarray
 
     def embed(self, counts: np.ndarray) -> np.ndarray:
         """Unit vectors of rows of term counts; a text without known terms is the zero vector."""
-        counts = counts[:, self.terms].astype(np.float32)
-        share = counts / np.maximum(counts.sum(1, keepdims=True), 1)
-        latent = np.sqrt(share) @ self.projection
+        latent = shares(counts) @ self.projection
         return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
 
     def scores(self, texts: list[str | None], neighbours: int = NEIGHBOURS) -> np.ndarray:
@@ -77,19 +117,29 @@ class LatentVoters:
         return np.clip(out, 0, 1)
 
 
-def fit(counts: np.ndarray, labels: np.ndarray, dimensions: int = DIMENSIONS) -> LatentVoters:
-    """Latent space of labelled term counts, from the eigenvectors of the terms' weighted co-occurrence."""
-    if not len(labels):
-        return LatentVoters(np.zeros(0, int), np.zeros((0, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0))
-    frequency = (counts > 0).sum(0)
-    terms = np.flatnonzero(frequency >= min(2, len(labels)))
-    rarity = 1 + np.log((1 + len(labels)) / (1 + frequency[terms]))
-    model = LatentVoters(terms, np.diag(rarity).astype(np.float32), np.zeros((0, 1), np.float32), labels.astype(float))
-    own = counts[:, terms].astype(np.float32)
-    weighted = np.sqrt(own / np.maximum(own.sum(1, keepdims=True), 1)) * rarity.astype(np.float32)
-    _, axes = np.linalg.eigh(weighted.T @ weighted)
-    model.projection = (rarity[:, None] * axes[:, ::-1][:, :dimensions]).astype(np.float32)
-    model.vectors = model.embed(counts)
+def fit(counts: np.ndarray | Counts, labels: np.ndarray, dimensions: int = DIMENSIONS) -> LatentVoters:
+    """Latent space of labelled term counts: the leading axes of the terms' weighted co-occurrence, by subspace iteration."""
+    n = len(labels)
+    if not n:
+        return LatentVoters(np.zeros((N_TERMS, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0))
+
+    def blocks() -> Iterator[np.ndarray]:
+        return (counts[first:first + BLOCK] for first in range(0, n, BLOCK))
+
+    frequency = sum((block > 0).sum(0) for block in blocks())
+    rarity = np.where(frequency >= min(2, n), 1 + np.log((1 + n) / (1 + frequency)), 0).astype(np.float32)[:, None]
+    axes = np.random.default_rng(0).standard_normal((N_TERMS, dimensions + 16))
+    for _ in range(PASSES):
+        axes = np.linalg.qr(axes)[0].astype(np.float32)
+        images = np.concatenate([shares(block) @ (rarity * axes) for block in blocks()])
+        within = images.T @ images
+        moved = np.zeros_like(axes)
+        for k, block in enumerate(blocks()):
+            moved += shares(block).T @ images[k * BLOCK:(k + 1) * BLOCK]
+        last, axes = axes, rarity * moved
+    leading = np.linalg.eigh(within)[1][:, ::-1][:, :dimensions]
+    model = LatentVoters((rarity * (last @ leading)).astype(np.float32), np.zeros((0, 1), np.float32), labels.astype(float))
+    model.vectors = np.concatenate([model.embed(block) for block in blocks()])
     return model
 
 
@@ -103,16 +153,16 @@ def train(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0,
 
     @F.pandas_udf("binary")
     def counted(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: np.minimum(term_counts(t), 65535).astype("<u2").tobytes())
+        return texts.map(lambda t: sparse(np.minimum(term_counts(t), 65535)))
 
     rows = (docs.select("doc_id", "text").where("text is not null").join(F.broadcast(sample), "doc_id")
             .groupBy("doc_id").agg(F.max("text").alias("text"), F.min("quality").alias("quality"))
             .select("doc_id", counted("text").alias("counts"), "quality").orderBy("doc_id").toLocalIterator())
     counts, good = [], []
     for r in rows:
-        counts.append(np.frombuffer(r["counts"], "<u2"))
+        counts.append(np.frombuffer(r["counts"], "<u4").reshape(2, -1))
         good.append(r["quality"])
-    return fit(np.stack(counts) if counts else np.zeros((0, N_TERMS), np.uint16), np.array(good))
+    return fit(Counts(counts), np.array(good))
 
 
 def quality(text: Column, model: LatentVoters) -> Column:

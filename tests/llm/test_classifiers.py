@@ -43,6 +43,15 @@ def test_quality_of_held_out_documents(spark):
     assert np.mean([(r["s"] < 0.3) == r["bad"] for r in judged]) > 0.97
 
 
+def test_quality_of_ordinary_sentences_with_other_words(spark):
+    offers = "bonus casino jackpot winner voucher lottery prize cheap pills credit".split()  # made-up spam
+    docs = labelled(spark, lambda text, rnd: " ".join(rnd.choice(offers) + "." * w.endswith(".") if rnd.random() < 0.4 else w for w in text.split()))
+    model = neighbour_quality.train(docs, docs.select("doc_id", (1 - F.col("bad")).alias("quality")))
+    judged = docs.where(fold(F.col("doc_id"), 5) == 0).select("bad", neighbour_quality.quality(F.col("text"), model).alias("s")).collect()
+    assert np.mean([(r["s"] < 0.3) == r["bad"] for r in judged]) > 0.97
+    assert (neighbour_quality.term_counts("河水流向大海") != neighbour_quality.term_counts("今天天气很好")).any()
+
+
 def test_votes_equal_brute_force_cosines():
     texts = [prose(i, 50) if i % 3 else prose(i, 50).upper() for i in range(40)]
     labels = np.array([int(i % 3 > 0) for i in range(40)])
