@@ -153,7 +153,7 @@ def train(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0,
 
     @F.pandas_udf("binary")
     def counted(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: sparse(np.minimum(term_counts(t), 65535)))
+        return texts.map(lambda t: sparse(term_counts(t)))
 
     rows = (docs.select("doc_id", "text").where("text is not null").join(F.broadcast(sample), "doc_id")
             .groupBy("doc_id").agg(F.max("text").alias("text"), F.min("quality").alias("quality"))

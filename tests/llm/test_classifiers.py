@@ -52,6 +52,14 @@ def test_quality_of_ordinary_sentences_with_other_words(spark):
     assert (neighbour_quality.term_counts("河水流向大海") != neighbour_quality.term_counts("今天天气很好")).any()
 
 
+def test_very_long_labelled_texts_match_themselves(spark):
+    texts = ["lalalala la " * 30_000, "la lala la " * 5]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = neighbour_quality.train(docs, docs.selectExpr("doc_id", "int(doc_id) as quality"), held_out=-1)
+    own = model.embed(np.stack([neighbour_quality.term_counts(t) for t in texts]))
+    assert np.abs((own * model.vectors).sum(1) - 1).max() < 1e-5
+
+
 def test_votes_equal_brute_force_cosines():
     texts = [prose(i, 50) if i % 3 else prose(i, 50).upper() for i in range(40)]
     labels = np.array([int(i % 3 > 0) for i in range(40)])
