@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from array import array
 from functools import lru_cache
+from unicodedata import normalize
 
 #: The name of the vocabulary file looked for in the folder that TOKENIZER_DIR names.
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
@@ -57,7 +58,8 @@ class WordEncoder:
         for word in words:
             stem = word[:-1] if word[-1] in ".,!" else word
             if not (stem.isascii() and stem.isalpha()):
-                if stem is word or not stem.isalpha():
+                # Some letters normalise to a letter and a mark, which the tokenizer joins to the punctuation.
+                if stem is word or not normalize("NFC", stem).lower().isalpha():
                     other.append(word)
                     continue
             elif stem.islower():  # one run of plain letters needs no normalising and no splitting

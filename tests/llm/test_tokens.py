@@ -26,6 +26,15 @@ def test_words_encode_like_whole_texts(direct):
         assert encode(text) == direct(text)
 
 
+def test_letters_that_normalise_to_marks(direct):
+    """Turkish, Bengali, Hindi, Hebrew and Vietnamese letters before punctuation."""
+    rnd = random.Random(6)
+    letters = "İIiışĞ" "\u09df\u09dc\u09b9ক" "\u095c\u0958लक" "\ufb1f\ufb2aאש" "ệưỡẤđ" "ßΣs" "\u0130\u0344\u0958"
+    encode = WordEncoder(default_tokenizer(), 2).encode
+    for text in ["BELEDİYESİ. x", "হ\u09df,", "ल\u095c."] + ["".join(rnd.choices(letters + ".,! ", k=30)) for _ in range(3000)]:
+        assert encode(text) == direct(text), text
+
+
 def test_store_round_trip(spark, clashing, direct, tmp_path):
     token_store.write_store(clashing, str(tmp_path / "store"), default_tokenizer(), 2)
     found = sorted(token_store.read_store(spark, str(tmp_path / "store")).collect(), key=lambda r: r["start"])
