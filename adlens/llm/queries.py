@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import (cross_entropy, near_dup, neighbour_quality, packing, pii, quality_rules, sharding, templates,
-                        token_store, toxicity)
+from adlens.llm import (byte_pairs, cross_entropy, filter_audit, near_dup, neighbour_quality, packing, pii, quality_rules,
+                        sharding, templates, token_store, toxicity)
 from adlens.llm.common import fold, stored
 from adlens.llm.tokens import default_tokenizer
 from adlens.session import workspace
@@ -94,3 +94,18 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
                          toxicity.toxicity(F.col("text"), model).alias("verdict"))
     return judged.select("doc_id", "held_out", "verdict.score", (F.col("verdict.score") >= 0.3).cast("int").alias("predicted"),
                          "verdict.sentences")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove in each order they can run in, by language."""
+    return filter_audit.audit(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded with the byte-level vocabulary and decoded again: length and digests."""
+    vocabulary = byte_pairs.default_vocabulary()
+    documents = byte_pairs.decoded(byte_pairs.encoded(table(spark, folder, "documents"), vocabulary), vocabulary)
+    return documents.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
