@@ -103,18 +103,21 @@ def store_clock(store: TableStore) -> dt.datetime:
 
 
 def load_ad_insights(landed: Landed, store: TableStore, now: dt.datetime | None = None,
-                     rows: DataFrame | None = None) -> list[str]:
-    """Merge the latest accepted delivery of every ad-day into the ad table; returns touched months."""
+                     rows: DataFrame | None = None, latest_wins: bool = True) -> list[str]:
+    """Merge the latest accepted delivery of every ad-day into the ad table; returns touched months.
+
+    Without ``latest_wins`` the rows replace stored ones of later deliveries too, as when fetches apply one by one.
+    """
     rows = accepted_ad_rows(landed, dedupe=False) if rows is None else rows
     batch = ad_batch(rows, roster_pairs(landed.creator_roster))
-    return store.merge(AD_INSIGHTS, batch, now or utc_now(), dated=rows)
+    return store.merge(AD_INSIGHTS, batch, now or utc_now(), dated=rows, latest_wins=latest_wins)
 
 
 def load_account_frequency(landed: Landed, store: TableStore, now: dt.datetime | None = None,
-                           rows: DataFrame | None = None) -> list[str]:
-    """Merge the latest accepted delivery of every account-day into the account table."""
+                           rows: DataFrame | None = None, latest_wins: bool = True) -> list[str]:
+    """Merge the latest accepted delivery of every account-day into the account table; see :func:`load_ad_insights`."""
     rows = accepted_account_rows(landed, dedupe=False) if rows is None else rows
-    return store.merge(ACCOUNT_FREQUENCY, account_batch(rows), now or utc_now(), dated=rows)
+    return store.merge(ACCOUNT_FREQUENCY, account_batch(rows), now or utc_now(), dated=rows, latest_wins=latest_wins)
 
 
 def refresh_monthly_summary(store: TableStore, now: dt.datetime | None = None,
@@ -192,9 +195,10 @@ def pending_fetches(landed: Landed, store: TableStore, as_of: dt.date) -> DataFr
     return store.spark.read.schema(fetches.schema).parquet(path)
 
 
-def window_rows(rows: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Rows of ``fetches`` that lie inside their fetch's window."""
-    f = fetches.select("fetch_id", F.col("since").alias("_since"), F.col("until").alias("_until"))
+def window_rows(rows: DataFrame, fetches: DataFrame, days_back: int | None = None) -> DataFrame:
+    """Rows of ``fetches`` that lie inside their fetch's window, or only in its last days from ``until - days_back``."""
+    since = F.col("since") if days_back is None else F.greatest("since", F.date_sub("until", days_back))
+    f = fetches.select("fetch_id", since.alias("_since"), F.col("until").alias("_until"))
     return (rows.join(f, "fetch_id", "inner")
             .filter((F.col("date_start") >= F.col("_since")) & (F.col("date_start") <= F.col("_until")))
             .drop("_since", "_until"))
@@ -204,21 +208,23 @@ def _ledger_path(store: TableStore) -> str:
     return f"{store.root}/_applied_fetches"
 
 
-def daily_run(landed: Landed, store: TableStore, as_of: dt.date, now: dt.datetime | None = None) -> DataFrame:
+def daily_run(landed: Landed, store: TableStore, as_of: dt.date, now: dt.datetime | None = None,
+              days_back: int | None = None) -> DataFrame:
     """The scheduled run for date ``as_of``: ads, then accounts, then the summary.
 
     Applies every fetch up to ``as_of`` that has not been applied yet, however
     late it committed, each restricted to rows inside its own since..until
-    window. Later deliveries win whatever the order of runs, so running
+    window: 7 days back for a scheduled fetch, more for a backfill. ``days_back``
+    narrows every window to so many days before its end, which it includes. Later deliveries win whatever the order of runs, so running
     successive dates equals running only the last. Fetches are recorded as
     applied only after the summary is written: a run that stops part-way
     applies the same fetches when rerun, and merges are idempotent. ``now``
     stamps the summary; by default it is the latest delivery time.
     """
     pending = pending_fetches(landed, store, as_of)
-    ad_months = load_ad_insights(landed, store, now, rows=window_rows(accepted_ad_rows(landed, dedupe=False), pending))
+    ad_months = load_ad_insights(landed, store, now, rows=window_rows(accepted_ad_rows(landed, dedupe=False), pending, days_back))
     acc_months = load_account_frequency(landed, store, now,
-                                        rows=window_rows(accepted_account_rows(landed, dedupe=False), pending))
+                                        rows=window_rows(accepted_account_rows(landed, dedupe=False), pending, days_back))
     touched = sorted(set(ad_months) | set(acc_months))
     if touched or not store.exists(MONTHLY_SUMMARY):
         refresh_monthly_summary(store, now or store_clock(store), months=touched)

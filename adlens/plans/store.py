@@ -1,24 +1,22 @@
 """Month-partitioned Parquet tables with keyed upserts.
 
-Each stored table is a Parquet folder partitioned by ``month_year``. Both
-fact keys contain ``date_start``, so a row never changes partition. A merge
-reads only the partitions the batch touches (partition pruning), full-outer
-joins them with the batch on the key, and overwrites just those partitions
-(dynamic partition overwrite); all others stay byte for byte.
-
-With ``day_partitions`` the two daily fact tables are further split into one
-sub-folder per ``date_start`` inside each month, so a daily run with a
-seven-day lookback rewrites eight days of data instead of the one or two
-whole months they fall in. Choose it when a day of a table fills at least a
-few hundred megabytes of Parquet; below that, day folders only add small
-files. A table keeps the layout it was created with: open it with the same
-setting for its whole life.
-
-Replacing a partition removes its old files before the new ones are in place.
-A merge therefore first writes its rows to a folder of their own under
-``_staged``, which is complete once it holds ``_SUCCESS``, and replaces the
-partitions from there. Opening a store finishes every complete staged write
-that a stopped job left behind, so no month is lost.
+Both fact keys contain ``date_start``, so a row never changes its month. A merge
+reads only the months the batch touches, full-outer joins them with the batch on
+the key, and writes them anew; the files of all others stay as they are.
+
+With ``day_partitions`` the two daily fact tables are further split by
+``date_start`` inside each month, so a daily run with a seven-day lookback
+rewrites eight days of data instead of the one or two whole months they fall in.
+Choose it when a day of a table fills at least a few hundred megabytes of
+Parquet; below that, day folders only add small files. A table keeps the layout
+it was created with: open it with the same setting for its whole life.
+
+Files are never replaced. Each write goes to a folder of its own, and a short
+numbered list under ``_current`` then names the folder that holds each partition.
+Until that list is there the table is as before, so a job may stop at any time,
+and who reads during a merge sees one state or the other. One job at a time
+writes a table; a second one that finishes meanwhile fails. ``unused`` lists the
+folders that no longer count, which can go once no reader needs them.
 """
 
 from __future__ import annotations
@@ -71,61 +69,82 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder that don't begin with a dot; none if it doesn't exist."""
+    fs, hpath = _folder(spark, path)
+    found = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return sorted(name for name in found if not name.startswith("."))
+
+
 class TableStore:
-    """The three stored tables under one root folder."""
+    """Stored tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str, day_partitions: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.day_partitions = day_partitions
-        self.finish_staged()
 
     def partition_by(self, spec: TableSpec) -> list[str]:
         """Partition columns of a table in this store, outermost first."""
         day = [spec.day_column] if self.day_partitions and spec.day_column else []
         return ["month_year", *day]
 
-    def finish_staged(self, specs: list[TableSpec] = ALL_TABLES) -> None:
-        """Apply the complete staged writes that a stopped job left, oldest first, and mark them as applied."""
-        fs, top = _folder(self.spark, f"{self.root}/_staged")
-        names = sorted(s.getPath().getName() for s in fs.listStatus(top)) if fs.exists(top) else []
-        for name in sorted(names, key=lambda n: int(n.rpartition("-")[2])):
-            stage = f"{self.root}/_staged/{name}"
-            if _exists(self.spark, f"{stage}/_SUCCESS") and not _exists(self.spark, f"{stage}/_APPLIED"):
-                for spec in specs:
-                    if spec.name == name.rpartition("-")[0]:
-                        self._replace(spec, stage)
-                        fs.create(_folder(self.spark, f"{stage}/_APPLIED")[1]).close()
-
     def path(self, spec: TableSpec) -> str:
         return f"{self.root}/{spec.name}"
 
+    def _current(self, spec: TableSpec) -> tuple[int, dict[tuple, str]]:
+        """Number of the latest complete list of a table, and the folder it names for each partition."""
+        fs, top = _folder(self.spark, f"{self.path(spec)}/_current")
+        for number in sorted(map(int, _names(self.spark, str(top))), reverse=True):
+            file = fs.open(_folder(self.spark, f"{top}/{number}")[1])
+            try:
+                *lines, end = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(file, "UTF-8").split("\n")
+            finally:
+                file.close()
+            if end == "end":
+                return number, {tuple(values): folder for folder, *values in (line.split("\t") for line in lines)}
+        return 0, {}
+
+    def _publish(self, spec: TableSpec, number: int, folders: dict[tuple, str]) -> None:
+        """Make ``folders`` the table, unless another job wrote it since list ``number`` was read."""
+        fs, path = _folder(self.spark, f"{self.path(spec)}/_current/{number + 1}")
+        file = fs.create(path, False)
+        try:
+            file.write("\n".join([*("\t".join([folder, *values]) for values, folder in sorted(folders.items())), "end"]).encode())
+        finally:
+            file.close()
+
     def exists(self, spec: TableSpec) -> bool:
-        return _exists(self.spark, f"{self.path(spec)}/_SUCCESS") or _exists(self.spark, self.path(spec))
+        return self._current(spec)[0] > 0
 
     def read(self, spec: TableSpec, months: list[str] | None = None,
              days: list[dt.date] | None = None) -> DataFrame:
         """The table under its declared schema; a table not written yet reads as empty.
 
-        ``months`` and ``days`` restrict the read to those partitions (pruned
-        at planning time, so other partitions are never listed or opened).
+        ``months`` and ``days`` restrict the read to those partitions; others
+        are never listed or opened.
         """
-        cols = S.names(spec.schema)
-        if not self.exists(spec):
+        folders = sorted({f"{self.path(spec)}/{folder}" for values, folder in self._current(spec)[1].items()
+                          if (months is None or values[0] in months)
+                          and (days is None or len(values) == 1 or values[1] in map(str, days))})
+        if not folders:
             return self.spark.createDataFrame([], spec.schema)
-        df = self.spark.read.schema(spec.schema).parquet(self.path(spec))
-        if months is not None:
-            df = df.filter(F.col("month_year").isin(months))
-        if days is not None:
-            df = df.filter(F.col("date_start").isin(days))
-        return df.select(*cols)
+        rows = self.spark.read.schema(spec.schema).parquet(*folders)
+        return rows if days is None else rows.where(F.col(spec.day_column).isin(days))
+
+    def unused(self, spec: TableSpec) -> list[str]:
+        """Folders of the table's earlier states, and of writes that never finished."""
+        used = {f"{self.path(spec)}/{folder}" for folder in self._current(spec)[1].values()}
+        found = [f"{self.path(spec)}/{name}" for name in _names(self.spark, self.path(spec)) if name != "_current"]
+        for _ in self.partition_by(spec):
+            found = [f"{folder}/{name}" for folder in found for name in _names(self.spark, folder) if "=" in name]
+        return [folder for folder in found if folder not in used]
 
     def create_missing(self) -> None:
-        """Create empty tables (declared schema, no partitions) where none exist."""
+        """Create empty tables where none exist."""
         for spec in ALL_TABLES:
             if not self.exists(spec):
-                (self.spark.createDataFrame([], spec.schema).write.mode("overwrite")
-                 .partitionBy(*self.partition_by(spec)).parquet(self.path(spec)))
+                self._publish(spec, 0, {})
 
     def months(self, batch: DataFrame) -> list[str]:
         """Distinct months of a batch: one small aggregate, bounded by the calendar."""
@@ -138,7 +157,7 @@ class TableStore:
         return sorted(tuple(r) for r in batch.select(*self.partition_by(spec)).distinct().collect())
 
     def merge(self, spec: TableSpec, batch: DataFrame, now: dt.datetime | Column,
-              dated: DataFrame | None = None) -> list[str]:
+              dated: DataFrame | None = None, latest_wins: bool = True) -> list[str]:
         """Upsert ``batch`` (one row per key) into the table; returns the touched months.
 
         ``dated`` are the rows that the batch is made from: with them, finding
@@ -147,9 +166,10 @@ class TableStore:
         Matched keys take every batch column, nulls included, keeping the
         insert-only columns of the stored row; new keys are inserted; stored
         keys absent from the batch stay. ``updated_at`` comes from the batch
-        (its delivery time) or else is ``now``. A stored row of a later
-        delivery stays, so fetches may be applied in any order.
-        An empty batch writes nothing.
+        (its delivery time) or else is ``now``. With ``latest_wins`` a stored
+        row of a later delivery stays, so fetches may be applied in any order;
+        without it the batch replaces every row it matches. An empty batch
+        writes nothing.
         """
         cols = S.names(spec.schema)
         touched = self.partitions(spec, batch if dated is None else dated)
@@ -165,14 +185,14 @@ class TableStore:
         old = self.read(spec, months, days).withColumn("_old", F.lit(True))
         # Only report tables carry delivery times.
         applies = F.col("n._new").isNotNull()
-        if spec.day_column and "updated_at" in batch.columns:
+        if latest_wins and spec.day_column and "updated_at" in batch.columns:
             applies = applies & (F.col("o._old").isNull() | (F.col("n.updated_at") >= F.col("o.updated_at")))
         j = old.alias("o").join(new.alias("n"), spec.key, "full_outer")
         out = []
         for c in cols:
             if c in spec.key:
                 out.append(F.col(c))
-            elif c == "created_at":
+            elif c == "created_at" and latest_wins:
                 # First write wins; with out-of-order arrival the earlier delivery is the first.
                 out.append(F.least(F.col(f"o.{c}"), F.col(f"n.{c}")).alias(c))
             elif c in spec.insert_only:
@@ -187,21 +207,17 @@ class TableStore:
     def write(self, spec: TableSpec, rows: DataFrame) -> None:
         """Overwrite the partitions present in ``rows`` (others untouched).
 
-        Rows are range-partitioned by (partition columns, sort columns): a hot
-        month or day is split over several tasks and each task writes a
-        contiguous run of partitions, so neither a hot partition nor a small
-        batch funnels through one task, and files carry tight min/max
-        statistics on the sort columns.
+        Rows are brought together by partition, and Spark splits a partition
+        that is larger than others over several tasks. Files are sorted, so
+        they carry tight min/max statistics.
         """
-        stage = f"{self.root}/_staged/{spec.name}-{time.time_ns()}"
-        rows.write.parquet(stage)
-        self._replace(spec, stage)
-        _folder(self.spark, stage)[0].delete(_folder(self.spark, stage)[1], True)
-
-    def _replace(self, spec: TableSpec, stage: str) -> None:
-        parts = self.partition_by(spec)
-        order = [*parts, *[c for c in spec.sort_within if c not in parts]]
-        staged = self.spark.read.schema(spec.schema).parquet(stage)
-        out = staged.repartitionByRange(*order).sortWithinPartitions(*order)
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*parts).parquet(self.path(spec)))
+        number, folders = self._current(spec)
+        version = str(time.time_ns())
+        # The partition columns stay in the files: folders are read one by one.
+        named = {f"_{c}": F.col(c) for c in self.partition_by(spec)}
+        placed = rows.select(*S.names(spec.schema)).withColumns(named).hint("rebalance", *map(F.col, named))
+        placed.sortWithinPartitions(*named, *spec.sort_within).write.partitionBy(*named).parquet(f"{self.path(spec)}/{version}")
+        new = [version]
+        for _ in named:
+            new = [f"{folder}/{name}" for folder in new for name in _names(self.spark, f"{self.path(spec)}/{folder}") if "=" in name]
+        self._publish(spec, number, folders | {tuple(part.partition("=")[2] for part in folder.split("/")[1:]): folder for folder in new})

@@ -87,11 +87,11 @@ def table_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def daily_run(spark: SparkSession, root: str) -> DataFrame:
-    """Scheduled run as of the latest run date into a fresh store."""
+def daily_run(spark: SparkSession, root: str, as_of: dt.date | None = None, days_back: int | None = None) -> DataFrame:
+    """Scheduled run as of ``as_of`` (default: the latest run date) into a fresh store."""
     landed = _open(spark, root)
     store = _store(spark, "daily_run")
-    return jobs.daily_run(landed, store, latest_until(landed))
+    return jobs.daily_run(landed, store, as_of or latest_until(landed), days_back=days_back)
 
 
 # -- monthly views -----------------------------------------------------------

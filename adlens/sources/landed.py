@@ -61,27 +61,31 @@ def typed_dates(df: DataFrame) -> DataFrame:
 
 
 def require_keys(df: DataFrame, keys: list[str], what: str) -> DataFrame:
-    """Fail the job on a row missing a required key, before any filter can hide it."""
+    """Fail the job on a row of a succeeded fetch that misses a required key, before any filter can hide it.
+
+    Expects the fetch's ``_status``. As the test needs it, Spark can't apply the test before the join with the fetches.
+    """
     missing = F.lit(False)
     for k in keys:
         missing = missing | F.col(k).isNull()
-    return df.filter(F.when(missing, F.raise_error(F.lit(f"{what}: row without a required key")))
+    return df.filter(F.when(missing & (F.col("_status") == "succeeded"), F.raise_error(F.lit(f"{what}: row without a required key")))
                      .otherwise(F.lit(True)))
 
 
 def accepted(reports: DataFrame, fetch_runs: DataFrame, dedupe: bool = True,
-             fetch_columns: dict[str, str] | None = None) -> DataFrame:
+             fetch_columns: dict[str, str] | None = None, keys: list[str] | None = None, what: str = "report") -> DataFrame:
     """Report rows of committed fetches.
 
     The fetch table is joined on fetch_id; Spark broadcasts it when its
     statistics fit the broadcast threshold and shuffles otherwise.
     ``dedupe`` drops verbatim re-deliveries; callers that reduce per key
     with an order that ties only on copies can skip it and save a shuffle.
+    A row without one of ``keys`` fails the job.
     """
     ok = succeeded_fetches(fetch_runs)
-    if fetch_columns:
-        ok = ok.select("fetch_id", *[F.col(src).alias(dst) for dst, src in fetch_columns.items()])
-        rows = reports.join(ok, "fetch_id", "inner")
+    if fetch_columns or keys:
+        ok = ok.select("fetch_id", F.col("status").alias("_status"), *[F.col(src).alias(dst) for dst, src in (fetch_columns or {}).items()])
+        rows = require_keys(reports.join(ok, "fetch_id", "inner"), keys or [], what).drop("_status")
     else:
         rows = reports.join(ok.select("fetch_id"), "fetch_id", "left_semi")
     if dedupe:
@@ -91,13 +95,11 @@ def accepted(reports: DataFrame, fetch_runs: DataFrame, dedupe: bool = True,
 
 def accepted_ad_rows(landed: Landed, dedupe: bool = True, fetch_columns: dict[str, str] | None = None) -> DataFrame:
     """Accepted ad report rows with typed dates."""
-    rows = require_keys(landed.ad_reports, ["ad_id", "date_start", "date_stop"], "ad report")
-    return typed_dates(accepted(rows, landed.fetch_runs, dedupe, fetch_columns))
+    return typed_dates(accepted(landed.ad_reports, landed.fetch_runs, dedupe, fetch_columns,
+                                keys=["ad_id", "date_start", "date_stop"], what="ad report"))
 
 
 def accepted_account_rows(landed: Landed, dedupe: bool = True) -> DataFrame:
     """Accepted account report rows, typed dates, with the fetch's configured account."""
-    rows = require_keys(landed.account_reports, ["date_start", "date_stop"], "account report")
-    rows = accepted(rows, landed.fetch_runs, dedupe,
-                    fetch_columns={"configured_account": "account_id"})
-    return typed_dates(rows)
+    return typed_dates(accepted(landed.account_reports, landed.fetch_runs, dedupe, {"configured_account": "account_id"},
+                                keys=["date_start", "date_stop"], what="account report"))

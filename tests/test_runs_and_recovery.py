@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,9 +13,9 @@ from adlens.functions.numbers import count_text, decimal_text
 from adlens.operators.quality import duplicate_deliveries
 from adlens.plans import jobs
 from adlens.plans.store import AD_INSIGHTS, TableStore
-from adlens.reports import analysis
+from adlens.reports import analysis, replay
 from adlens.reports.core import latest_until
-from adlens.sources.landed import Landed, typed_dates
+from adlens.sources.landed import Landed, accepted_account_rows, accepted_ad_rows, typed_dates
 from adlens.sources.pages import quarantine
 
 
@@ -43,22 +44,94 @@ def test_a_fetch_that_commits_late_is_applied(spark, landed):
     assert summary(jobs.daily_run(landed, store, until)) == want
 
 
-def test_a_merge_that_stops_while_replacing_is_finished_on_the_next_start(spark, landed, monkeypatch):
+def test_a_merge_that_stops_leaves_the_table_as_it_was(spark, landed, monkeypatch):
     rows = jobs.accepted_ad_rows(landed, dedupe=False)
     store, whole = fresh(spark), fresh(spark)
     jobs.load_ad_insights(landed, whole)
     jobs.load_ad_insights(landed, store, rows=rows.where("fetch_id % 2 = 0"))
+    before = summary(store.read(AD_INSIGHTS))
 
     def stop(*_):
         raise RuntimeError("the job is stopped")
 
     with monkeypatch.context() as m:
-        m.setattr(TableStore, "_replace", stop)
+        m.setattr(TableStore, "_publish", stop)
         with pytest.raises(RuntimeError):
             jobs.load_ad_insights(landed, store)
     again = TableStore(spark, store.root)
+    assert summary(again.read(AD_INSIGHTS)) == before
+    jobs.load_ad_insights(landed, again)
     assert summary(again.read(AD_INSIGHTS)) == summary(whole.read(AD_INSIGHTS))
-    assert summary(TableStore(spark, store.root).read(AD_INSIGHTS)) == summary(whole.read(AD_INSIGHTS))
+
+
+def test_readers_beside_a_writer(spark, landed):
+    """A table read while merges replace its months is always whole, and reading changes nothing."""
+    store = fresh(spark)
+    jobs.load_ad_insights(landed, store)
+    rows = store.read(AD_INSIGHTS).count()
+    opened = store.read(AD_INSIGHTS)
+    with ThreadPoolExecutor(1) as other:
+        writing = other.submit(lambda: [jobs.load_ad_insights(landed, TableStore(spark, store.root)) for _ in range(3)])
+        while not writing.done():
+            assert TableStore(spark, store.root).read(AD_INSIGHTS).count() == rows
+        writing.result()
+    assert opened.count() == rows
+    used = set(store.read(AD_INSIGHTS).inputFiles())
+    assert store.unused(AD_INSIGHTS) and not any(folder in file for folder in store.unused(AD_INSIGHTS) for file in used)
+
+
+def test_two_writers_of_one_table_do_not_overwrite_each_other(spark, landed):
+    store = fresh(spark)
+    jobs.load_ad_insights(landed, store)
+    number, folders = store._current(AD_INSIGHTS)
+    store._publish(AD_INSIGHTS, number, folders)
+    with pytest.raises(Exception, match="exists"):
+        store._publish(AD_INSIGHTS, number, folders)
+
+
+def test_a_run_can_look_back_fewer_days(spark, landed):
+    until = latest_until(landed)
+    store = fresh(spark)
+    jobs.daily_run(landed, store, until, days_back=0)
+    same_day = landed.fetch_runs.where("status = 'succeeded'").select("fetch_id", "until")
+    rows = jobs.accepted_ad_rows(landed).join(same_day, "fetch_id").where("date_start = until")
+    assert store.read(AD_INSIGHTS).count() == rows.select("ad_id", "date_start", "date_stop").distinct().count() > 0
+
+
+def test_failed_fetches_cannot_stop_a_load(spark, landed):
+    """Rows made up for the test: without keys or with another date, in a failed and in a succeeded fetch."""
+    fetch = {status: landed.fetch_runs.where(F.col("status") == status).first()["fetch_id"] for status in ("failed", "succeeded")}
+    for table, read, load in (("ad_reports", accepted_ad_rows, jobs.load_ad_insights),
+                              ("account_reports", accepted_account_rows, jobs.load_account_frequency)):
+        good = getattr(landed, table)
+        bad = good.limit(1).withColumns({"date_start": F.lit(None).cast("string"), "page": F.lit(999)})
+        other = good.limit(1).withColumns({"date_start": F.lit("1/2/2024"), "page": F.lit(998)})
+        rows = read(landed).count()
+        for status in fetch:
+            broken = dataclasses.replace(landed, **{table: good.union(bad.union(other).withColumn("fetch_id", F.lit(fetch[status])))})
+            if status == "failed":
+                assert read(broken).where("date_start > '2000-01-01'").count() == rows
+                load(broken, fresh(spark))
+            else:
+                with pytest.raises(Exception, match="without a required key|unreadable text"):
+                    read(broken).where("date_start > '2000-01-01'").count()
+
+
+def test_a_fetch_that_started_later_wins_whole(spark, sf0001, landed, tmp_path):
+    """Two fetches that overlap in time: the later one's numbers stay, although they arrived first."""
+    first, second = landed.fetch_runs.where("status = 'succeeded' and level = 'ad'").orderBy("started_at").limit(2).collect()
+    one = landed.ad_reports.where("date_start is not null").limit(1)
+
+    def of(fetch, spend, second_of_arrival):
+        return one.withColumns({"fetch_id": F.lit(fetch["fetch_id"]), "spend": F.lit(spend),
+                                "fetched_at": F.lit(f"2024-03-01 10:00:0{second_of_arrival}").cast("timestamp")})
+
+    of(first, "1.00", 9).union(of(second, "2.00", 1)).write.parquet(f"{tmp_path}/ad_reports.parquet")
+    landed.fetch_runs.where(F.col("fetch_id").isin(first["fetch_id"], second["fetch_id"])).write.parquet(f"{tmp_path}/fetch_runs.parquet")
+    for table in ("account_reports", "ad_report_pages", "creator_roster"):
+        getattr(landed, table).write.parquet(f"{tmp_path}/{table}.parquet")
+    (row,) = replay.upsert_ad_insights(spark, str(tmp_path), fetch_id=second["fetch_id"]).collect()
+    assert row["spend"] == 2 and row["created_at"].second == 9 and row["updated_at"].second == 1
 
 
 @pytest.mark.parametrize("read, text", [(count_text, "+12"), (count_text, " 12 "), (count_text, "1.5"), (decimal_text, "12d"),
