@@ -22,6 +22,7 @@ folders that no longer count, which can go once no reader needs them.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 from dataclasses import dataclass, field
 
@@ -76,6 +77,31 @@ def _names(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in found if not name.startswith("."))
 
 
+def _put(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small file that ends with a line feed; fails if it exists."""
+    fs, hpath = _folder(spark, path)
+    file = fs.create(hpath, False)
+    try:
+        file.write(f"{text}\n".encode())
+    finally:
+        file.close()
+
+
+def _text(spark: SparkSession, path: str) -> str | None:
+    """A small file's text, or None if its writer stopped half-way."""
+    fs, hpath = _folder(spark, path)
+    file = fs.open(hpath)
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(file, "UTF-8")
+    finally:
+        file.close()
+    return text if text.endswith("\n") else None
+
+
+def _list_text(folders: dict[tuple, str]) -> str:
+    return json.dumps(sorted([*values, folder] for values, folder in folders.items()))
+
+
 class TableStore:
     """Stored tables under one root folder."""
 
@@ -94,25 +120,15 @@ class TableStore:
 
     def _current(self, spec: TableSpec) -> tuple[int, dict[tuple, str]]:
         """Number of the latest complete list of a table, and the folder it names for each partition."""
-        fs, top = _folder(self.spark, f"{self.path(spec)}/_current")
-        for number in sorted(map(int, _names(self.spark, str(top))), reverse=True):
-            file = fs.open(_folder(self.spark, f"{top}/{number}")[1])
-            try:
-                *lines, end = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(file, "UTF-8").split("\n")
-            finally:
-                file.close()
-            if end == "end":
-                return number, {tuple(values): folder for folder, *values in (line.split("\t") for line in lines)}
+        top = f"{self.path(spec)}/_current"
+        for number in sorted(map(int, _names(self.spark, top)), reverse=True):
+            if (text := _text(self.spark, f"{top}/{number}")) is not None:
+                return number, {tuple(values): folder for *values, folder in json.loads(text)}
         return 0, {}
 
     def _publish(self, spec: TableSpec, number: int, folders: dict[tuple, str]) -> None:
         """Make ``folders`` the table, unless another job wrote it since list ``number`` was read."""
-        fs, path = _folder(self.spark, f"{self.path(spec)}/_current/{number + 1}")
-        file = fs.create(path, False)
-        try:
-            file.write("\n".join([*("\t".join([folder, *values]) for values, folder in sorted(folders.items())), "end"]).encode())
-        finally:
-            file.close()
+        _put(self.spark, f"{self.path(spec)}/_current/{number + 1}", _list_text(folders))
 
     def exists(self, spec: TableSpec) -> bool:
         return self._current(spec)[0] > 0
@@ -205,7 +221,11 @@ class TableStore:
         return months
 
     def write(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Overwrite the partitions present in ``rows`` (others untouched).
+        """Overwrite the partitions present in ``rows`` (others untouched)."""
+        self._publish(spec, *self._written(spec, rows))
+
+    def _written(self, spec: TableSpec, rows: DataFrame) -> tuple[int, dict[tuple, str]]:
+        """Write ``rows`` beside the table: the number of its latest list, and what the next one names.
 
         Rows are brought together by partition, and Spark splits a partition
         that is larger than others over several tasks. Files are sorted, so
@@ -220,4 +240,25 @@ class TableStore:
         new = [version]
         for _ in named:
             new = [f"{folder}/{name}" for folder in new for name in _names(self.spark, f"{self.path(spec)}/{folder}") if "=" in name]
-        self._publish(spec, number, folders | {tuple(part.partition("=")[2] for part in folder.split("/")[1:]): folder for folder in new})
+        return number, folders | {tuple(part.partition("=")[2] for part in folder.split("/")[1:]): folder for folder in new}
+
+    def write_together(self, tables: list[tuple[TableSpec, DataFrame]]) -> None:
+        """Write several tables that only make sense together.
+
+        Their new lists are noted in one file before the first of them
+        appears. If the job stops in between, :meth:`finish_together` adds the rest.
+        """
+        lists = {spec.name: self._written(spec, rows) for spec, rows in tables}
+        names = _names(self.spark, f"{self.root}/_together")
+        _put(self.spark, f"{self.root}/_together/{max(map(int, names), default=0) + 1}", json.dumps(
+            {name: [number, [[*values, folder] for values, folder in folders.items()]] for name, (number, folders) in lists.items()}))
+        self.finish_together()
+
+    def finish_together(self) -> None:
+        """Complete the last common write, if there was one. Call it before a job reads tables that are written together."""
+        for name in sorted(_names(self.spark, f"{self.root}/_together"), key=int, reverse=True):
+            if note := _text(self.spark, f"{self.root}/_together/{name}"):
+                for table, (number, folders) in json.loads(note).items():
+                    if not _exists(self.spark, f"{self.root}/{table}/_current/{number + 1}"):
+                        _put(self.spark, f"{self.root}/{table}/_current/{number + 1}", _list_text({tuple(v): f for *v, f in folders}))
+                return
