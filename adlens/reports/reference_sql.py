@@ -504,6 +504,48 @@ SELECT *, expected_purchase_value / NULLIF(expected_spend, 0) AS expected_roas F
 
 
 #: Reference statement per report name.
+AD_NAME_HISTORY_SQL = _with("""
+, named AS (SELECT ad_id, date_start, sum(spend) AS spend, sum(purchase_value) AS value,
+  NULLIF(first(ad_name ORDER BY date_stop DESC), '') AS name FROM ad_tbl GROUP BY ALL),
+known AS (SELECT *, COALESCE(last_value(name IGNORE NULLS) OVER (PARTITION BY ad_id ORDER BY date_start),
+  first_value(name IGNORE NULLS) OVER (PARTITION BY ad_id ORDER BY date_start ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS ad_name FROM named),
+steps AS (SELECT *, row_number() OVER (PARTITION BY ad_id ORDER BY date_start)
+  - row_number() OVER (PARTITION BY ad_id, ad_name ORDER BY date_start) AS island FROM known)
+SELECT ad_id, ad_name, min(date_start) AS valid_from,
+  CAST(lead(min(date_start)) OVER (PARTITION BY ad_id ORDER BY min(date_start)) - INTERVAL 1 DAY AS DATE) AS valid_to,
+  CAST(sum(spend) AS DECIMAL(22,2)) AS spend, CAST(sum(value) AS DECIMAL(22,2)) AS purchase_value
+FROM steps GROUP BY ad_id, ad_name, island""")
+
+HIERARCHY_ROLLUP_SQL = _with(" UNION ALL ".join(f"""
+SELECT month_year, '{level}' AS level, {", ".join(
+    c if i < n else f"CAST(NULL AS VARCHAR) AS {c}" for i, c in enumerate(("account_id", "campaign_id", "adset_id", "ad_id")))},
+  count(DISTINCT ad_tbl.ad_id) AS ads, CAST(sum(spend) AS DECIMAL(22,2)) AS spend, CAST(sum(impressions) AS BIGINT) AS impressions,
+  CAST(sum(clicks) AS BIGINT) AS clicks, CAST(sum(purchases) AS BIGINT) AS purchases, CAST(sum(purchase_value) AS DECIMAL(22,2)) AS purchase_value,
+  CAST(sum(purchase_value) AS DOUBLE) / NULLIF(CAST(sum(spend) AS DOUBLE), 0) AS roas,
+  CAST(sum(spend) AS DOUBLE) / NULLIF(CAST(sum(purchases) AS DOUBLE), 0) AS cpa
+FROM ad_tbl GROUP BY {", ".join(("month_year", "ad_tbl.account_id", "ad_tbl.campaign_id", "ad_tbl.adset_id", "ad_tbl.ad_id")[:n + 1])}"""
+    for n, level in enumerate(("all", "account", "campaign", "adset", "ad"))))
+
+TIME_TO_CHAMPION_SQL = _with("""
+, passed AS (SELECT DISTINCT a.ad_id, a.date_start FROM ad_tbl a JOIN ad_tbl b ON a.ad_id = b.ad_id AND a.month_year = b.month_year
+  AND b.date_start <= a.date_start GROUP BY a.ad_id, a.date_start, a.date_stop HAVING sum(b.spend) > 1000 AND sum(b.purchase_value) > 5.5 * sum(b.spend)),
+waits AS (SELECT t.ad_id, COALESCE((SELECT min(date_start) FROM passed p WHERE p.ad_id = t.ad_id), max(t.date_start)) - min(t.date_start) AS days,
+  t.ad_id IN (SELECT ad_id FROM passed) AS made FROM ad_tbl t GROUP BY t.ad_id),
+steps AS (SELECT d.days, (SELECT count(*) FROM waits w WHERE w.days >= d.days) AS at_risk,
+  (SELECT count(*) FROM waits w WHERE w.days = d.days AND made) AS new_champions FROM (SELECT DISTINCT days FROM waits WHERE made) d)
+SELECT CAST(days AS INTEGER) AS days, at_risk, new_champions,
+  (SELECT product(1 - s.new_champions / s.at_risk) FROM steps s WHERE s.days <= steps.days) AS not_yet FROM steps""")
+
+SHRUNK_CONVERSION_RATES_SQL = _with("""
+, own AS (SELECT adset_id, ad_id, CAST(sum(clicks) AS DOUBLE) AS c, CAST(sum(purchases) AS DOUBLE) AS p
+  FROM ad_tbl WHERE adset_id IS NOT NULL GROUP BY ALL HAVING sum(clicks) > 0),
+sets AS (SELECT *, sum(p) OVER s / sum(c) OVER s AS m FROM own WINDOW s AS (PARTITION BY adset_id)),
+parts AS (SELECT sum(c * (p / c - m) * (p / c - m)) AS apart, (count(*) - 1) * any_value(m) AS chance, sum(c) - sum(c * c) / sum(c) AS weight
+  FROM sets GROUP BY adset_id),
+vary AS (SELECT greatest(0, COALESCE((sum(apart) - sum(chance)) / NULLIF(sum(weight), 0), 0)) AS t FROM parts)
+SELECT adset_id, ad_id, CAST(c AS BIGINT) AS clicks, CAST(p AS BIGINT) AS purchases, p / c AS rate, m AS adset_rate,
+  COALESCE((p * t + m * m) / NULLIF(c * t + m, 0), m) AS shrunk_rate FROM sets, vary""")
+
 QUERIES: dict[str, str] = {
     "champion_spend_share": CHAMPION_SPEND_SHARE_SQL,
     "daily_ad_metrics": DAILY_AD_METRICS_SQL,
@@ -552,4 +594,8 @@ QUERIES: dict[str, str] = {
     "lookback_window": LOOKBACK_WINDOW_SQL,
     "creative_fatigue": CREATIVE_FATIGUE_SQL,
     "recent_roas_nowcast": RECENT_ROAS_NOWCAST_SQL,
+    "ad_name_history": AD_NAME_HISTORY_SQL,
+    "hierarchy_rollup": HIERARCHY_ROLLUP_SQL,
+    "time_to_champion": TIME_TO_CHAMPION_SQL,
+    "shrunk_conversion_rates": SHRUNK_CONVERSION_RATES_SQL,
 }
