@@ -56,6 +56,17 @@ def daily_ad_metrics(spark: SparkSession, root: str) -> DataFrame:
         "ad_created_time"])
 
 
+def normalize_ad_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The full record of every accepted ad row as it is built for loading, before its numbers take their stored scales."""
+    landed = _open(spark, root)
+    rows = raw_ad_metrics(accepted_ad_rows(landed, dedupe=False), roster_pairs(landed.creator_roster))
+    return rows.select(
+        "fetch_id", "page", "pos", "ad_id", "ad_name", "adset_id", "adset_name", "campaign_id", "campaign_name", "account_id",
+        "date_start", "date_stop", "ad_created_time", "impressions", "spend", "clicks", "purchases", "purchase_value",
+        "video_thruplay_watched_actions", "video_watched_actions", "video_view", "cvr", "cpa", "roas", "hook_rate", "hold_rate",
+        "cost_per_hook", "outbound_ctr", "creator_1", "creator_2").dropDuplicates(["fetch_id", "page", "pos"])
+
+
 def action_measures(spark: SparkSession, root: str) -> DataFrame:
     """Purchases, purchase value, views and thruplays picked from the ordered action lists."""
     return delivered_metrics(spark, root, ["purchases", "purchase_value", "video_view",
