@@ -40,10 +40,10 @@ def character_kinds() -> np.ndarray:
 
 
 KINDS = character_kinds()
-#: Hashed words come first among the terms, then pairs of kinds, then repetitions.
+#: Hashed words come first among the terms, then pairs of kinds, then words that repeat the one before and those that don't.
 WORDS = 1 << 13
 REPEATS = WORDS + 64 * 64
-N_TERMS = REPEATS + 1
+N_TERMS = REPEATS + 2
 #: ASCII characters other than letters separate words.
 BLANKED = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 #: From this character on, most scripts write words without blanks between them.
@@ -60,8 +60,9 @@ def term_counts(text: str | None) -> np.ndarray:
         hashes = np.r_[hashes, (chars[:-1][pairs] * 1_000_003 + chars[1:][pairs]) * 2_654_435_761 >> 16]
     kinds = KINDS[np.frombuffer(data, np.uint8)]
     words = data.split()
+    repeats = sum(a == b for a, b in zip(words, words[1:]))
     return np.r_[np.bincount(hashes & (WORDS - 1), minlength=WORDS), np.bincount(kinds[:-1] * 64 + kinds[1:], minlength=64 * 64),
-                 sum(a == b for a, b in zip(words, words[1:]))]
+                 repeats, len(words) - repeats]
 
 
 def sparse(counts: np.ndarray) -> bytes:
@@ -84,9 +85,9 @@ class Counts:
 
 
 def shares(counts: np.ndarray) -> np.ndarray:
-    """Square roots of each term's share, among the words and among the other terms."""
+    """Square roots of each term's share among the words, the pairs of kinds or the repetitions, which weigh the same."""
     out = counts.astype(np.float32)
-    for part in (out[:, :WORDS], out[:, WORDS:]):
+    for part in (out[:, :WORDS], out[:, WORDS:REPEATS], out[:, REPEATS:]):
         part /= np.maximum(part.sum(1, keepdims=True), 1)
     return np.sqrt(out, out=out)
 
