@@ -23,17 +23,22 @@ from adlens.llm.common import fold, stored
 
 #: At most so many labelled documents are fitted.
 TRAINING_DOCUMENTS = 8000
-SENTENCE = re.compile(r"[^.!?\n]+")
+SENTENCE = re.compile(r"[^.!?。！？\n]+")
 WORD = re.compile(r"\w+")
 #: Word beginnings are terms of their own, so inflected forms share evidence.
 PREFIXES = (4, 5, 7)
 #: A term is learned from this many toxic documents on, if it is so many times as frequent in them as elsewhere.
 LEAST_TOXIC, LEAST_LIFT = 3, 4
+#: From this character on, most scripts write words without blanks; pairs of characters are terms there.
+UNSPACED = "\u0e00"
 VERDICT_TYPE = "struct<score: double, sentences: array<struct<start: int, end: int, score: double>>>"
 
 
 def terms(word: str) -> list[str]:
-    return [word, *(f"{word[:n]}*" for n in PREFIXES if len(word) >= n)]
+    found = [word, *(f"{word[:n]}*" for n in PREFIXES if len(word) >= n)]
+    if not word.isascii() and max(word) >= UNSPACED:
+        found += {f"*{a}{b}*" for a, b in zip(word, word[1:])}
+    return found
 
 
 @dataclass

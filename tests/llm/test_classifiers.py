@@ -36,6 +36,31 @@ def test_toxic_documents_and_their_sentences(spark):
             assert any(b in r["text"][s["start"]:s["end"]] for s in r["v"]["sentences"] for b in BAD)
 
 
+def test_toxic_documents_without_blanks(spark):
+    """Made-up strings of characters stand in for Chinese sentences, one pair of characters for an insult."""
+    def sentences(i):
+        rnd = random.Random(i)
+        return ["".join(chr(0x4E00 + rnd.randrange(400)) for _ in range(rnd.randint(6, 20))) for _ in range(12)]
+    rows = []
+    for i in range(600):
+        own, bad = sentences(i), i % 4 == 0
+        if bad:
+            own[i % 12] = own[i % 12][:4] + "龘龖" + own[i % 12][4:]
+        rows.append((i, "。".join(own) + "。", int(bad)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, bad int")
+    model = toxicity.train(docs, docs.select("doc_id", F.col("bad").alias("toxic")))
+    judged = docs.where(fold(F.col("doc_id"), 4) == 2).select("text", "bad", toxicity.toxicity(F.col("text"), model).alias("v")).collect()
+    assert np.mean([(r["v"]["score"] >= 0.3) == r["bad"] for r in judged]) > 0.97
+    assert all(len(r["v"]["sentences"]) == 1 for r in judged if r["v"]["score"] >= 0.9)
+
+
+def test_quality_of_texts_that_repeat_a_word(spark):
+    docs = labelled(spark, lambda text, rnd: " ".join(text.split()[:rnd.randrange(12)] + [w for w in text.split()[20:23] for _ in range(rnd.randint(7, 30))]))
+    model = neighbour_quality.train(docs, docs.select("doc_id", (1 - F.col("bad")).alias("quality")))
+    judged = docs.where(fold(F.col("doc_id"), 5) == 0).select("bad", neighbour_quality.quality(F.col("text"), model).alias("s")).collect()
+    assert all((r["s"] < 0.3) == r["bad"] for r in judged)
+
+
 def test_quality_of_held_out_documents(spark):
     docs = labelled(spark, lambda text, rnd: text.replace(" ", rnd.choice(["## ", " | ", "!! "])))
     model = neighbour_quality.train(docs, docs.select("doc_id", (1 - F.col("bad")).alias("quality")))
