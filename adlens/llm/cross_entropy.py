@@ -87,8 +87,9 @@ def gram_counts(dealt: DataFrame, target: DataFrame) -> DataFrame:
 
 def loss_differences(counts: DataFrame) -> DataFrame:
     """Background loss minus target loss of every n-gram, in nats."""
-    totals = (counts.withColumn("context", F.shiftright("gram", 8)).repartition("context").groupBy("context", "gram")
-              .agg(F.sum("everywhere").alias("everywhere"), F.sum("in_target").alias("in_target")))
+    # Blocks are added up by n-gram first, so a common context brings few rows together however many blocks hold it.
+    totals = counts.groupBy("gram").agg(F.sum("everywhere").alias("everywhere"), F.sum("in_target").alias("in_target")).withColumn(
+        "context", F.shiftright("gram", 8))
     # A context has at most one row for each token of the vocabulary.
     same = Window.partitionBy("context")
 
