@@ -1,7 +1,7 @@
 """Byte-level BPE ids of whole texts, and the texts back from ids, as the ``tokenizers`` library gives them.
 
-Texts are cut where the tokenizer always cuts them, before a blank, and the ids of
-words are remembered. A long stretch that the tokenizer doesn't cut is a tree: its
+Texts are cut where the tokenizer always cuts them, before a blank or line feed, and
+the ids of words are remembered. A long stretch that the tokenizer doesn't cut is a tree: its
 halves are encoded in parallel, and at each join a window of tokens is encoded
 again. It grows until its outermost tokens are the old ones. Every pair of
 neighbours is then what the merges make of its text, so the whole is too.
@@ -23,16 +23,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.llm.tokens import CACHED_LENGTH, CACHED_WORDS
-
+#: Words a worker remembers before it starts afresh; bounds its memory, never its results.
+CACHED_WORDS = 500_000
+#: Longer words are encoded each time they occur.
+CACHED_LENGTH = 64
+#: Letters below this one were assigned before any vocabulary was made, so every library agrees what they are.
+NEWER_LETTERS = "\u0530"
 #: The name of the vocabulary file looked for in the folder that TOKENIZER_DIR names.
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 #: Longer words are looked through for stretches that are encoded as trees.
 LONG_WORD = 2048
 #: Characters in a leaf of a tree at most, and tokens on each side of a join to begin with.
 LEAF, REACH = 1024, 8
-#: A blank between other white space, or at the end after such, isn't always a place to cut.
-UNSURE = re.compile(r"\s (?:\s|\Z)")
+#: White space in a row isn't always cut where a single one is.
+UNSURE = re.compile(r"\s\s")
 SURE_CUT = re.compile(r"(?<=\S) | (?=\S)")
 
 
@@ -56,6 +60,8 @@ class BytePairs:
         #: The merges alone, for stretches in the letters of bytes.
         self.merges = Tokenizer(self.whole.model)
         self.special = [t.content for t in self.whole.get_added_tokens_decoder().values()]
+        self.letters = str.maketrans({b: letter for letter, b in byte_letters().items()})
+        self.marks = {mark: array("I", self._batch(self.whole, [mark])[0]).tobytes() for mark in ".,!?\n"}
         self.known: dict[str, bytes] = {}
 
     @staticmethod
@@ -67,18 +73,45 @@ class BytePairs:
         text = text or ""
         if any(special in text for special in self.special):
             return array("I", self._batch(self.whole, [text])[0]).tobytes()
-        first, *words = SURE_CUT.split(text) if UNSURE.search(text) else text.split(" ")
+        if UNSURE.search(text):
+            first, *words = SURE_CUT.split(text)
+            return b"".join(self._encoded([first, *(" " + word for word in words)]))
+        # A line feed alone is a token of its own, so a word that begins with one had no blank before it.
+        first, *words = text.replace("\n", " \n").split(" ")
         if len(self.known) > CACHED_WORDS:
             self.known = {}
         known = self.known
-        new = list(set(words).difference(known))
-        known.update(zip(new, self._encoded([" " + word for word in new])))
+        new = set(words).difference(known)
+        self._remember(new)
         found = self._encoded([first])[0] + b"".join(map(known.__getitem__, words))
         for word in new:
             if len(word) > CACHED_LENGTH:
                 del known[word]
         return found
 
+    def _remember(self, words: set[str]) -> None:
+        """Add the ids of words to the known ones."""
+        known, marks, marked, plain, other = self.known, self.marks, [], set(), []
+        for word in words:
+            stem = word[:-1] if word[-1:] in marks else word
+            letters = stem[1:] if stem[:1] == "\n" else stem
+            if letters.isalpha() and (letters.isascii() or max(letters) < NEWER_LETTERS) and len(letters) < CACHED_LENGTH:
+                if stem is not word:
+                    marked.append(word)
+                if stem not in known:
+                    plain.add(stem)
+            else:
+                other.append(word)
+        known.update(zip(other, self._encoded([word if word[:1] == "\n" else " " + word for word in other])))
+        # A run of letters is never split and needs the merges alone.
+        stems, feed = list(plain), self.marks["\n"]
+        lettered = self._batch(self.merges, [(s[1:] if s[0] == "\n" else " " + s).encode().decode("latin-1").translate(self.letters)
+                                             for s in stems])
+        for stem, ids in zip(stems, lettered):
+            known[stem] = (feed if stem[0] == "\n" else b"") + array("I", ids).tobytes()
+        for word in marked:
+            known[word] = known[word[:-1]] + marks[word[-1]]
+
     def _encoded(self, words: list[str]) -> list[bytes]:
         short = iter(self._batch(self.whole, [w for w in words if len(w) <= LONG_WORD]))
         return [array("I", next(short) if len(w) <= LONG_WORD else self.encode_long(w)).tobytes() for w in words]
@@ -158,6 +191,6 @@ def decoded(documents: DataFrame, tokenizer: str) -> DataFrame:
     @F.arrow_udf("string")
     def text_of(ids: pa.Array) -> pa.Array:
         token = bytes_by_id(tokenizer).__getitem__
-        return pa.array([b"".join(map(token, own.values.to_pylist())).decode("utf-8", "replace") for own in ids], pa.string())
+        return pa.array([b"".join(map(token, own.values.to_numpy().tolist())).decode("utf-8", "replace") for own in ids], pa.string())
 
     return documents.withColumn("text", text_of("ids"))
