@@ -8,6 +8,8 @@ on those aggregates.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -127,3 +129,76 @@ def champion_predictions(ads: DataFrame, test_months: int = 3, threshold: float
     return scored.select(
         "month_year", "ad_id", "split", "week_spend", "week_value", prob.alias("probability"),
         (prob >= F.lit(threshold)).alias("predicted_champion"), (F.col("label") == 1.0).alias("champion"))
+
+
+#: Days that a forecast covers, and days of history that it is made from.
+HORIZON, HISTORY = 28, 56
+
+
+def _forecasts(past: Column, ahead: Column) -> list[Column]:
+    """Forecasts of the day ``ahead`` days after the newest of ``past`` (amounts per day, newest first).
+
+    The first is the plain one, the mean of the same weekday over four weeks.
+    The others follow the last eight such weekdays, the last fortnight, and the
+    middle of the last four weeks.
+    """
+    def mean(days: Column) -> Column:
+        return F.aggregate(days, F.lit(0.0), lambda a, x: a + x) / F.size(days)
+
+    def median(days: Column) -> Column:
+        ordered, half = F.array_sort(days), F.floor(F.size(days) / 2).cast("int")
+        return (ordered[half - 1] + ordered[half]) / 2
+
+    same_weekday = F.filter(past, lambda _, i: (i + ahead) % 7 == 0)
+    return [F.greatest(f, F.lit(0.0)) for f in (
+        mean(F.slice(same_weekday, 1, 4)), median(same_weekday), mean(F.slice(past, 1, 14)), median(F.slice(past, 1, 28)))]
+
+
+def account_forecast(ads: DataFrame, as_of: dt.date) -> DataFrame:
+    """Expected spend and revenue per account for each of the four weeks' days after ``as_of``.
+
+    Each account and measure gets the forecast that did best eight to four
+    weeks ago, unless the plain one did better in the last four weeks. Then the
+    plain one is kept, so ``own_error`` never exceeds ``plain_error``: the
+    absolute errors in revenue over those last four weeks, forecast from the
+    days before them. Accounts without a row in these weeks are left out.
+    """
+    days = 2 * HORIZON + HISTORY
+    ago = F.datediff(F.lit(as_of), "date_start")
+    daily = ads.where(F.col("account_id").isNotNull() & ago.between(0, days - 1)).groupBy("account_id", ago.alias("ago")).agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).cast("double").alias(c) for c in ("spend", "purchase_value")))
+
+    def series(measure: str) -> Column:
+        known = F.map_from_entries(F.collect_list(F.struct("ago", measure)))
+        return F.transform(F.sequence(F.lit(0), F.lit(days - 1)), lambda d: F.coalesce(F.try_element_at(known, d), F.lit(0.0)))
+
+    # An account has at most one entry for each day of the history.
+    accounts = daily.groupBy("account_id").agg(F.min("ago").alias("newest"), *(series(c).alias(c) for c in ("spend", "purchase_value")))
+    measures = accounts.where(F.col("newest") < HORIZON).select(
+        "account_id", F.explode(F.create_map(F.lit("spend"), "spend", F.lit("purchase_value"), "purchase_value")).alias("measure", "amounts"))
+    cases = (measures.withColumn("origin", F.explode(F.array(*(F.lit(n * HORIZON) for n in range(3)))))
+             .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(HORIZON)))))
+    made = cases.select("account_id", "measure", "origin", "ahead",
+                        F.when(F.col("origin") > 0, F.get("amounts", F.col("origin") - F.col("ahead"))).alias("actual"),
+                        F.slice("amounts", F.col("origin") + 1, HISTORY).alias("past"))
+    forecasts = _forecasts(F.col("past"), F.col("ahead"))
+    names = [f"f{i}" for i in range(len(forecasts))]
+    made = made.select("account_id", "measure", "origin", "ahead", "actual", *(f.alias(n) for f, n in zip(forecasts, names)))
+
+    def errors(origin: int) -> Column:
+        return F.array(*(F.sum(F.when(F.col("origin") == origin, F.abs(F.col(n) - F.col("actual")))) for n in names))
+
+    tried = made.groupBy("account_id", "measure").agg(
+        errors(2 * HORIZON).alias("earlier"), errors(HORIZON).alias("last"),
+        F.collect_list(F.when(F.col("origin") == 0, F.struct("ahead", F.array(*names).alias("expected")))).alias("next"))
+    best = F.array_position("earlier", F.array_min("earlier")).cast("int") - 1
+    chosen = tried.withColumn("best", best).withColumn("best", F.when(F.col("last")[F.col("best")] <= F.col("last")[0], F.col("best")).otherwise(0))
+    rows = chosen.select("account_id", "measure", "best", "last", F.explode("next").alias("day"))
+
+    def of(measure: str, value: Column) -> Column:
+        return F.max(F.when(F.col("measure") == measure, value))
+
+    expected = F.col("day.expected")[F.col("best")]
+    return rows.groupBy("account_id", F.date_add(F.lit(as_of), F.col("day.ahead")).alias("date")).agg(
+        of("spend", expected).alias("expected_spend"), of("purchase_value", expected).alias("expected_purchase_value"),
+        of("purchase_value", F.col("last")[0]).alias("plain_error"), of("purchase_value", F.col("last")[F.col("best")]).alias("own_error"))

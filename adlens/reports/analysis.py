@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adlens import schemas as S
 from adlens.functions.creators import roster_pairs
 from adlens.operators import analysis as A
+from adlens.operators import forecast
 from adlens.operators import trends as T
 from adlens.operators.monthly import summary_rows
 from adlens.plans import jobs
@@ -140,6 +141,11 @@ def recent_roas_nowcast(spark: SparkSession, root: str, as_of: dt.date = dt.date
     return T.recent_roas_nowcast(rows, as_of)
 
 
+def account_forecast(spark: SparkSession, root: str, as_of: dt.date = dt.date(2025, 6, 30)) -> DataFrame:
+    """Expected spend and revenue of each account for the four weeks after ``as_of``."""
+    return forecast.account_forecast(_tables(spark, root)[1], as_of)
+
+
 def month_settledness(spark: SparkSession, root: str) -> DataFrame:
     """When each month's summary last changed, and by which fetch."""
     landed = _open(spark, root)

@@ -154,3 +154,50 @@ def test_champion_prediction_beats_majority_on_held_out_months(spark):
     majority = max(share, 1 - share)
     assert accuracy >= 0.85 and accuracy > majority + 0.05, (accuracy, majority)
     assert all(0.0 <= r.probability <= 1.0 for r in got)
+
+
+def _forecasts_by_hand(past, ahead):
+    """``past`` runs from the newest day backwards; the first forecast is the plain one."""
+    same = [x for i, x in enumerate(past) if (i + ahead) % 7 == 0]
+    return [max(x, 0) for x in (statistics.fmean(same[:4]), statistics.median(same),
+                                statistics.fmean(past[:14]), statistics.median(past[:28]))]
+
+
+def test_account_forecast_against_a_plain_version(spark):
+    rnd, as_of = random.Random(11), dt.date(2025, 3, 31)
+    rows = []
+    for account, base, first in (("steady", 100, 0), ("weekly", 50, 0), ("jump", 20, 0), ("new", 70, 100), ("stopped", 40, 0), ("refunds", -5, 0)):
+        for day in range(first, 80 if account == "stopped" else 130):
+            if rnd.random() < 0.1:
+                continue
+            date = as_of - dt.timedelta(days=119 - day)
+            value = base * (1 + 3 * (account == "weekly") * (date.weekday() == 5) + 9 * (account == "jump") * (day > 60)) * rnd.uniform(0.8, 1.2)
+            rows += [(account, date, Decimal(f"{value / 4:.2f}"), Decimal(f"{value:.2f}"))] * 2
+    rows += [(None, as_of, Decimal(1), Decimal(1)), ("empty", as_of, None, None)]
+    found = forecast.account_forecast(spark.createDataFrame(rows, ROWS), as_of).collect()
+
+    def series(account, column):
+        days = [0.0] * 112
+        for r in rows:
+            if r[0] == account and 0 <= (as_of - r[1]).days < 112 and r[column] is not None:
+                days[(as_of - r[1]).days] += float(r[column])
+        return days
+
+    want = {}
+    for account in ("steady", "weekly", "jump", "new", "refunds", "empty"):
+        chosen = []
+        for column in (2, 3):
+            days = series(account, column)
+            earlier, last = ([sum(abs(_forecasts_by_hand(days[o:o + 56], h)[m] - days[o - h]) for h in range(1, 29)) for m in range(4)]
+                             for o in (56, 28))
+            best = min(range(4), key=lambda m: earlier[m])
+            chosen.append((days, best if last[best] <= last[0] else 0, last))
+        (spend, m, _), (value, n, errors) = chosen
+        for h in range(1, 29):
+            want[account, as_of + dt.timedelta(days=h)] = (
+                _forecasts_by_hand(spend[:56], h)[m], _forecasts_by_hand(value[:56], h)[n], errors[0], errors[n])
+    assert {(r["account_id"], r["date"]) for r in found} == set(want)
+    for r in found:
+        assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) for a, b in zip(tuple(r)[2:], want[r["account_id"], r["date"]]))
+        assert r["own_error"] <= r["plain_error"]
+    assert any(r["own_error"] < r["plain_error"] for r in found)
