@@ -41,6 +41,7 @@ CONTEXT = {
 #: The score of a confirmed span without a context word. A pattern that no checksum confirms starts low.
 PRIOR = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.9, "local_phone": 0.2}
 CONTEXT_GAIN, CONTEXT_CHARS = 0.5, 40
+CONTEXT_WORD = re.compile(r"(?<![\w-])[\w-]+")
 #: Other kinds are reported from this score on.
 LEAST_SCORE = 0.5
 
@@ -108,8 +109,8 @@ def spans_of(text: str | None) -> list[dict]:
     """Spans of a whole text by start and kind; offsets count code points, the end excluded."""
     found = []
     for kind, start, end in proposals(text or ""):
-        before = re.findall(r"[\w-]+", text[max(0, start - CONTEXT_CHARS):start].lower())
-        score = PRIOR[kind] + CONTEXT_GAIN * (1 - PRIOR[kind]) * any(w in CONTEXT[kind] for w in before)
+        before = CONTEXT_WORD.findall(text, max(0, start - CONTEXT_CHARS), start)
+        score = PRIOR[kind] + CONTEXT_GAIN * (1 - PRIOR[kind]) * any(w.lower() in CONTEXT[kind] for w in before)
         if kind in FIXED_KINDS or score >= LEAST_SCORE:
             found.append({"kind": kind, "start": start, "end": end, "score": score})
     return sorted(found, key=lambda s: (s["start"], KINDS.index(s["kind"])))

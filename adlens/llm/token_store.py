@@ -120,7 +120,7 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None
     order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
     (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).repartitionByRange(*order)
      .sortWithinPartitions(*order).mapInArrow(segments, SEGMENT_SCHEMA)
-     .write.option("compression", "zstd").parquet(path))
+     .write.option("compression", "none").parquet(path))  # a token would else need its page unpacked
 
 
 def part_starts(store: DataFrame) -> DataFrame:
@@ -129,6 +129,32 @@ def part_starts(store: DataFrame) -> DataFrame:
     return parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("start"))
 
 
+def placed_segments(spark: SparkSession, path: str) -> DataFrame:
+    """The segments of a store with ``start``, the number of tokens before each."""
+    store = spark.read.schema(SEGMENT_SCHEMA).parquet(path)
+    # There is one row for each task of the job that wrote the store.
+    return store.join(F.broadcast(part_starts(store)), "part").withColumn("start", F.col("start") + F.col("before"))
+
+
+def read_tokens(spark: SparkSession, path: str, positions: list[int]) -> DataFrame:
+    """``position, id`` of single tokens, counted from the store's first; positions outside it give no row.
+
+    Codes are looked up in place: no other token is decoded.
+    """
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for codes, start, wanted in zip(*(batch.column(c) for c in ("codes", "start", "wanted"))):
+                segment, first = Segment(codes.as_buffer()), start.as_py()
+                found = wanted.as_py()
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array([segment.token(p - first) for p in found], pa.int64())],
+                                                 names=["position", "id"])
+
+    inside = F.filter(F.array(*map(F.lit, sorted(set(positions)))).cast("array<bigint>"),
+                      lambda p: (p >= F.col("start")) & (p < F.col("start") + F.col("n_tokens")))
+    return (placed_segments(spark, path).select("codes", "start", inside.alias("wanted")).where(F.size("wanted") > 0)
+            .mapInArrow(look_up, "position bigint, id bigint"))
+
+
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """One row per stored document: doc_id, start, n_tokens and ids (little-endian unsigned 32-bit integers)."""
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,8 +170,5 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
                     pa.array([data[4 * a:4 * b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())],
                     names=["doc_id", "start", "n_tokens", "ids"])
 
-    store = spark.read.schema(SEGMENT_SCHEMA).parquet(path)
-    # There is one row for each task of the job that wrote the store.
-    placed = store.join(F.broadcast(part_starts(store)), "part").withColumn("start", F.col("start") + F.col("before"))
-    return placed.select("doc_ids", "doc_tokens", "codes", "start").mapInArrow(
+    return placed_segments(spark, path).select("doc_ids", "doc_tokens", "codes", "start").mapInArrow(
         documents, "doc_id bigint, start bigint, n_tokens bigint, ids binary")

@@ -46,6 +46,7 @@ def test_checksums_and_context_decide_the_other_kinds():
     assert kinds("pay to GB82 WEST 1234 5698 7654 32 today") == ["iban"]
     assert kinds("pay to GB83 WEST 1234 5698 7654 32 today") == []
     assert kinds("call 555-0100-9999 now") == ["local_phone"]
+    assert kinds("the hotel " + "x" * 35 + " 555-0100-9999") == []  # the context begins inside a word
     assert kinds("part 555-0100-9999 now") == []
     near, far = (pii.spans_of(t)[0]["score"] for t in ("server 10.1.2.3", "version 10.1.2.3"))
     assert near > far

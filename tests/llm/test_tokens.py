@@ -45,6 +45,10 @@ def test_store_round_trip(spark, clashing, direct, tmp_path):
     for r in found:
         assert r["start"] == at and r["n_tokens"] == len(r["ids"]) // 4
         at += r["n_tokens"]
+    every = np.frombuffer(b"".join(bytes(r["ids"]) for r in found), "<u4")
+    wanted = [0, 1, at // 2, at - 1, at, -1]
+    single = {r["position"]: r["id"] for r in token_store.read_tokens(spark, str(tmp_path / "store"), wanted).collect()}
+    assert single == {i: every[i] for i in wanted[:4]}
     ids = [r["doc_id"] for r in found]
     assert ids == sorted(ids, key=lambda i: (i is not None, i or 0))
 
