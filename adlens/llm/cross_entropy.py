@@ -1,12 +1,13 @@
 """How much more a document resembles a target corpus than the whole: cross-entropy difference.
 
-Two n-gram models of the same order, smoothing and vocabulary (bytes of UTF-8,
-so every language is covered and nothing is unknown) are counted: one over the
-target documents, one over all. A document's score is the mean over its tokens
-of background loss minus target loss.
+Two models of token pairs are counted over one shared vocabulary of subwords:
+one from the target documents, one from all. Both expect a token after the one
+before it; where such pairs are rare they lean on how common the token is by
+itself. A document's score is the mean over its tokens of background loss minus
+target loss.
 
 Counts live in tables, never whole on one machine. Documents are dealt into
-blocks; a block brings its distinct n-grams, and gets back exactly the loss
+blocks; a block brings its distinct pairs, and gets back exactly the loss
 differences of those.
 """
 
@@ -16,32 +17,42 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.llm.common import stored
+from adlens.llm.tokens import encoder
 
-ORDER = 5
-#: Added to every count, over the 256 tokens of the vocabulary.
-SMOOTHING = 0.01
-VOCABULARY = 256
-BLOCK_BYTES = 16_000_000
-#: Texts are joined to about this size before their n-grams are counted.
-CHUNK_BYTES = 2_000_000
+#: How many sightings of a context the token's own frequency weighs as much as.
+PRIOR = 10.0
+BLOCK_TOKENS = 4_000_000
+#: Texts are joined to about so many tokens before their pairs are counted.
+CHUNK_TOKENS = 1_000_000
 
 
-def grams(text: str | None) -> np.ndarray:
-    """The n-gram ending in each token of a text, as an integer; the text is led by ORDER - 1 line feeds."""
-    data = np.frombuffer(b"\n" * (ORDER - 1) + (text or "").encode("utf-8", "surrogatepass"), np.uint8).astype(np.int64)
-    n = len(data) - ORDER + 1
-    found = np.zeros(n, np.int64)
-    for k in range(ORDER):
-        found = (found << 8) | data[k:k + n]
-    return found
+def token_ids(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+    """doc_id and the stored ids of every whole text, ``end_id`` last, as little-endian unsigned 32-bit integers."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = encoder(tokenizer, end_id).encode
+        for batch in batches:
+            for first in range(0, batch.num_rows, 500):
+                some = batch.slice(first, 500)
+                yield pa.RecordBatch.from_arrays([some.column("doc_id"), pa.array([ids(t.as_py()) for t in some.column("text")], pa.binary())],
+                                                 names=["doc_id", "ids"])
 
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return stored(texts.mapInArrow(encode, "doc_id bigint, ids binary"), "token-ids")
 
-def distinct_grams(texts: Iterator[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct n-grams of texts and their counts, built up in chunks."""
+
+def pairs(ids: bytes) -> np.ndarray:
+    """Each token of a document with the one before it in the upper 32 bits; the end id leads the first."""
+    found = np.frombuffer(ids, "<u4").astype(np.int64)
+    return np.roll(found, 1)[:-1] << 32 | found[:-1]
+
+
+def distinct_pairs(documents: Iterator[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct pairs of documents and their counts, built up in chunks."""
     keys, counts, waiting, size = np.zeros(0, np.int64), np.zeros(0, np.int64), [], 0
 
     def merged():
@@ -49,76 +60,81 @@ def distinct_grams(texts: Iterator[str]) -> tuple[np.ndarray, np.ndarray]:
         both, at = np.unique(np.concatenate([keys, new]), return_inverse=True)
         return both, np.bincount(at, np.concatenate([counts, n]), len(both)).astype(np.int64)
 
-    for text in texts:
-        waiting.append(grams(text))
+    for ids in documents:
+        waiting.append(pairs(ids))
         size += len(waiting[-1])
-        if size > CHUNK_BYTES:
+        if size > CHUNK_TOKENS:
             keys, counts = merged()
             waiting, size = [], 0
     return merged() if waiting else (keys, counts)
 
 
-def blocks(docs: DataFrame, target: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Documents and target ids, dealt into the same blocks by id; null ids by their texts."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n = size // BLOCK_BYTES + 1
+def blocks(documents: DataFrame, target: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Documents and target ids, dealt into the same blocks by id; null ids by their tokens."""
+    size = documents.agg(F.sum(F.octet_length("ids"))).first()[0] or 0
+    n = size // (4 * BLOCK_TOKENS) + 1
 
-    def block(*of):
-        return F.pmod(F.xxhash64(*of), F.lit(n)).alias("block")
+    def block(of: str) -> Column:
+        return F.pmod(F.xxhash64(of), F.lit(n)).alias("block")
 
-    named = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return (named.select("*", F.when(F.col("doc_id").isNull(), block("text")).otherwise(block("doc_id")).alias("block")),
+    return (documents.select("*", F.when(F.col("doc_id").isNull(), block("ids")).otherwise(block("doc_id")).alias("block")),
             target.select(F.col("doc_id").cast("long")).where("doc_id is not null").distinct().select("doc_id", block("doc_id")))
 
 
-def gram_counts(dealt: DataFrame, target: DataFrame) -> DataFrame:
-    """``block, gram, everywhere, in_target``: what each block's documents hold."""
-    def count(docs: pd.DataFrame, ids: pd.DataFrame) -> pd.DataFrame:
-        wanted = docs["doc_id"].isin(ids["doc_id"])
-        keys, n = distinct_grams(docs["text"])
-        own, m = distinct_grams(docs["text"][wanted])
+def pair_counts(dealt: DataFrame, target: DataFrame) -> DataFrame:
+    """``block, pair, everywhere, in_target``: what each block's documents hold."""
+    def count(docs: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
+        keys, n = distinct_pairs(docs["ids"])
+        own, m = distinct_pairs(docs["ids"][docs["doc_id"].isin(wanted["doc_id"])])
         in_target = np.zeros(len(keys), np.int64)
         in_target[np.searchsorted(keys, own)] = m
-        return pd.DataFrame({"block": docs["block"].iloc[0] if len(docs) else 0, "gram": keys, "everywhere": n, "in_target": in_target})
+        return pd.DataFrame({"block": docs["block"].iloc[0] if len(docs) else 0, "pair": keys, "everywhere": n, "in_target": in_target})
 
     return dealt.groupBy("block").cogroup(target.groupBy("block")).applyInPandas(
-        count, "block bigint, gram bigint, everywhere bigint, in_target bigint")
+        count, "block bigint, pair bigint, everywhere bigint, in_target bigint")
 
 
-def loss_differences(counts: DataFrame) -> DataFrame:
-    """Background loss minus target loss of every n-gram, in nats."""
-    # Blocks are added up by n-gram first, so a common context brings few rows together however many blocks hold it.
-    totals = counts.groupBy("gram").agg(F.sum("everywhere").alias("everywhere"), F.sum("in_target").alias("in_target")).withColumn(
-        "context", F.shiftright("gram", 8))
-    # A context has at most one row for each token of the vocabulary.
-    same = Window.partitionBy("context")
+def loss_differences(counts: DataFrame, vocabulary: int) -> DataFrame:
+    """Background loss minus target loss of every pair, in nats."""
+    models = ("everywhere", "in_target")
+    token = F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)).alias("token")
+    # One row for each token of the vocabulary.
+    single = counts.groupBy(token).agg(*(F.sum(m).alias(m) for m in models))
+    whole = Window.partitionBy(F.lit(0))
+    single = single.select("token", *(((F.col(m) + 1) / (F.sum(m).over(whole) + vocabulary)).alias(f"alone_{m}") for m in models))
+    # Blocks are added up by pair first, so a common context has at most one row for each token of the vocabulary.
+    totals = counts.groupBy("pair").agg(*(F.sum(m).alias(m) for m in models)).select("*", token)
+    same = Window.partitionBy(F.shiftright("pair", 32))
 
-    def log_chance(n: str):
-        return F.log((F.col(n) + SMOOTHING) / (F.sum(n).over(same) + SMOOTHING * VOCABULARY))
+    def log_chance(m: str) -> Column:
+        return F.log((F.col(m) + PRIOR * F.col(f"alone_{m}")) / (F.col(f"context_{m}") + PRIOR))
 
-    return totals.select("gram", (log_chance("in_target") - log_chance("everywhere")).alias("difference"))
+    placed = totals.select("*", *(F.sum(m).over(same).alias(f"context_{m}") for m in models)).join(F.broadcast(single), "token")
+    return placed.select("pair", (log_chance("in_target") - log_chance("everywhere")).alias("difference"))
 
 
-def scores(docs: DataFrame, target: DataFrame) -> DataFrame:
+def scores(docs: DataFrame, target: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """doc_id, n_tokens and score per document, higher the more it resembles the ``target`` ids' documents.
 
     Null and empty texts have no tokens and score zero. Without any target
     document all scores only tell how common a text is. Repeated rows each get
     a row.
     """
-    dealt, wanted = blocks(docs, target)
-    counts = stored(gram_counts(dealt, wanted), "gram-counts")
-    slices = counts.select("block", "gram").join(loss_differences(counts), "gram")
+    from tokenizers import Tokenizer
+
+    dealt, wanted = blocks(token_ids(docs, tokenizer, end_id), target)
+    counts = stored(pair_counts(dealt, wanted), "pair-counts")
+    slices = counts.select("block", "pair").join(loss_differences(counts, Tokenizer.from_file(tokenizer).get_vocab_size()), "pair")
 
     def score(docs: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
-        model = model.sort_values("gram")
-        keys, difference = model["gram"].to_numpy(), model["difference"].to_numpy()
-        n, total = [], []
-        for text in docs["text"]:
-            found = grams(text)
+        model = model.sort_values("pair")
+        keys, difference = model["pair"].to_numpy(), model["difference"].to_numpy()
+        n, means = [], []
+        for ids in docs["ids"]:
+            found = pairs(ids)
             n.append(len(found))
-            total.append(difference[np.searchsorted(keys, found)].mean() if len(found) else 0.0)
-        return pd.DataFrame({"doc_id": docs["doc_id"].astype("Int64"), "n_tokens": n, "score": total})
+            means.append(difference[np.searchsorted(keys, found)].mean() if len(found) else 0.0)
+        return pd.DataFrame({"doc_id": docs["doc_id"].astype("Int64"), "n_tokens": n, "score": means})
 
     return dealt.groupBy("block").cogroup(slices.groupBy("block")).applyInPandas(
         score, "doc_id bigint, n_tokens bigint, score double")

@@ -54,7 +54,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def cross_entropy_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Resemblance of every document to those labelled good, against the whole corpus."""
     good = table(spark, folder, "labels").where("quality = 1 and toxic = 0")
-    return cross_entropy.scores(table(spark, folder, "documents"), good)
+    return cross_entropy.scores(table(spark, folder, "documents"), good, default_tokenizer(), END_ID)
 
 
 def token_codes(spark: SparkSession, folder: str) -> DataFrame:
