@@ -43,8 +43,9 @@ def sharded(docs: DataFrame, shards: int = 24, key: Column | None = None) -> Dat
 
     ``key`` is what neighbouring records share, by default a hash of the text,
     so equal texts lie together unless they overfill a range. Null texts are
-    records of eight bytes. Repeated rows each get a slot. Columns already named
-    shard or slot are replaced.
+    records of eight bytes. Rows equal in both doc_id and text each get a slot,
+    but share a shard, however many they are. Columns already named shard or slot
+    are replaced.
     """
     key = unit(F.coalesce(F.col("text"), F.lit(""))) if key is None else key
     rows = docs.drop("shard", "slot").withColumns(
