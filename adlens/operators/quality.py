@@ -17,20 +17,40 @@ AD_REPORT_COLUMNS = [f.name for f in S.AD_REPORTS.fields]
 AD_FIELD_COLUMNS = [f.name for f in S.AD_REPORT_FIELDS]
 
 
-def _row_text(cols: list[str]) -> Column:
-    """Digest of a row's exact text (lists element by element, nulls distinct from empty, times to the microsecond)."""
+def _digest(cols: list[str]) -> list[Column]:
+    """Two numbers that stand for a row's exact text (lists element by element, nulls distinct from empty, times to the microsecond).
+
+    They are half of the text's SHA-256. As numbers, unlike text, they are compared while rows are
+    hashed together, so that no task has to sort whole report rows.
+    """
     image = F.to_json(F.struct(*[F.unix_micros(c).alias(c) if c == "fetched_at" else F.col(c) for c in cols]),
                       {"ignoreNullFields": "false"})
-    return F.sha2(image, 256)
+    return [F.conv(F.substring(F.sha2(image, 256), start, 16), 16, -10).cast("bigint") for start in (1, 17)]
+
+
+def _with_digest(rows: DataFrame, keep: list[str], cols: list[str]) -> DataFrame:
+    first, second = _digest(cols)
+    return rows.select(*keep, first.alias("_d1"), second.alias("_d2"))
+
+
+def _alike() -> Column:
+    """Whether all rows of a group have one digest."""
+    return (F.min("_d1") == F.max("_d1")) & (F.min("_d2") == F.max("_d2"))
 
 
 def duplicate_deliveries(ad_reports: DataFrame) -> DataFrame:
     """(fetch_id, page, pos) delivered more than once, and whether all copies are identical."""
-    img = _row_text([c for c in AD_REPORT_COLUMNS if c not in ("fetch_id", "page", "pos")])
-    g = (ad_reports.groupBy("fetch_id", "page", "pos")
-         .agg(F.count(F.lit(1)).alias("copies"), F.min(img).alias("_lo"), F.max(img).alias("_hi")))
-    return (g.filter(F.col("copies") > 1)
-            .select("fetch_id", "page", "pos", "copies", (F.col("_lo") == F.col("_hi")).alias("identical")))
+    place = ["fetch_id", "page", "pos"]
+    rows = _with_digest(ad_reports, place, [c for c in AD_REPORT_COLUMNS if c not in place])
+    return (rows.groupBy(*place).agg(F.count(F.lit(1)).alias("copies"), _alike().alias("identical"))
+            .filter(F.col("copies") > 1))
+
+
+def _row_text(cols: list[str]) -> Column:
+    """Digest of a row's exact text (lists element by element, nulls distinct from empty, times to the microsecond)."""
+    image = F.to_json(F.struct(*[F.unix_micros(c).alias(c) if c == "fetched_at" else F.col(c) for c in cols]),
+                      {"ignoreNullFields": "false"})
+    return F.sha2(image, 256)
 
 
 def conflicting_rows_in_fetch(rows: DataFrame) -> DataFrame:

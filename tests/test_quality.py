@@ -70,3 +70,22 @@ def test_conform_counts_on_invented_landing(spark):
     assert got == {"null_key": 1, "bad_date": 1, "bad_integer": 1, "bad_decimal": 1, "overflow": 1}
     want = {r.rule: r.violating_rows for r in _dedupe_first(spark, root).collect()}
     assert got == want
+
+
+def _ad_rows(spark, *changes):
+    """Invented ad rows of one fetch, alike but for the given changes."""
+    import datetime as dt
+    row = {f.name: None for f in S.AD_REPORTS.fields} | dict(
+        fetch_id=1, page=1, pos=0, fetched_at=dt.datetime(2024, 2, 10, tzinfo=dt.timezone.utc), ad_id="a",
+        date_start="2024-02-10", date_stop="2024-02-10", spend="1.00")
+    return spark.createDataFrame([row | change for change in changes], S.AD_REPORTS)
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_copies_of_a_row_are_compared_without_sorting_report_rows(spark):
+    found = Q.duplicate_deliveries(_ad_rows(spark, {}, {}, {"pos": 1}, {"pos": 1, "ad_name": ""}, {"pos": 2}))
+    assert "Sort" not in _plan(found)
+    assert {tuple(r) for r in found.collect()} == {(1, 1, 0, 2, True), (1, 1, 1, 2, False)}
