@@ -46,23 +46,20 @@ def duplicate_deliveries(ad_reports: DataFrame) -> DataFrame:
             .filter(F.col("copies") > 1))
 
 
-def _row_text(cols: list[str]) -> Column:
-    """Digest of a row's exact text (lists element by element, nulls distinct from empty, times to the microsecond)."""
-    image = F.to_json(F.struct(*[F.unix_micros(c).alias(c) if c == "fetched_at" else F.col(c) for c in cols]),
-                      {"ignoreNullFields": "false"})
-    return F.sha2(image, 256)
-
-
 def conflicting_rows_in_fetch(rows: DataFrame) -> DataFrame:
-    """Ad-days one fetch delivered more than once; the last by (page, pos) is kept by the load."""
-    img = _row_text([c for c in AD_FIELD_COLUMNS])
-    g = (rows.groupBy("fetch_id", *S.AD_KEY)
-         .agg(F.count(F.lit(1)).alias("rows"),
-              F.max(F.struct("page", "pos")).alias("_w"),
-              F.countDistinct(img).alias("_variants")))
-    return g.filter(F.col("rows") >= 2).select(
-        "fetch_id", *S.AD_KEY, "rows", F.col("_w.page").alias("winner_page"),
-        F.col("_w.pos").alias("winner_pos"), (F.col("_variants") > 1).alias("differs"))
+    """Ad-days one fetch delivered more than once; the last by (page, pos) is kept by the load.
+
+    Re-sent copies may be among ``rows``: they count once.
+    """
+    key = ["fetch_id", *S.AD_KEY]
+    placed = _with_digest(rows, [*key, "page", "pos"], AD_FIELD_COLUMNS)
+    once = placed.groupBy(*key, "page", "pos").agg(F.min("_d1").alias("_d1"), F.min("_d2").alias("_d2"))
+    # Page and position as one number, since a pair of them could only be compared by sorting.
+    place = F.shiftleft(F.col("page").cast("bigint"), 32) + F.col("pos")
+    last = once.groupBy(*key).agg(F.count(F.lit(1)).alias("rows"), F.max(place).alias("_last"), (~_alike()).alias("differs"))
+    return last.filter(F.col("rows") >= 2).select(
+        *key, "rows", F.shiftright("_last", 32).cast("int").alias("winner_page"),
+        F.col("_last").bitwiseAND(F.lit((1 << 32) - 1)).cast("int").alias("winner_pos"), "differs")
 
 
 def late_arrivals(rows_with_days_back: DataFrame, max_days: int = 7) -> DataFrame:

@@ -98,7 +98,7 @@ def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conflicting_rows_in_fetch(spark: SparkSession, root: str) -> DataFrame:
-    return Q.conflicting_rows_in_fetch(accepted_ad_rows(_open(spark, root), dedupe=True))
+    return Q.conflicting_rows_in_fetch(accepted_ad_rows(_open(spark, root), dedupe=False))
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:

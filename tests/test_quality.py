@@ -12,7 +12,7 @@ from adlens.functions.creators import roster_pairs
 from adlens.operators import quality as Q
 from adlens.operators.daily import raw_ad_metrics
 from adlens.reports import rows as R
-from adlens.sources.landed import Landed, accepted
+from adlens.sources.landed import Landed, accepted, typed_dates
 
 MEASURED = ["spend", "purchase_value", "cpa", "cost_per_hook", "cvr", "roas", "hook_rate", "hold_rate",
             "outbound_ctr", "purchases"]
@@ -89,3 +89,11 @@ def test_copies_of_a_row_are_compared_without_sorting_report_rows(spark):
     found = Q.duplicate_deliveries(_ad_rows(spark, {}, {}, {"pos": 1}, {"pos": 1, "ad_name": ""}, {"pos": 2}))
     assert "Sort" not in _plan(found)
     assert {tuple(r) for r in found.collect()} == {(1, 1, 0, 2, True), (1, 1, 1, 2, False)}
+
+
+def test_conflicts_in_a_fetch_are_found_without_sorting_report_rows(spark):
+    rows = typed_dates(_ad_rows(spark, {}, {}, {"page": 2, "pos": 3}, {"page": 2, "pos": 1, "spend": "2.00"}, {"ad_id": "b"}, {"ad_id": "b"},
+                                {"ad_id": "c", "page": 1, "pos": 7}, {"ad_id": "c", "page": 3, "pos": 0}))
+    found = Q.conflicting_rows_in_fetch(rows).drop("date_start", "date_stop")
+    assert "Sort" not in _plan(found)
+    assert {tuple(r) for r in found.collect()} == {(1, "a", 3, 2, 3, True), (1, "c", 2, 3, 0, False)}
