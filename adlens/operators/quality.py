@@ -89,13 +89,16 @@ def window_violations(ad_reports: DataFrame, account_reports: DataFrame, fetch_r
 
 
 def _landed_per_fetch(rows: DataFrame, key: list[str]) -> DataFrame:
-    d = rows.dropDuplicates(["fetch_id", "page", "pos"])
-    return d.groupBy("fetch_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.countDistinct("page").alias("pages"),
-        F.countDistinct(F.struct(*key)).alias("keys"),
-        F.min(F.to_date("date_start", "yyyy-MM-dd")).alias("min_date"),
-        F.max(F.to_date("date_start", "yyyy-MM-dd")).alias("max_date"))
+    """Rows, pages, distinct keys and date range of each fetch; re-sent copies count once.
+
+    Places and keys are made distinct by themselves, so nothing but short rows is hashed together.
+    """
+    pages = rows.select("fetch_id", "page", "pos").distinct().groupBy("fetch_id", "page").agg(F.count(F.lit(1)).alias("rows"))
+    placed = pages.groupBy("fetch_id").agg(F.sum("rows").alias("rows"), F.count("page").alias("pages"))
+    day = F.to_date("date_start", "yyyy-MM-dd")
+    keyed = rows.select("fetch_id", *key).distinct().groupBy("fetch_id").agg(
+        F.count(F.lit(1)).alias("keys"), F.min(day).alias("min_date"), F.max(day).alias("max_date"))
+    return placed.join(keyed, "fetch_id")
 
 
 def fetch_run_summary(fetch_runs: DataFrame, ad_reports: DataFrame, account_reports: DataFrame) -> DataFrame:

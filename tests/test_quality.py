@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -39,7 +40,6 @@ def test_conform_counts_each_delivered_row_once(spark, folder):
 
 def test_conform_counts_on_invented_landing(spark):
     """Invented rows: each breaks one rule; the first is re-sent as a copy; a failed fetch's row is ignored."""
-    import datetime as dt
     import tempfile
 
     t0 = dt.datetime(2024, 2, 10, 9, 0, tzinfo=dt.timezone.utc)
@@ -74,7 +74,6 @@ def test_conform_counts_on_invented_landing(spark):
 
 def _ad_rows(spark, *changes):
     """Invented ad rows of one fetch, alike but for the given changes."""
-    import datetime as dt
     row = {f.name: None for f in S.AD_REPORTS.fields} | dict(
         fetch_id=1, page=1, pos=0, fetched_at=dt.datetime(2024, 2, 10, tzinfo=dt.timezone.utc), ad_id="a",
         date_start="2024-02-10", date_stop="2024-02-10", spend="1.00")
@@ -97,3 +96,15 @@ def test_conflicts_in_a_fetch_are_found_without_sorting_report_rows(spark):
     found = Q.conflicting_rows_in_fetch(rows).drop("date_start", "date_stop")
     assert "Sort" not in _plan(found)
     assert {tuple(r) for r in found.collect()} == {(1, "a", 3, 2, 3, True), (1, "c", 2, 3, 0, False)}
+
+
+def test_fetches_are_summed_up_without_sorting_report_rows(spark):
+    ads = _ad_rows(spark, {}, {}, {"pos": 1, "date_start": "2024-02-09"}, {"page": 2, "ad_id": "b"}, {"page": 2, "pos": 1, "ad_id": "b"})
+    t0 = dt.datetime(2024, 2, 10, 9, tzinfo=dt.timezone.utc)
+    day = dt.date(2024, 2, 10)
+    runs = spark.createDataFrame([(n, 1, "ad", "act_1", day, day, 7, t0, t0 + dt.timedelta(seconds=90), "succeeded", None) for n in (1, 2)],
+                                 S.FETCH_RUNS)
+    found = Q.fetch_run_summary(runs, ads, spark.createDataFrame([], S.ACCOUNT_REPORTS))
+    assert "SortAggregate" not in _plan(found)
+    assert {tuple(r) for r in found.collect()} == {(1, "ad", "succeeded", 4, 2, 3, dt.date(2024, 2, 9), day, 90),
+                                                  (2, "ad", "succeeded", 0, 0, 0, None, None, 90)}
