@@ -6,6 +6,9 @@ halves are encoded in parallel, and at each join a window of tokens is encoded
 again. It grows until its outermost tokens are the old ones. Every pair of
 neighbours is then what the merges make of its text, so the whole is too.
 
+Words are encoded in the task's own thread. The library's threads, which cost more than a few
+short words gain from them, are for the trees.
+
 The tokenizer must be of the kind of the default vocabulary: byte level, no
 normaliser, words cut with their leading blank. A null text counts as empty; an
 empty table gives no rows.
@@ -33,6 +36,8 @@ NEWER_LETTERS = "\u0530"
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 #: Longer words are looked through for stretches that are encoded as trees.
 LONG_WORD = 2048
+#: The setting by which the tokenizers library uses threads of its own; it is looked up at each call.
+THREADS = "TOKENIZERS_PARALLELISM"
 #: Characters in a leaf of a tree at most, and tokens on each side of a join to begin with.
 LEAF, REACH = 1024, 8
 #: White space in a row isn't always cut where a single one is.
@@ -56,11 +61,13 @@ class BytePairs:
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        os.environ[THREADS] = "false"
         self.whole = Tokenizer.from_file(path)
         #: The merges alone, for stretches in the letters of bytes.
         self.merges = Tokenizer(self.whole.model)
         self.special = [t.content for t in self.whole.get_added_tokens_decoder().values()]
         self.letters = str.maketrans({b: letter for letter, b in byte_letters().items()})
+        self.blank = " ".translate(self.letters)
         self.marks = {mark: array("I", self._batch(self.whole, [mark])[0]).tobytes() for mark in ".,!?\n"}
         self.known: dict[str, bytes] = {}
 
@@ -68,6 +75,18 @@ class BytePairs:
     def _batch(tokenizer, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _in_threads(self, stretches: list[str]) -> list[list[int]]:
+        """Ids of the parts of a tree, encoded in the library's threads."""
+        os.environ[THREADS] = "true"
+        try:
+            return self._batch(self.merges, stretches)
+        finally:
+            os.environ[THREADS] = "false"
+
+    def _lettered(self, run: str) -> str:
+        """A run of letters, perhaps after a blank, in the letters of bytes. Those of ASCII stand for themselves."""
+        return run.replace(" ", self.blank) if run.isascii() else run.encode().decode("latin-1").translate(self.letters)
+
     def encode(self, text: str | None) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
         text = text or ""
@@ -104,11 +123,12 @@ class BytePairs:
                 other.append(word)
         known.update(zip(other, self._encoded([word if word[:1] == "\n" else " " + word for word in other])))
         # A run of letters is never split and needs the merges alone.
-        stems, feed = list(plain), self.marks["\n"]
-        lettered = self._batch(self.merges, [(s[1:] if s[0] == "\n" else " " + s).encode().decode("latin-1").translate(self.letters)
-                                             for s in stems])
-        for stem, ids in zip(stems, lettered):
-            known[stem] = (feed if stem[0] == "\n" else b"") + array("I", ids).tobytes()
+        feed, merge, lettered = self.marks["\n"], self.merges.model.tokenize, self._lettered
+        for stem in plain:
+            if stem[0] == "\n":
+                known[stem] = feed + array("I", [t.id for t in merge(lettered(stem[1:]))]).tobytes()
+            else:
+                known[stem] = array("I", [t.id for t in merge(lettered(" " + stem))]).tobytes()
         for word in marked:
             known[word] = known[word[:-1]] + marks[word[-1]]
 
@@ -127,7 +147,7 @@ class BytePairs:
         leaves = [letters]
         while len(leaves[0]) > LEAF:
             leaves = [half for s in leaves for half in (s[:(len(s) + 1) // 2], s[(len(s) + 1) // 2:])]
-        parts = self._batch(self.merges, leaves)
+        parts = self._in_threads(leaves)
         while len(parts) > 1:
             parts = self.join(list(zip(parts[::2], parts[1::2])))
         return parts[0]
@@ -137,8 +157,8 @@ class BytePairs:
         found: list[list[int]] = [[]] * len(pairs)
         apart, reach = range(len(pairs)), REACH
         while apart:
-            windows = self._batch(self.merges, ["".join(map(self.whole.id_to_token, pairs[i][0][-reach:] + pairs[i][1][:reach]))
-                                                for i in apart])
+            windows = self._in_threads(["".join(map(self.whole.id_to_token, pairs[i][0][-reach:] + pairs[i][1][:reach]))
+                                        for i in apart])
             left_over = []
             for i, window in zip(apart, windows):
                 left, right = pairs[i]

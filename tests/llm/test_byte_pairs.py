@@ -1,6 +1,7 @@
 """Ids and texts equal those of the tokenizers library."""
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,6 +30,18 @@ def test_texts_encode_as_the_library_does(library, monkeypatch):
         assert memoryview(pairs.encode(text)).cast("I").tolist() == ids_of(library, text), text
 
 
+def test_words_take_no_threads_beside_the_task(monkeypatch):
+    monkeypatch.delenv("TOKENIZERS_PARALLELISM", raising=False)
+    rnd = random.Random(5)
+    pairs = BytePairs(default_vocabulary())
+    texts = [" ".join("".join(rnd.choices("etaoin-1", k=7)) for _ in range(60)) for _ in range(2000)]
+    everywhere, here = time.process_time(), time.thread_time()
+    for text in texts:
+        pairs.encode(text)
+    everywhere, here = time.process_time() - everywhere, time.thread_time() - here
+    assert everywhere < 1.2 * here
+
+
 @pytest.mark.parametrize("leaf, reach", [(3, 1), (16, 2), (1024, 8)])
 def test_trees_of_unsplit_text(library, monkeypatch, leaf, reach):
     monkeypatch.setattr(byte_pairs, "LEAF", leaf)
