@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens import schemas as S
-from adlens.functions.creators import creator_columns, roster_pairs
+from adlens.functions.creators import creator_columns, roster_pairs, with_creators
 from adlens.operators import quality as Q
-from adlens.operators.daily import created_date, normalized_account_rows, raw_ad_metrics, stored_ad_metrics
+from adlens.operators.daily import (created_date, normalized_account_rows, raw_ad_metrics, stored_ad_metrics, with_measures,
+                                    with_ratios)
 from adlens.reports.core import _open, latest_until
 from adlens.sources.landed import accepted, accepted_account_rows, accepted_ad_rows
 
@@ -57,14 +58,22 @@ def daily_ad_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_ad_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The full record of every accepted ad row as it is built for loading, before its numbers take their stored scales."""
+    """The full record of every accepted ad row as it is built for loading, before its numbers take their stored scales.
+
+    Copies are dropped between the measures and what follows from them, so the
+    shuffle carries neither the action lists nor ratios and creators.
+    """
     landed = _open(spark, root)
-    rows = raw_ad_metrics(accepted_ad_rows(landed, dedupe=False), roster_pairs(landed.creator_roster))
-    return rows.select(
-        "fetch_id", "page", "pos", "ad_id", "ad_name", "adset_id", "adset_name", "campaign_id", "campaign_name", "account_id",
-        "date_start", "date_stop", "ad_created_time", "impressions", "spend", "clicks", "purchases", "purchase_value",
-        "video_thruplay_watched_actions", "video_watched_actions", "video_view", "cvr", "cpa", "roas", "hook_rate", "hold_rate",
-        "cost_per_hook", "outbound_ctr", "creator_1", "creator_2").dropDuplicates(["fetch_id", "page", "pos"])
+    place = ["fetch_id", "page", "pos"]
+    names = ["ad_id", "ad_name", "adset_id", "adset_name", "campaign_id", "campaign_name", "account_id"]
+    dates = ["date_start", "date_stop", "ad_created_time"]
+    measures = ["impressions", "spend", "clicks", "purchases", "purchase_value", "video_thruplay_watched_actions", "video_view"]
+    rows = (with_measures(accepted_ad_rows(landed, dedupe=False))
+            .select(*place, *names, *dates, *measures, "outbound_ctr").dropDuplicates(place))
+    records = with_ratios(with_creators(rows, "adset_name", roster_pairs(landed.creator_roster)))
+    return records.select(
+        *place, *names, *dates, *measures[:-1], F.col("video_view").alias("video_watched_actions"), "video_view",
+        "cvr", "cpa", "roas", "hook_rate", "hold_rate", "cost_per_hook", "outbound_ctr", "creator_1", "creator_2")
 
 
 def action_measures(spark: SparkSession, root: str) -> DataFrame:
